@@ -48,12 +48,13 @@ def is_sentinel_number(c: Column, value: float = NUMERIC_SENTINEL) -> Column:
     """True when the trimmed text is a plain decimal equal to ``value``.
 
     A cheap substring test guards the regex and cast, which then run only
-    for the few values that can match.
+    for the few values that can match (a negative number has a minus sign).
     """
     t = F.trim(c)
-    digits = str(int(abs(value)))
     exact = is_decimal_text(t) & (t.try_cast("double") == F.lit(value))
-    return F.coalesce(F.when(c.contains(digits), exact), F.lit(False))
+    if value < 0:
+        exact = F.when(c.contains("-"), exact)
+    return F.coalesce(exact, F.lit(False))
 
 
 def is_missing_token(c: Column, extra: list[str] | None = None) -> Column:
