@@ -12,6 +12,7 @@ what it produced, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bedwatch import schemas as S
 from bedwatch.plans import capacity, feed_checks, incremental, quality, reports
@@ -185,30 +186,38 @@ def quality_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------- loads
+WHOLE_FEED = "whole_feed"
+
+
 def _warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
     return Warehouse(spark, new_run_dir(spark, name), data_dir)
 
 
-def _capacity_whole_feed(spark: SparkSession, data_dir: str) -> capacity.CapacityLoad:
+def _capacity_whole_feed(spark: SparkSession, data_dir: str) -> capacity.CapacityBatch:
     """The whole capacity feed loaded as one file into a fresh warehouse."""
     wh = _warehouse(spark, data_dir, "capacity-load")
-    return capacity.load_capacity(wh, tb.read_capacity_feed(spark, data_dir), "whole_feed")
+    feed = tb.read_capacity_feed(spark, data_dir)
+    return capacity.load_capacity(wh, feed, F.lit(WHOLE_FEED), WHOLE_FEED)
 
 
 def capacity_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return capacity.counts_frame(spark, _capacity_whole_feed(spark, data_dir).counts)
+    """Counts of loading the whole capacity feed as one file."""
+    return capacity.counts_frame(_capacity_whole_feed(spark, data_dir).results)
 
 
 def capacity_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hospital dimension after the whole capacity feed is loaded as one file."""
     return _capacity_whole_feed(spark, data_dir).hospital
 
 
 def capacity_new_beds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly facts appended by loading the whole capacity feed as one file."""
     return _capacity_whole_feed(spark, data_dir).new_beds
 
 
 def capacity_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _capacity_whole_feed(spark, data_dir).rejects
+    """Reject set of loading the whole capacity feed as one file."""
+    return _capacity_whole_feed(spark, data_dir).rejects.drop(capacity.UNIT)
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,35 +230,37 @@ def capacity_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capacity_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file counts of loading every capacity drop file in arrival order."""
     wh = _warehouse(spark, data_dir, "capacity-incremental")
     return incremental.load_capacity_files(wh, tb.read_capacity_feed(spark, data_dir))
 
 
-def _quality_all_files(spark: SparkSession, data_dir: str) -> Warehouse:
+def _quality_all_files(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
     wh = _warehouse(spark, data_dir, "quality-load")
-    incremental.load_quality_files(wh, tb.read_quality_feed(spark, data_dir))
-    return wh
+    results = incremental.load_quality_files(wh, tb.read_quality_feed(spark, data_dir))
+    return wh, results
 
 
 def quality_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _warehouse(spark, data_dir, "quality-load")
-    return incremental.load_quality_files(wh, tb.read_quality_feed(spark, data_dir))
+    """Per-file counts of loading every quality release file in order."""
+    return _quality_all_files(spark, data_dir)[1]
 
 
 def quality_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _quality_all_files(spark, data_dir).hospital()
+    return _quality_all_files(spark, data_dir)[0].hospital()
 
 
 def quality_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = _quality_all_files(spark, data_dir).hospital()
+    merged = _quality_all_files(spark, data_dir)[0].hospital()
     return capacity.dimension_changes(tb.read_hospital(spark, data_dir), merged, S.QUALITY_DIM_COLUMNS)
 
 
 def rating_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _quality_all_files(spark, data_dir)
-    return quality.appended_ratings(wh)
+    wh = _quality_all_files(spark, data_dir)[0]
+    return wh.rating(include_base=False)
 
 
 def quality_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _quality_all_files(spark, data_dir)
-    return quality.all_rejects(wh)
+    wh = _quality_all_files(spark, data_dir)[0]
+    loads = [r["load_id"] for r in wh.ledger_rows(quality.FEED)]
+    return wh.rejects_of(quality.FEED, loads, S.QUALITY_FEED_SCHEMA)

@@ -1,4 +1,4 @@
-"""Key checks, quarantine and skew-safe joins of lines to per-key tables.
+"""Quarantine and skew-safe joins of lines to per-key tables.
 
 Feed lines are keyed by hospital, and one submitter can send a large share
 of all lines. Anything that needs a per-key answer on every line (is the key
@@ -9,69 +9,66 @@ tasks and copies the small per-key side to each of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SALT_BUCKETS = 16
 
 
+def _null_safe_key(col: str):
+    # A sentinel outside the key domain lets a NULL key take part in an
+    # equi-join (and its hash partitioning) like any other key.
+    return F.coalesce(F.concat(F.lit("k:"), F.col(col)), F.lit("null"))
+
+
 def salted_join(
     lines: DataFrame,
     per_key: DataFrame,
-    key: str,
+    keys: list[str] | str,
     how: str = "inner",
     salt_from: str = "line_no",
     buckets: int = DEFAULT_SALT_BUCKETS,
-    null_safe: bool = False,
+    null_safe: str | None = None,
 ) -> DataFrame:
     """Join many lines to a table with one row per key, robust to hot keys.
 
     Each line gets a salt from a hash of ``salt_from``; each per-key row is
-    repeated once per salt value, so a hot key's lines spread over
-    ``buckets`` tasks. ``how`` is one of inner, left, left_semi, left_anti.
-    With ``null_safe`` a NULL key matches the NULL key row.
+    repeated once per salt value (an ``explode``, not a cross join), so a hot
+    key's lines spread over ``buckets`` tasks. ``how`` is one of inner, left,
+    left_semi or left_anti. ``null_safe`` names a key column whose NULL value
+    matches the per-key row with a NULL there. Key columns come from ``lines``.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     salt = F.pmod(F.xxhash64(F.col(salt_from)), F.lit(buckets)).cast("int")
     left = lines.withColumn("_salt", salt)
     right = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    if null_safe:
-        # A sentinel outside the key domain lets the NULL key take part in
-        # the equi-join (and its partitioning) like any other key.
-        left = left.withColumn("_jk", F.coalesce(F.concat(F.lit("k:"), F.col(key)), F.lit("null")))
-        right = right.withColumn("_jk", F.coalesce(F.concat(F.lit("k:"), F.col(key)), F.lit("null"))).drop(key)
-        joined = left.join(right, ["_jk", "_salt"], how)
-        return joined.drop("_jk", "_salt")
-    right = right.withColumnRenamed(key, "_jk")
-    left = left.withColumn("_jk", F.col(key))
-    joined = left.join(right, ["_jk", "_salt"], how)
-    return joined.drop("_jk", "_salt")
+    join_cols = ["_salt"]
+    for i, k in enumerate(keys):
+        jk = f"_jk{i}"
+        expr = _null_safe_key(k) if k == null_safe else F.col(k)
+        left = left.withColumn(jk, expr)
+        right = right.withColumn(jk, expr).drop(k)
+        join_cols.append(jk)
+    return left.join(right, join_cols, how).drop(*join_cols)
 
 
-def key_reasons(lines: DataFrame, key: str, reasons: str = "reasons") -> DataFrame:
-    """Failing keys with the sorted distinct reasons over all their lines.
+def group_reasons(lines: DataFrame, keys: list[str], reasons: str = "reasons") -> DataFrame:
+    """Failing groups with the sorted distinct reasons over all their lines.
 
-    Reasons are exploded before grouping so the partial aggregate keeps at
+    Reasons are exploded before grouping, so the partial aggregate holds at
     most one entry per distinct code; a NULL key is a group of its own.
     """
-    exploded = lines.where(F.size(reasons) > 0).select(key, F.explode(reasons).alias("_reason"))
-    return exploded.groupBy(key).agg(F.array_sort(F.collect_set("_reason")).alias("key_reasons"))
+    exploded = lines.where(F.size(reasons) > 0).select(*keys, F.explode(reasons).alias("_reason"))
+    return exploded.groupBy(*keys).agg(F.array_sort(F.collect_set("_reason")).alias("group_reasons"))
 
 
-def collect_rejects(lines: DataFrame, key: str, raw_cols: list[str], reasons: str = "reasons") -> DataFrame:
-    """Every line of a failing key, once, with all of that key's reasons.
+def reject_lines(lines: DataFrame, keys: list[str], null_key: str, carry: list[str]) -> DataFrame:
+    """Every line of a failing group, once, with all of the group's reasons.
 
-    A key fails when any of its lines has a reason, so valid lines of a
-    failing key are included too. Lines with a NULL key form one key.
+    A group fails when any of its lines has a reason, so valid lines of a
+    failing group are returned too. Lines whose ``null_key`` is NULL form one
+    group (per value of the other keys).
     """
-    failing = key_reasons(lines, key, reasons)
-    joined = salted_join(lines.select(key, "line_no", *[c for c in raw_cols if c not in (key, "line_no")]),
-                         failing, key, "inner", null_safe=True)
-    return joined.select(*raw_cols, F.col("key_reasons").alias("reasons"))
-
-
-def check_primary_key(df: DataFrame, keys: list[str]) -> Column:
-    """Predicate for rows whose key has a NULL part (for use in checks)."""
-    cond = F.lit(False)
-    for k in keys:
-        cond = cond | F.col(k).isNull()
-    return cond
+    failing = group_reasons(lines, keys)
+    joined = salted_join(lines.select(*keys, "line_no", *carry), failing, keys, "inner", null_safe=null_key)
+    return joined.select(*keys, *carry, F.col("group_reasons").alias("reasons"))

@@ -1,42 +1,46 @@
 """The capacity load: weekly bed-capacity lines into the dimension and facts.
 
-One load takes a batch of raw lines (one drop file, or a whole feed treated
-as one file) ordered by ``(file_name, line_no)`` and:
-
-1. stages them: cleaning and row reasons (``stage_capacity``), written once
-   so every later step reads the same typed batch;
-2. summarises each hospital key with map-side-combinable aggregates: its
-   first location-valid line, the last non-null value of each location
-   column, whether any line is location-invalid;
-3. merges the dimension: new keys are inserted from their first
-   location-valid line; stored keys without a location-invalid line are
-   patched with the last non-null values (NULL never erases); others keep
-   their row. The new version is committed before any fact is written;
-4. accepts facts: lines with a key, a valid week, valid measures and a key
-   known after the merge; per (hospital, week) the first such line wins
-   unless the week is already stored. Location problems never block facts;
-5. quarantines: every line of a key that failed anything, once, with all of
-   the key's reasons (``unknown_hospital`` and ``duplicate_key`` included).
-
-Joins between lines and per-key tables are salted, because one submitter
-may send a large share of all lines.
+A *load unit* is one drop file (or a whole feed treated as one file). Units
+apply in order, each against the tables the previous one left, lines in
+``(file_name, line_no)`` order. Within a unit:
+
+* a line is *location-valid* when it has a key and none of bad_longitude,
+  bad_latitude, bad_zip;
+* a key absent from the dimension is inserted from its first
+  location-valid line; a key present before the unit with no
+  location-invalid line there is patched: each location column takes the
+  last non-null value (NULL never erases); otherwise it keeps its row;
+* a line is a fact candidate when it has a key, a valid week, no bad measure
+  and a key known after the unit's merge; per (hospital, week) the first
+  candidate is appended unless the week is already stored, the others are
+  ``duplicate_key``. Location problems never block facts;
+* the reject set of the unit is every line of a key that failed anything
+  in the unit, once, with all of that key's reasons there.
+
+All units of a batch are computed in one set-based pass instead of a loop:
+per (key, unit) summaries are ``min_by``/``max_by`` aggregates that combine
+map-side, and a window over each key's few units (one row per file) says in
+which unit the key was inserted, so "known after unit u" and "present before
+unit u" are plain comparisons. Joins back to lines are salted because one
+submitter may send a large share of all lines.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedwatch import schemas as S
-from bedwatch.operators.keys import key_reasons, salted_join
+from bedwatch.operators.keys import reject_lines, salted_join
 from bedwatch.operators.merge import first_by_key, last_non_null, merge_dimension
 from bedwatch.plans.staging import stage_capacity
 from bedwatch.sources.warehouse import Warehouse
 
 FEED = "capacity"
 KEY = "hospital_pk"
+UNIT = "load_id"
 
 
 def _order():
@@ -44,106 +48,100 @@ def _order():
 
 
 @dataclass
-class CapacityLoad:
-    """What one capacity load produced, read back from storage."""
+class CapacityBatch:
+    """What one batch of capacity load units produced, read back from storage."""
 
-    load_id: str
+    load_ids: list[str]
     hospital: DataFrame
     new_beds: DataFrame
     rejects: DataFrame
-    classified: DataFrame
-    counts: dict
+    results: DataFrame
 
 
-def stage_lines(feed: DataFrame, adult_occupied_source: str | None = None) -> DataFrame:
-    """Staged lines, each with its raw fields kept in a ``raw`` struct."""
-    with_raw = feed.withColumn("raw", F.struct(*[F.col(c) for c in S.CAPACITY_FEED_COLUMNS]))
-    return stage_capacity(with_raw, adult_occupied_source, carry=("raw",))
+def stage_lines(feed: DataFrame, unit: F.Column, adult_occupied_source: str | None = None) -> DataFrame:
+    """Staged lines with their load unit and the raw line in a ``raw`` struct."""
+    with_raw = feed.withColumn("raw", F.struct(*[F.col(c) for c in S.CAPACITY_FEED_COLUMNS])).withColumn(
+        UNIT, unit
+    )
+    return stage_capacity(with_raw, adult_occupied_source, carry=("raw", UNIT))
 
 
-def summarise_keys(lines: DataFrame) -> DataFrame:
-    """One row per hospital key (NULL key excluded) of one load."""
-    has_key = F.col(KEY).isNotNull()
+def unit_status(lines: DataFrame, dim: DataFrame) -> DataFrame:
+    """One row per (key, unit): the unit's summary of the key and its effect."""
     loc_bad = F.arrays_overlap(F.col("reasons"), F.array(*[F.lit(r) for r in S.LOCATION_REASONS]))
     valid = ~loc_bad
     order = _order()
-    return lines.where(has_key).groupBy(KEY).agg(
-        F.max(loc_bad.cast("int")).alias("_any_invalid"),
-        F.max(valid.cast("int")).alias("_any_valid"),
+    per = lines.where(F.col(KEY).isNotNull()).groupBy(KEY, UNIT).agg(
+        F.max(loc_bad.cast("int")).alias("_inv"),
+        F.max(valid.cast("int")).alias("_val"),
         first_by_key(S.CAPACITY_DIM_COLUMNS, order, valid, "_first"),
         *[last_non_null(c, order, valid, f"_last_{c}") for c in S.CAPACITY_DIM_COLUMNS],
     )
-
-
-def key_status(per_key: DataFrame, dim: DataFrame) -> DataFrame:
-    """Per batch key: stored before the load, inserted, matched for update,
-    known after the merge."""
     stored_keys = dim.select(F.col(KEY), F.lit(True).alias("_stored"))
-    s = per_key.join(stored_keys, KEY, "left")
-    stored = F.coalesce(F.col("_stored"), F.lit(False))
-    return s.select(
+    per = per.join(stored_keys, KEY, "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
+    by_key = Window.partitionBy(KEY)
+    ins_unit = F.when(~F.col("_stored"), F.min(F.when(F.col("_val") == 1, F.col(UNIT))).over(by_key))
+    per = per.withColumn("_ins_unit", ins_unit)
+    before = F.col("_stored") | (F.col("_ins_unit") < F.col(UNIT))
+    return per.select(
         "*",
-        (~stored & (F.col("_any_valid") == 1)).alias("_insert"),
-        (stored & (F.col("_any_invalid") == 0)).alias("_update"),
-        (stored | (F.col("_any_valid") == 1)).alias("_known"),
+        (F.col("_ins_unit") == F.col(UNIT)).alias("_insert"),
+        (before & (F.col("_inv") == 0)).alias("_update"),
+        (F.col("_stored") | (F.col("_ins_unit") <= F.col(UNIT))).alias("_known"),
     )
 
 
 def merge_capacity_dimension(dim: DataFrame, status: DataFrame) -> DataFrame:
-    updates = {c: F.coalesce(F.col(f"_last_{c}"), F.col(c)) for c in S.CAPACITY_DIM_COLUMNS}
+    """The dimension after all units of a batch.
+
+    Per column the value is the last non-null one from the latest unit that
+    patched the key, else the stored value, or for a key inserted in the
+    batch the value of its inserting line.
+    """
+    per_key = status.groupBy(KEY).agg(
+        F.max(F.col("_insert").cast("int")).alias("_any_insert"),
+        F.max(F.col("_update").cast("int")).alias("_any_update"),
+        F.max_by("_first", F.when(F.col("_insert"), F.col(UNIT))).alias("_first"),
+        *[F.max_by(f"_last_{c}", F.when(F.col("_update") & F.col(f"_last_{c}").isNotNull(), F.col(UNIT)))
+          .alias(f"_patch_{c}") for c in S.CAPACITY_DIM_COLUMNS],
+    )
+    # An inserted key may be patched by later units of the same batch.
+    per_key = per_key.withColumn("_row", F.struct(
+        *[F.coalesce(F.col(f"_patch_{c}"), F.col(f"_first.{c}")).alias(c) for c in S.CAPACITY_DIM_COLUMNS]
+    ))
+    updates = {c: F.coalesce(F.col(f"_patch_{c}"), F.col(c)) for c in S.CAPACITY_DIM_COLUMNS}
     return merge_dimension(
-        dim.select(*S.HOSPITAL_COLUMNS),
-        status.drop("_stored"),
-        KEY,
-        S.HOSPITAL_COLUMNS,
-        S.CAPACITY_DIM_COLUMNS,
-        "_first",
-        updates,
-        F.col("_insert"),
-        F.col("_update"),
+        dim.select(*S.HOSPITAL_COLUMNS), per_key, KEY, S.HOSPITAL_COLUMNS, S.CAPACITY_DIM_COLUMNS,
+        "_row", updates, F.col("_any_insert") == 1, F.col("_any_update") == 1,
     )
 
 
 def classify_lines(lines: DataFrame, status: DataFrame, stored_beds: DataFrame) -> DataFrame:
-    """Add load-level reasons and the ``accepted`` flag to every line.
-
-    A line is a fact candidate when it has a key, a valid week, no bad
-    measure and a known key. Per (hospital, week) only the first candidate
-    can be accepted, and only if that week is not stored yet; the other
-    candidates are ``duplicate_key``.
-    """
-    known = status.select(KEY, "_known")
-    with_known = salted_join(lines, known, KEY, "left")
+    """Add ``unknown_hospital``, ``duplicate_key`` and the ``accepted`` flag."""
+    known = status.select(KEY, UNIT, "_known")
+    with_known = salted_join(lines, known, [KEY, UNIT], "left")
     has_key = F.col(KEY).isNotNull()
-    unknown = has_key & ~F.coalesce(F.col("_known"), F.lit(False))
+    is_known = F.coalesce(F.col("_known"), F.lit(False))
     candidate = (
-        has_key
-        & F.col("collection_week").isNotNull()
-        & ~F.array_contains(F.col("reasons"), S.BAD_MEASURE)
-        & F.coalesce(F.col("_known"), F.lit(False))
+        has_key & F.col("collection_week").isNotNull()
+        & ~F.array_contains(F.col("reasons"), S.BAD_MEASURE) & is_known
     )
-    tagged = with_known.withColumn("_unknown", unknown).withColumn("_candidate", candidate)
+    tagged = with_known.withColumn("_unknown", has_key & ~is_known).withColumn("_candidate", candidate)
 
-    # First candidate line per (hospital, week): a partial aggregate, so a
-    # hot key collapses to one row per week before the shuffle.
-    firsts = (
-        tagged.where("_candidate")
-        .groupBy(KEY, "collection_week")
-        .agg(F.min_by("line_no", _order()).alias("line_no"))
+    # First candidate per (hospital, week) across the batch: a partial
+    # aggregate, so a hot key collapses to one row per week before the shuffle.
+    firsts = tagged.where("_candidate").groupBy(KEY, "collection_week").agg(
+        F.min_by("line_no", _order()).alias("line_no")
     )
     stored_keys = stored_beds.select(F.col("hospital").alias(KEY), "collection_week").distinct()
-    new_firsts = firsts.join(stored_keys, [KEY, "collection_week"], "left_anti").select(
+    accepted = firsts.join(stored_keys, [KEY, "collection_week"], "left_anti").select(
         "line_no", F.lit(True).alias("accepted")
     )
-    out = tagged.join(new_firsts, "line_no", "left").withColumn(
-        "accepted", F.coalesce(F.col("accepted"), F.lit(False))
-    )
-    extra = F.array_compact(
-        F.array(
-            F.when(F.col("_unknown"), F.lit(S.UNKNOWN_HOSPITAL)),
-            F.when(F.col("_candidate") & ~F.col("accepted"), F.lit(S.DUPLICATE_KEY)),
-        )
-    )
+    out = tagged.join(accepted, "line_no", "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
+    extra = F.array_compact(F.array(
+        F.when(F.col("_unknown"), F.lit(S.UNKNOWN_HOSPITAL)),
+        F.when(F.col("_candidate") & ~F.col("accepted"), F.lit(S.DUPLICATE_KEY)),
+    ))
     return out.withColumn("reasons", F.array_sort(F.array_distinct(F.concat("reasons", extra)))).drop(
         "_known", "_unknown", "_candidate"
     )
@@ -152,9 +150,9 @@ def classify_lines(lines: DataFrame, status: DataFrame, stored_beds: DataFrame)
 def restrict_to_weeks(beds: DataFrame, lines: DataFrame) -> DataFrame:
     """Stored facts limited to the weeks a batch mentions.
 
-    A batch covers a handful of weeks; the distinct weeks are a tiny list
-    (bounded by the calendar), so the filter is a static partition filter on
-    the fact table instead of a scan of every stored week.
+    The distinct weeks of a batch are a short list bounded by the calendar,
+    so the filter is a static partition filter on the fact table instead of
+    a scan of every stored week.
     """
     weeks = [r[0] for r in lines.where(F.col("collection_week").isNotNull())
              .select("collection_week").distinct().collect()]
@@ -162,70 +160,78 @@ def restrict_to_weeks(beds: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def reject_set(classified: DataFrame) -> DataFrame:
-    """Every line of a failing key, raw as received, with the key's reasons."""
-    failing = key_reasons(classified, KEY)
-    joined = salted_join(classified.select(KEY, "line_no", "raw"), failing, KEY, "inner", null_safe=True)
-    return joined.select("raw.*", F.col("key_reasons").alias("reasons"))
+    """Every line of a failing (unit, key), raw as received, with its reasons."""
+    rejected = reject_lines(classified, [UNIT, KEY], KEY, ["raw"])
+    return rejected.select(UNIT, "raw.*", "reasons")
+
+
+def unit_results(status: DataFrame, classified: DataFrame) -> DataFrame:
+    """Per unit: hospitals inserted and updated, facts inserted, rows rejected."""
+    units = classified.groupBy(UNIT).agg(
+        F.min("file_name").alias("file_name"),
+        F.count_if("accepted").alias("facts_inserted"),
+    )
+    keys = status.groupBy(UNIT).agg(
+        F.count_if("_insert").alias("hospitals_inserted"),
+        F.count_if("_update").alias("hospitals_updated"),
+    )
+    per_key = classified.groupBy(UNIT, KEY).agg(
+        F.count(F.lit(1)).alias("_n"), F.max((F.size("reasons") > 0).cast("int")).alias("_fail")
+    )
+    rejected = per_key.where("_fail = 1").groupBy(UNIT).agg(F.sum("_n").alias("rows_rejected"))
+    out = units.join(keys, UNIT, "left").join(rejected, UNIT, "left")
+    return out.select(
+        UNIT, "file_name",
+        F.coalesce("hospitals_inserted", F.lit(0)).cast("bigint").alias("hospitals_inserted"),
+        F.coalesce("hospitals_updated", F.lit(0)).cast("bigint").alias("hospitals_updated"),
+        F.col("facts_inserted").cast("bigint").alias("facts_inserted"),
+        F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
+    )
 
 
-def load_capacity(wh: Warehouse, feed: DataFrame, load_id: str, file_name: str | None = None,
-                  adult_occupied_source: str | None = None) -> CapacityLoad:
-    """Run one capacity load of ``feed`` (raw lines) against the warehouse.
+def load_capacity(wh: Warehouse, feed: DataFrame, unit: F.Column, name: str,
+                  adult_occupied_source: str | None = None) -> CapacityBatch:
+    """Apply the load units of ``feed`` (``unit`` gives each line's unit;
+    units sort in load order) against the warehouse.
 
     Commit order: staged batch, dimension version, classified batch, facts,
-    rejects, ledger row. Re-running a load that was not recorded overwrites
-    its own outputs.
+    rejects, then one ledger row per unit. Until the ledger rows are written
+    none of it is visible; re-running overwrites the units' own folders.
     """
     seq = wh.next_seq()
     dim = wh.hospital()
-    lines = wh.stage(stage_lines(feed, adult_occupied_source), f"{load_id}/lines")
-
-    status = wh.stage(key_status(summarise_keys(lines), dim), f"{load_id}/keys")
-    hospital = wh.write_hospital(merge_capacity_dimension(dim, status), seq)
+    lines = wh.stage(stage_lines(feed, unit, adult_occupied_source), f"{name}/lines")
+    status = wh.stage(unit_status(lines, dim), f"{name}/units")
+    load_ids = [r[0] for r in lines.select(UNIT).distinct().orderBy(UNIT).collect()]
+    version = seq + len(load_ids) - 1
+    hospital = wh.write_hospital(merge_capacity_dimension(dim, status), version)
 
     stored_beds = restrict_to_weeks(wh.beds(), lines)
-    classified = wh.stage(classify_lines(lines, status, stored_beds), f"{load_id}/classified")
-
+    classified = wh.stage(classify_lines(lines, status, stored_beds), f"{name}/classified")
     new_beds = classified.where("accepted").select(
-        F.col(KEY).alias("hospital"), "collection_week", *S.MEASURES
+        F.col(KEY).alias("hospital"), "collection_week", *S.MEASURES, UNIT
     )
-    wh.write_beds(new_beds, load_id)
+    wh.write_beds(new_beds)
     rejects = reject_set(classified)
-    wh.write_rejects(rejects, FEED, load_id)
+    wh.write_rejects(rejects, FEED, load_ids)
 
-    key_counts = status.agg(
-        F.count_if("_insert").alias("hospitals_inserted"),
-        F.count_if("_update").alias("hospitals_updated"),
-    ).first()
-    failing_lines = classified.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("_n"), F.max((F.size("reasons") > 0).cast("int")).alias("_fail")
-    )
-    line_counts = classified.agg(F.count_if("accepted").alias("facts_inserted")).first()
-    rejected = failing_lines.where("_fail = 1").agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
-    counts = {
-        "hospitals_inserted": key_counts["hospitals_inserted"],
-        "hospitals_updated": key_counts["hospitals_updated"],
-        "facts_inserted": line_counts["facts_inserted"],
-        "rows_rejected": rejected,
-    }
-    wh.record_load(seq, FEED, load_id, file_name, None, seq, counts)
-    return CapacityLoad(
-        load_id=load_id,
-        hospital=hospital,
-        new_beds=wh.spark.read.schema(S.BEDS_SCHEMA).parquet(wh.path("hospital_beds", f"load_id={load_id}"))
-        .select(*S.BEDS_COLUMNS),
-        rejects=rejects,
-        classified=classified,
-        counts=counts,
-    )
-
-
-def counts_frame(spark, counts: dict) -> DataFrame:
-    return spark.createDataFrame(
-        [(int(counts["hospitals_inserted"]), int(counts["hospitals_updated"]),
-          int(counts["facts_inserted"]), int(counts["rows_rejected"]))],
-        "hospitals_inserted bigint, hospitals_updated bigint, facts_inserted bigint, rows_rejected bigint",
+    results = wh.stage(unit_results(status, classified), f"{name}/results")
+    ranked = results.withColumn(
+        "seq", (F.lit(seq) - 1 + F.row_number().over(Window.orderBy(UNIT))).cast("bigint")
     )
+    wh.record_loads(ranked.select(
+        "seq", F.lit(FEED).alias("feed"), UNIT, "file_name", F.lit(None).cast("string").alias("day"),
+        F.lit(version).cast("bigint").alias("hospital_version"),
+        "hospitals_inserted", "hospitals_updated", "facts_inserted", "rows_rejected",
+        F.lit(None).cast("timestamp").alias("committed_at"),
+    ))
+    appended = wh.beds(loads=load_ids, include_base=False)
+    return CapacityBatch(load_ids, hospital, appended, rejects, results)
+
+
+def counts_frame(results: DataFrame) -> DataFrame:
+    """The counts of a one-unit load as one row."""
+    return results.select("hospitals_inserted", "hospitals_updated", "facts_inserted", "rows_rejected")
 
 
 def dimension_changes(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:

@@ -50,6 +50,17 @@ LEDGER_SCHEMA = StructType(
 )
 
 
+# Reject files keep text exactly as received: no trimming, '"' escapes a
+# quote. A NULL and an empty field both read back as NULL, and both mean
+# "missing" to the loads.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 class Warehouse:
     """Stored hospital, hospital_beds and rating tables under one root."""
 
@@ -90,13 +101,15 @@ class Warehouse:
     def committed_load_ids(self) -> list[str]:
         return self._state()[2]
 
-    def record_load(self, seq: int, feed: str, load_id: str, file_name: str | None, day: str | None,
-                    hospital_version: int, counts: dict) -> None:
-        row = [(seq, feed, load_id, file_name, day, hospital_version,
-                int(counts["hospitals_inserted"]), int(counts["hospitals_updated"]),
-                int(counts.get("facts_inserted", 0)), int(counts["rows_rejected"]), None)]
-        df = self.spark.createDataFrame(row, LEDGER_SCHEMA).withColumn("committed_at", F.current_timestamp())
-        df.coalesce(1).write.mode("append").parquet(self.path("ledger"))
+    def record_loads(self, rows: DataFrame) -> None:
+        """Append ledger rows (one per load; a small table) in one write.
+
+        This is the commit point of the loads it names: their outputs must
+        be fully written before it is called.
+        """
+        out = rows.withColumn("committed_at", F.current_timestamp())
+        out.select(*[f.name for f in LEDGER_SCHEMA.fields]).coalesce(1).write.mode("append").parquet(
+            self.path("ledger"))
 
     # ------------------------------------------------------------ dimension
     def hospital_version(self) -> int:
@@ -116,11 +129,14 @@ class Warehouse:
         return self.spark.read.schema(S.HOSPITAL_SCHEMA).parquet(path)
 
     # ------------------------------------------------------------ facts
-    def _facts(self, table: str, schema: StructType, base: DataFrame, loads: list[str] | None) -> DataFrame:
+    def _facts(self, table: str, schema: StructType, base: DataFrame, loads: list[str] | None,
+               include_base: bool = True) -> DataFrame:
         """Base rows plus the rows of the committed loads (all loads' folders
         are read as one partitioned table; the load filter prunes folders)."""
         loads = self.committed_load_ids() if loads is None else loads
         cols = [f.name for f in schema.fields]
+        if not include_base:
+            base = base.limit(0)
         if not loads:
             return base.select(*cols)
         full = StructType(list(schema.fields) + [StructField("load_id", StringType())])
@@ -133,35 +149,72 @@ class Warehouse:
             raise
         return base.select(*cols).unionByName(appended.select(*cols))
 
-    def beds(self, loads: list[str] | None = None) -> DataFrame:
-        return self._facts("hospital_beds", S.BEDS_SCHEMA, tb.read_beds(self.spark, self.base_folder), loads)
+    def beds(self, loads: list[str] | None = None, include_base: bool = True) -> DataFrame:
+        """Stored weekly facts: the base table plus committed (or the given) loads."""
+        return self._facts("hospital_beds", S.BEDS_SCHEMA, tb.read_beds(self.spark, self.base_folder), loads,
+                           include_base)
 
-    def rating(self, loads: list[str] | None = None) -> DataFrame:
-        return self._facts("rating", S.RATING_SCHEMA, tb.read_rating(self.spark, self.base_folder), loads)
+    def rating(self, loads: list[str] | None = None, include_base: bool = True) -> DataFrame:
+        """Stored ratings: the base table plus committed (or the given) loads."""
+        return self._facts("rating", S.RATING_SCHEMA, tb.read_rating(self.spark, self.base_folder), loads,
+                           include_base)
 
-    def write_beds(self, df: DataFrame, load_id: str) -> None:
-        """Facts of one load, partitioned by week, replacing that load's folder."""
-        (df.select(*S.BEDS_COLUMNS).sortWithinPartitions("collection_week")
-         .write.mode("overwrite").partitionBy("collection_week")
-         .parquet(self.path("hospital_beds", f"load_id={load_id}")))
+    def _write_by_load(self, df: DataFrame, table: str, cols: list[str], part: str) -> None:
+        """Rows tagged with ``load_id``, written under each load's folder.
 
-    def write_rating(self, df: DataFrame, load_id: str) -> None:
-        (df.select(*S.RATING_COLUMNS).sortWithinPartitions("day")
-         .write.mode("overwrite").partitionBy("day")
-         .parquet(self.path("rating", f"load_id={load_id}")))
+        Dynamic partition overwrite replaces exactly the folders of the loads
+        present in ``df``, so re-running an unrecorded load replaces its rows.
+        """
+        (df.select(*cols, "load_id").sortWithinPartitions("load_id", part)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_id", part).parquet(self.path(table)))
+
+    def write_beds(self, df: DataFrame) -> None:
+        """Facts of one or more loads (column ``load_id``), by load and week."""
+        self._write_by_load(df, "hospital_beds", S.BEDS_COLUMNS, "collection_week")
+
+    def write_rating(self, df: DataFrame) -> None:
+        """Ratings of one or more loads (column ``load_id``), by load and day."""
+        self._write_by_load(df, "rating", S.RATING_COLUMNS, "day")
 
     # ------------------------------------------------------------ rejects
-    def write_rejects(self, df: DataFrame, feed: str, load_id: str) -> str:
-        """Reject set as a headered CSV with reasons joined by ';', replacing
-        the previous one; an empty set still leaves a header-only file."""
-        path = self.path("rejects", feed, load_id)
+    def write_rejects(self, df: DataFrame, feed: str, load_ids: list[str]) -> None:
+        """Reject sets of loads (column ``load_id``) as headered CSV, reasons
+        joined by ';', one folder per load, each replacing the previous one.
+
+        Loads without rejects get a header-only file, so an old reject file
+        never survives a clean reload.
+        """
         out = df.withColumn("reasons", F.array_join("reasons", ";"))
-        out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-        return path
+        (out.sortWithinPartitions("load_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .options(**CSV_OPTIONS).partitionBy("load_id")
+         .csv(self.path("rejects", feed)))
+        present = {r[0] for r in df.select("load_id").distinct().collect()}
+        empty = out.drop("load_id").limit(0)
+        for load_id in load_ids:
+            if load_id not in present:
+                (empty.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS)
+                 .csv(self.path("rejects", feed, f"load_id={load_id}")))
+
+    def rejects_of(self, feed: str, load_ids: list[str], schema: StructType) -> DataFrame:
+        """Reject rows of the given loads read back from their CSV files,
+        typed by ``schema`` (the feed's columns) with ``reasons`` as an array."""
+        text = StructType([StructField(f.name, StringType()) for f in schema.fields]
+                          + [StructField("reasons", StringType()), StructField("load_id", StringType())])
+        if not load_ids:
+            return self.spark.createDataFrame([], text).select(
+                *[F.col(f.name).cast(f.dataType) for f in schema.fields],
+                F.split("reasons", ";").alias("reasons"))
+        df = (self.spark.read.schema(text).options(**CSV_OPTIONS).option("multiLine", True)
+              .option("basePath", self.path("rejects", feed)).csv(self.path("rejects", feed)))
+        return df.where(F.col("load_id").isin(load_ids)).select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
+            F.split("reasons", ";").alias("reasons"),
+        )
 
     def read_rejects(self, feed: str, load_id: str) -> DataFrame:
-        return (self.spark.read.option("header", True).option("escape", '"')
-                .csv(self.path("rejects", feed, load_id)))
+        return (self.spark.read.options(**CSV_OPTIONS).option("multiLine", True)
+                .csv(self.path("rejects", feed, f"load_id={load_id}")))
 
     # ------------------------------------------------------------ staging
     def stage(self, df: DataFrame, name: str) -> DataFrame:

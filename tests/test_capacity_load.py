@@ -1,8 +1,6 @@
-"""The capacity load against a line-by-line model, on tables with nulls,
+"""The capacity loads against a line-by-line model, on tables with nulls,
 repeated lines and repeated keys."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,67 +12,109 @@ from bedwatch.sources.warehouse import Warehouse
 from sequential_model import capacity_load as model_load
 
 
-def _dim_rows(df):
-    return {r["hospital_pk"]: r.asDict() for r in df.collect()}
-
-
 def _model_inputs(spark, folder):
-    feed = tb.read_capacity_feed(spark, folder).orderBy("file_name", "line_no").collect()
-    dim = _dim_rows(tb.read_hospital(spark, folder))
+    feed = [r.asDict() for r in tb.read_capacity_feed(spark, folder).orderBy("file_name", "line_no").collect()]
+    dim = {r["hospital_pk"]: r.asDict() for r in tb.read_hospital(spark, folder).collect()}
     weeks = {(r["hospital"], r["collection_week"]) for r in tb.read_beds(spark, folder).collect()}
-    return [r.asDict() for r in feed], dim, weeks
+    return feed, dim, weeks
 
 
-def _norm(row):
-    return tuple(row.get(c) for c in S.HOSPITAL_COLUMNS)
+def _dim_tuples(rows):
+    return sorted(tuple(r.get(c) for c in S.HOSPITAL_COLUMNS) for r in rows)
+
+
+def _fact_tuples(rows, key):
+    return sorted((r[key], r["collection_week"], *[r[m] for m in S.MEASURES]) for r in rows)
 
 
 @pytest.fixture(scope="module")
 def odd_load(spark, odd_dir, tmp_path_factory):
     wh = Warehouse(spark, str(tmp_path_factory.mktemp("wh")), odd_dir)
-    result = capacity.load_capacity(wh, tb.read_capacity_feed(spark, odd_dir), "whole_feed")
+    batch = capacity.load_capacity(wh, tb.read_capacity_feed(spark, odd_dir), F.lit("whole_feed"), "whole")
     lines, dim, weeks = _model_inputs(spark, odd_dir)
-    return wh, result, model_load(lines, dim, weeks)
+    return wh, batch, model_load(lines, dim, weeks)
 
 
 def test_counts_match_model(odd_load):
-    _, result, model = odd_load
-    assert {k: int(v) for k, v in result.counts.items()} == model["counts"]
+    _, batch, model = odd_load
+    row = batch.results.first().asDict()
+    assert {k: row[k] for k in model["counts"]} == model["counts"]
 
 
 def test_dimension_matches_model(odd_load):
-    _, result, model = odd_load
-    got = sorted(_norm(r.asDict()) for r in result.hospital.collect())
-    want = sorted(_norm(r) for r in model["dim"].values())
-    assert len(got) == len(want)
-    assert got == want
+    _, batch, model = odd_load
+    assert _dim_tuples([r.asDict() for r in batch.hospital.collect()]) == _dim_tuples(model["dim"].values())
 
 
 def test_new_facts_match_model(odd_load):
-    _, result, model = odd_load
-    got = sorted((r["hospital"], r["collection_week"], *[r[m] for m in S.MEASURES])
-                 for r in result.new_beds.collect())
-    want = sorted((f["hospital_pk"], f["collection_week"], *[f[m] for m in S.MEASURES])
-                  for f in model["facts"])
-    assert got == want
+    _, batch, model = odd_load
+    assert _fact_tuples(batch.new_beds.collect(), "hospital") == _fact_tuples(model["facts"], "hospital_pk")
 
 
 def test_rejects_match_model(odd_load):
-    _, result, model = odd_load
-    got = {r["line_no"]: list(r["reasons"]) for r in result.rejects.collect()}
+    _, batch, model = odd_load
+    got = {r["line_no"]: list(r["reasons"]) for r in batch.rejects.collect()}
     assert got == model["rejects"]
-    assert result.rejects.columns[:3] == ["line_no", "file_name", "received_at"]
 
 
-def test_reload_appends_nothing(spark, odd_load, odd_dir):
-    wh, _, _ = odd_load
-    again = capacity.load_capacity(wh, tb.read_capacity_feed(spark, odd_dir), "whole_feed_again")
-    assert again.counts["facts_inserted"] == 0
-    assert again.counts["hospitals_inserted"] == 0
+def test_reject_csv_round_trips(odd_load):
+    wh, batch, _ = odd_load
+    back = wh.rejects_of("capacity", ["whole_feed"], S.CAPACITY_FEED_SCHEMA)
+    want = batch.rejects.drop("load_id")
+
+    def blank_as_null(df):
+        return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
+                           for c, t in df.dtypes])
+
+    assert back.count() == want.count()
+    assert blank_as_null(back).exceptAll(blank_as_null(want)).count() == 0
 
 
-def test_reject_csv_written(spark, odd_load):
-    wh, result, _ = odd_load
-    back = wh.read_rejects("capacity", "whole_feed")
-    assert back.count() == result.counts["rows_rejected"]
-    assert "reasons" in back.columns
+def test_reload_appends_nothing(spark, odd_load, odd_dir):
+    wh, _, _ = odd_load
+    again = capacity.load_capacity(wh, tb.read_capacity_feed(spark, odd_dir), F.lit("again"), "again")
+    row = again.results.first()
+    assert row["facts_inserted"] == 0
+    assert row["hospitals_inserted"] == 0
+
+
+def _model_per_file(spark, folder, files):
+    lines, dim, weeks = _model_inputs(spark, folder)
+    out = []
+    for name in files:
+        result = model_load([r for r in lines if r["file_name"] == name], dim, weeks)
+        dim = result["dim"]
+        weeks = weeks | {(f["hospital_pk"], f["collection_week"]) for f in result["facts"]}
+        out.append((name, result))
+    return out
+
+
+def test_incremental_matches_model_file_by_file(spark, odd_dir, tmp_path):
+    feed = tb.read_capacity_feed(spark, odd_dir)
+    files = [r[0] for r in feed.select("file_name").distinct().orderBy("file_name").limit(6).collect()]
+    part = feed.where(F.col("file_name").isin(files))
+    wh = Warehouse(spark, str(tmp_path / "wh"), odd_dir)
+    # Two files one at a time, then a stop, then the rest as one batch.
+    incremental.load_capacity_files(wh, part, files_per_batch=1, stop_after_batches=2)
+    assert len(wh.ledger_rows("capacity")) == 2
+    got = {r["file_name"]: r.asDict() for r in incremental.load_capacity_files(wh, part).collect()}
+    model = _model_per_file(spark, odd_dir, files)
+    assert sorted(got) == files
+    for name, result in model:
+        assert {k: got[name][k] for k in result["counts"]} == result["counts"], name
+    final_dim = model[-1][1]["dim"]
+    assert _dim_tuples([r.asDict() for r in wh.hospital().collect()]) == _dim_tuples(final_dim.values())
+    facts = [f for _, r in model for f in r["facts"]]
+    assert _fact_tuples(wh.beds(include_base=False).collect(), "hospital") == _fact_tuples(facts, "hospital_pk")
+
+
+def test_restart_does_not_repeat_files(spark, odd_dir, tmp_path):
+    feed = tb.read_capacity_feed(spark, odd_dir)
+    files = [r[0] for r in feed.select("file_name").distinct().orderBy("file_name").limit(3).collect()]
+    part = feed.where(F.col("file_name").isin(files))
+    wh = Warehouse(spark, str(tmp_path / "wh"), odd_dir)
+    incremental.load_capacity_files(wh, part)
+    before = wh.beds(include_base=False).count()
+    incremental.load_capacity_files(wh, part)
+    assert len(wh.ledger_rows("capacity")) == 3
+    assert wh.beds(include_base=False).count() == before
