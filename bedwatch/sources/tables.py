@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedwatch import schemas
+from bedwatch.operators.sequence import number_in_order
 
 
 def table_path(folder: str, name: str) -> str:
@@ -27,16 +28,18 @@ def read_parquet_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return df.select(*[f.name for f in schema.fields])
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
+def spread_small_scan(df: DataFrame, key: str = "line_no") -> DataFrame:
     """Spread a scan that yields fewer partitions than the session's default
     parallelism (a file with few row groups) over all cores.
 
     Large inputs already scan as many partitions and are left as they are,
-    so no shuffle is added where the scan itself is parallel.
+    so no shuffle is added where the scan itself is parallel. Hash
+    partitioning on ``key`` avoids the sort a round-robin repartition needs
+    to stay deterministic on retry.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, key)
     return df
 
 
@@ -77,22 +80,42 @@ def _csv_reader(spark: SparkSession, multi_line: bool):
     )
 
 
+def _number_lines(df: DataFrame) -> DataFrame:
+    """Give CSV lines a ``line_no`` that is unique and follows file order.
+
+    CSV has no row index. Within one file split, a monotonically increasing
+    id grows in line order, and splits sort by their start offset, so
+    (file, split start, id) is the file order; it is turned into dense
+    numbers block by block, without a global sort.
+    """
+    return number_in_order(
+        df, ["file_name", "_split", "_mono"], [F.col("file_name"), F.col("_split")], out="line_no"
+    ).drop("_split", "_mono")
+
+
+def _csv_lines(spark: SparkSession, path: str, multi_line: bool, columns: dict[str, str]) -> DataFrame:
+    raw = _csv_reader(spark, multi_line).csv(path)
+    present = set(raw.columns)
+    cols = [F.col(f"`{header}`").alias(name) if header in present else F.lit(None).cast("string").alias(name)
+            for header, name in columns.items()]
+    df = raw.select(
+        *cols,
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_modification_time").alias("_modified"),
+        F.monotonically_increasing_id().alias("_mono"),
+    )
+    return _number_lines(df)
+
+
 def read_capacity_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Capacity drop files (headered CSV) as feed lines.
 
     Columns are taken by header name; extra columns are ignored and missing
     ones become NULL. ``received_at`` is the file's modification time.
     """
-    raw = _csv_reader(spark, multi_line).csv(path)
-    present = set(raw.columns)
-    cols = [F.col(f"`{c}`") if c in present else F.lit(None).cast("string").alias(c)
-            for c in schemas.CAPACITY_FEED_TEXT_COLUMNS]
-    df = raw.select(*cols, F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
-                    F.col("_metadata.file_modification_time").alias("received_at"))
-    df = (
-        df.withColumn("file_name", F.element_at(F.split("file_path", "/"), -1))
-        .withColumn("line_no", F.monotonically_increasing_id())
-    )
+    names = {c: c for c in schemas.CAPACITY_FEED_TEXT_COLUMNS}
+    df = _csv_lines(spark, path, multi_line, names).withColumn("received_at", F.col("_modified"))
     return df.select(*schemas.CAPACITY_FEED_COLUMNS)
 
 
@@ -103,17 +126,9 @@ def read_quality_csv(spark: SparkSession, path: str, release: str | None = None,
     ``release`` is the load's date argument; when omitted it is taken from the
     ``YYYY-MM-DD`` in each file name.
     """
-    raw = _csv_reader(spark, multi_line).csv(path)
-    present = set(raw.columns)
-    cols = []
-    for header, name in schemas.QUALITY_CSV_HEADERS.items():
-        cols.append(F.col(f"`{header}`").alias(name) if header in present
-                    else F.lit(None).cast("string").alias(name))
-    df = raw.select(*cols, F.col("_metadata.file_path"))
-    df = df.withColumn("file_name", F.element_at(F.split("file_path", "/"), -1))
+    df = _csv_lines(spark, path, multi_line, schemas.QUALITY_CSV_HEADERS)
     if release is None:
         rel = F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
     else:
         rel = F.lit(release)
-    df = df.withColumn("release", rel).withColumn("line_no", F.monotonically_increasing_id())
-    return df.select(*schemas.QUALITY_FEED_COLUMNS)
+    return df.withColumn("release", rel).select(*schemas.QUALITY_FEED_COLUMNS)
