@@ -43,6 +43,13 @@ def spread_small_scan(df: DataFrame, key: str = "line_no") -> DataFrame:
     return df
 
 
+def create_tables(spark: SparkSession, folder: str) -> None:
+    """Create the three stored tables, empty and typed, in ``folder``."""
+    for name, schema in (("hospital", schemas.HOSPITAL_SCHEMA), ("hospital_beds", schemas.BEDS_SCHEMA),
+                         ("rating", schemas.RATING_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(table_path(folder, name))
+
+
 def read_hospital(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet_table(spark, table_path(folder, "hospital"), schemas.HOSPITAL_SCHEMA)
 
