@@ -117,9 +117,15 @@ def merge_capacity_dimension(dim: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, status: DataFrame, stored_beds: DataFrame) -> DataFrame:
-    """Add ``unknown_hospital``, ``duplicate_key`` and the ``accepted`` flag."""
+    """Add ``unknown_hospital``, ``duplicate_key`` and the ``accepted`` flag.
+
+    The flags are worked out on a narrow projection of the lines (no raw
+    text), so the joins that need them shuffle a few columns; the wide lines
+    are joined to the finished flags once, on the line number.
+    """
+    narrow = lines.select("line_no", "file_name", KEY, UNIT, "collection_week", "reasons")
     known = status.select(KEY, UNIT, "_known")
-    with_known = salted_join(lines, known, [KEY, UNIT], "left")
+    with_known = salted_join(narrow, known, [KEY, UNIT], "left")
     has_key = F.col(KEY).isNotNull()
     is_known = F.coalesce(F.col("_known"), F.lit(False))
     candidate = (
@@ -137,14 +143,15 @@ def classify_lines(lines: DataFrame, status: DataFrame, stored_beds: DataFrame)
     accepted = firsts.join(stored_keys, [KEY, "collection_week"], "left_anti").select(
         "line_no", F.lit(True).alias("accepted")
     )
-    out = tagged.join(accepted, "line_no", "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
+    flagged = tagged.join(accepted, "line_no", "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
     extra = F.array_compact(F.array(
         F.when(F.col("_unknown"), F.lit(S.UNKNOWN_HOSPITAL)),
         F.when(F.col("_candidate") & ~F.col("accepted"), F.lit(S.DUPLICATE_KEY)),
     ))
-    return out.withColumn("reasons", F.array_sort(F.array_distinct(F.concat("reasons", extra)))).drop(
-        "_known", "_unknown", "_candidate"
+    flags = flagged.select(
+        "line_no", F.array_sort(F.array_distinct(F.concat("reasons", extra))).alias("reasons"), "accepted"
     )
+    return lines.drop("reasons").join(flags, "line_no", "inner")
 
 
 def restrict_to_weeks(beds: DataFrame, lines: DataFrame) -> DataFrame:
