@@ -71,4 +71,4 @@ def reject_lines(lines: DataFrame, keys: list[str], null_key: str, carry: list[s
     """
     failing = group_reasons(lines, keys)
     joined = salted_join(lines.select(*keys, "line_no", *carry), failing, keys, "inner", null_safe=null_key)
-    return joined.select(*keys, *carry, F.col("group_reasons").alias("reasons"))
+    return joined.select(*keys, "line_no", *carry, F.col("group_reasons").alias("reasons"))

@@ -151,7 +151,7 @@ def classify_lines(lines: DataFrame, status: DataFrame, stored_beds: DataFrame)
     flags = flagged.select(
         "line_no", F.array_sort(F.array_distinct(F.concat("reasons", extra))).alias("reasons"), "accepted"
     )
-    return lines.drop("reasons").join(flags, "line_no", "inner")
+    return lines.drop("reasons", "raw").join(flags, "line_no", "inner")
 
 
 def restrict_to_weeks(beds: DataFrame, lines: DataFrame) -> DataFrame:
@@ -166,10 +166,15 @@ def restrict_to_weeks(beds: DataFrame, lines: DataFrame) -> DataFrame:
     return beds.where(F.col("collection_week").isin(weeks))
 
 
-def reject_set(classified: DataFrame) -> DataFrame:
-    """Every line of a failing (unit, key), raw as received, with its reasons."""
-    rejected = reject_lines(classified, [UNIT, KEY], KEY, ["raw"])
-    return rejected.select(UNIT, "raw.*", "reasons")
+def reject_set(classified: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every line of a failing (unit, key), raw as received, with its reasons.
+
+    Failing lines are found on the narrow classified lines; the raw text is
+    joined back from the staged lines by line number.
+    """
+    rejected = reject_lines(classified, [UNIT, KEY], KEY, [])
+    raw = lines.select("line_no", "raw")
+    return rejected.join(raw, "line_no", "inner").select(UNIT, "raw.*", "reasons")
 
 
 def unit_results(status: DataFrame, classified: DataFrame) -> DataFrame:
@@ -219,7 +224,7 @@ def load_capacity(wh: Warehouse, feed: DataFrame, unit: F.Column, name: str,
         F.col(KEY).alias("hospital"), "collection_week", *S.MEASURES, UNIT
     )
     wh.write_beds(new_beds)
-    rejects = reject_set(classified)
+    rejects = reject_set(classified, lines)
     wh.write_rejects(rejects, FEED, load_ids)
 
     results = wh.stage(unit_results(status, classified), f"{name}/results")
