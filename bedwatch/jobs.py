@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedwatch import schemas as S
-from bedwatch.plans import capacity, feed_checks, incremental, quality, reports
+from bedwatch.plans import capacity, feed_checks, incremental, quality, reports, staging
 from bedwatch.session import new_run_dir
 from bedwatch.sources import tables as tb
 from bedwatch.sources.warehouse import Warehouse
@@ -54,6 +54,10 @@ def bed_usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.bed_usage_trend(tb.read_beds(spark, data_dir))
 
 
+def weekly_icu_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_icu_summary(tb.read_beds(spark, data_dir))
+
+
 def reporting_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reporting_period(tb.read_beds(spark, data_dir))
 
@@ -139,6 +143,12 @@ def late_capacity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.late_capacity_rows(tb.read_capacity_feed(spark, data_dir))
 
 
+def feed_arrivals_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, reporting hospitals and late lines per valid week, whole feed at once."""
+    return feed_checks.feed_arrivals_by_week(tb.read_capacity_feed(spark, data_dir)).select(
+        "collection_week", "lines", "hospitals", "late_lines")
+
+
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.feed_file_summary(tb.read_capacity_feed(spark, data_dir))
 
@@ -174,15 +184,13 @@ def stored_constraint_violations(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def capacity_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    from bedwatch.plans.staging import stage_capacity
-
-    return stage_capacity(tb.read_capacity_feed(spark, data_dir))
+    """Every capacity line cleaned, typed and tagged with its row reasons."""
+    return staging.stage_capacity(tb.read_capacity_feed(spark, data_dir))
 
 
 def quality_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    from bedwatch.plans.staging import stage_quality
-
-    return stage_quality(tb.read_quality_feed(spark, data_dir))
+    """Every quality line cleaned, typed and tagged with its row reasons."""
+    return staging.stage_quality(tb.read_quality_feed(spark, data_dir))
 
 
 # ------------------------------------------------------------------- loads

@@ -116,6 +116,20 @@ def bed_usage_trend(beds: DataFrame) -> DataFrame:
     )
 
 
+def weekly_icu_summary(beds: DataFrame) -> DataFrame:
+    """ICU beds, ICU beds used and adult ICU COVID patients per week, with
+    the ICU utilization (used over beds, NULL for a NULL sum or zero beds),
+    newest first."""
+    g = beds.groupBy("collection_week").agg(
+        F.sum("icu_beds").alias("icu_beds"),
+        F.sum("icu_used").alias("icu_used"),
+        F.sum("covid_icu_patients").alias("covid_icu_patients"),
+    )
+    return g.select("*", safe_ratio(F.col("icu_used"), F.col("icu_beds")).alias("icu_utilization")).orderBy(
+        F.col("collection_week").desc()
+    )
+
+
 def reporting_period(beds: DataFrame) -> DataFrame:
     return beds.agg(F.min("collection_week").alias("first_week"), F.max("collection_week").alias("last_week"))
 

@@ -18,7 +18,7 @@ ORDERED = {
     "recent_beds_used", "recent_beds_covid", "bed_usage_trend", "occupancy_by_rating",
     "occupancy_by_rating_complete", "utilization_by_state", "utilization_by_ownership",
     "utilization_share_by_state", "reporting_states", "utilization_series", "top_covid_changes",
-    "busiest_submitters",
+    "busiest_submitters", "weekly_icu_summary",
 }
 
 

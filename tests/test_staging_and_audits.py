@@ -116,3 +116,21 @@ def test_profile_conflicts(spark, odd_dir, quality_lines):
             groups[(raw["file_name"], s["hospital_pk"])].append(tuple(s[c] for c in M.QUALITY))
     want = {k: (len(v), len(set(v))) for k, v in groups.items() if len(set(v)) > 1}
     assert got == want
+
+
+def test_arrivals_by_week(spark, odd_dir, capacity_lines):
+    from bedwatch import jobs
+
+    got = {r["collection_week"]: tuple(r)[1:] for r in jobs.feed_arrivals_by_week(spark, odd_dir).collect()}
+    weeks = collections.defaultdict(lambda: [0, set(), 0])
+    for raw in capacity_lines:
+        s = M.stage_capacity_line(raw)
+        if s["collection_week"] is None:
+            continue
+        w = weeks[s["collection_week"]]
+        w[0] += 1
+        if s["hospital_pk"] is not None:
+            w[1].add(s["hospital_pk"])
+        if _file_week(raw["file_name"]) > s["collection_week"]:
+            w[2] += 1
+    assert got == {k: (v[0], len(v[1]), v[2]) for k, v in weeks.items()}
