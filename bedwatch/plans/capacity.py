@@ -224,10 +224,11 @@ def load_capacity(wh: Warehouse, feed: DataFrame, unit: F.Column, name: str,
         F.col(KEY).alias("hospital"), "collection_week", *S.MEASURES, UNIT
     )
     wh.write_beds(new_beds)
+    results = wh.stage(unit_results(status, classified), f"{name}/results")
     rejects = reject_set(classified, lines)
-    wh.write_rejects(rejects, FEED, load_ids)
+    clean = [r[0] for r in results.where("rows_rejected = 0").select(UNIT).collect()]
+    wh.write_rejects(rejects, FEED, clean)
 
-    results = wh.stage(unit_results(status, classified), f"{name}/results")
     ranked = results.withColumn(
         "seq", (F.lit(seq) - 1 + F.row_number().over(Window.orderBy(UNIT))).cast("bigint")
     )

@@ -68,6 +68,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.base_folder = base_folder
+        self._cached_state = None
 
     # ------------------------------------------------------------ paths
     def path(self, *parts: str) -> str:
@@ -90,10 +91,18 @@ class Warehouse:
         return df.orderBy("seq").collect()
 
     def _state(self) -> tuple[int, int, list[str]]:
-        rows = self.ledger().select("seq", "hospital_version", "load_id").orderBy("seq").collect()
-        if not rows:
-            return 0, 0, []
-        return rows[-1]["seq"], rows[-1]["hospital_version"], [r["load_id"] for r in rows]
+        """(last seq, current dimension version, committed load ids).
+
+        Read from the ledger once and kept until this object records loads;
+        one writer at a time is assumed.
+        """
+        if self._cached_state is None:
+            rows = self.ledger().select("seq", "hospital_version", "load_id").orderBy("seq").collect()
+            if not rows:
+                self._cached_state = (0, 0, [])
+            else:
+                self._cached_state = (rows[-1]["seq"], rows[-1]["hospital_version"], [r["load_id"] for r in rows])
+        return self._cached_state
 
     def next_seq(self) -> int:
         return self._state()[0] + 1
@@ -108,8 +117,10 @@ class Warehouse:
         be fully written before it is called.
         """
         out = rows.withColumn("committed_at", F.current_timestamp())
+        self._cached_state = None
         out.select(*[f.name for f in LEDGER_SCHEMA.fields]).coalesce(1).write.mode("append").parquet(
             self.path("ledger"))
+        self._cached_state = None
 
     # ------------------------------------------------------------ dimension
     def hospital_version(self) -> int:
@@ -178,23 +189,21 @@ class Warehouse:
         self._write_by_load(df, "rating", S.RATING_COLUMNS, "day")
 
     # ------------------------------------------------------------ rejects
-    def write_rejects(self, df: DataFrame, feed: str, load_ids: list[str]) -> None:
+    def write_rejects(self, df: DataFrame, feed: str, empty_load_ids: list[str]) -> None:
         """Reject sets of loads (column ``load_id``) as headered CSV, reasons
         joined by ';', one folder per load, each replacing the previous one.
 
-        Loads without rejects get a header-only file, so an old reject file
-        never survives a clean reload.
+        ``empty_load_ids`` names the loads without rejects; they get a
+        header-only file, so an old reject file never survives a clean reload.
         """
         out = df.withColumn("reasons", F.array_join("reasons", ";"))
         (out.sortWithinPartitions("load_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .options(**CSV_OPTIONS).partitionBy("load_id")
          .csv(self.path("rejects", feed)))
-        present = {r[0] for r in df.select("load_id").distinct().collect()}
         empty = out.drop("load_id").limit(0)
-        for load_id in load_ids:
-            if load_id not in present:
-                (empty.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS)
-                 .csv(self.path("rejects", feed, f"load_id={load_id}")))
+        for load_id in empty_load_ids:
+            (empty.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS)
+             .csv(self.path("rejects", feed, f"load_id={load_id}")))
 
     def rejects_of(self, feed: str, load_ids: list[str], schema: StructType) -> DataFrame:
         """Reject rows of the given loads read back from their CSV files,
