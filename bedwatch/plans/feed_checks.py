@@ -209,9 +209,10 @@ def stored_constraint_violations(hospital: DataFrame, rating: DataFrame, beds: D
 
 
 def reject_reason_counts(rejects: DataFrame) -> DataFrame:
-    """Reject lines and distinct keys per reason code (missing keys count as
-    one key)."""
-    e = rejects.select(F.coalesce(F.concat(F.lit("k:"), "hospital_pk"), F.lit("null")).alias("_k"),
-                       F.explode("reasons").alias("reason"))
+    """Reject lines and distinct keys per reason code; all missing keys
+    (NULL, blank, NA markers) count as one key."""
+    key = F.col("hospital_pk")
+    k = F.when(T.is_missing_capacity(key), F.lit("missing")).otherwise(F.concat(F.lit("k:"), key))
+    e = rejects.select(k.alias("_k"), F.explode("reasons").alias("reason"))
     return e.groupBy("reason").agg(F.count(F.lit(1)).alias("reject_lines"),
                                    F.count_distinct("_k").alias("hospitals"))

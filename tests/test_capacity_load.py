@@ -10,6 +10,7 @@ from bedwatch.sources import tables as tb
 from bedwatch.sources.warehouse import Warehouse
 
 from sequential_model import capacity_load as model_load
+from sequential_model import missing_capacity
 
 
 def _model_inputs(spark, folder):
@@ -118,3 +119,27 @@ def test_restart_does_not_repeat_files(spark, odd_dir, tmp_path):
     incremental.load_capacity_files(wh, part)
     assert len(wh.ledger_rows("capacity")) == 3
     assert wh.beds(include_base=False).count() == before
+
+
+def test_dimension_changes_and_reason_counts(spark, odd_load, odd_dir):
+    from bedwatch.plans import feed_checks
+
+    _, batch, model = odd_load
+    before = {r["hospital_pk"]: r.asDict() for r in tb.read_hospital(spark, odd_dir).collect()}
+    got = sorted(tuple(r) for r in capacity.dimension_changes(
+        tb.read_hospital(spark, odd_dir), batch.hospital, S.CAPACITY_DIM_COLUMNS).collect())
+    want = sorted((k, c) for k, row in before.items() for c in S.CAPACITY_DIM_COLUMNS
+                  if model["dim"][k].get(c) != row.get(c))
+    assert got == want
+
+    counts = {r["reason"]: (r["reject_lines"], r["hospitals"]) for r in
+              feed_checks.reject_reason_counts(batch.rejects).collect()}
+    keys = {r["line_no"]: r["hospital_pk"] for r in tb.read_capacity_feed(spark, odd_dir).collect()}
+    want_counts = {}
+    for line_no, reasons in model["rejects"].items():
+        key = None if missing_capacity(keys[line_no]) else keys[line_no]
+        for reason in reasons:
+            entry = want_counts.setdefault(reason, [0, set()])
+            entry[0] += 1
+            entry[1].add(key)
+    assert counts == {k: (v[0], len(v[1])) for k, v in want_counts.items()}
