@@ -151,7 +151,9 @@ def classify_lines(lines: DataFrame, status: DataFrame, stored_beds: DataFrame)
     flags = flagged.select(
         "line_no", F.array_sort(F.array_distinct(F.concat("reasons", extra))).alias("reasons"), "accepted"
     )
-    return lines.drop("reasons", "raw").join(flags, "line_no", "inner")
+    # Both sides hold one row per line: a shuffle join on the line number,
+    # never a broadcast (the size of the staged lines grows with the feed).
+    return lines.drop("reasons", "raw").hint("merge").join(flags, "line_no", "inner")
 
 
 def restrict_to_weeks(beds: DataFrame, lines: DataFrame) -> DataFrame:
@@ -174,7 +176,7 @@ def reject_set(classified: DataFrame, lines: DataFrame) -> DataFrame:
     """
     rejected = reject_lines(classified, [UNIT, KEY], KEY, [])
     raw = lines.select("line_no", "raw")
-    return rejected.join(raw, "line_no", "inner").select(UNIT, "raw.*", "reasons")
+    return rejected.join(raw.hint("merge"), "line_no", "inner").select(UNIT, "raw.*", "reasons")
 
 
 def unit_results(status: DataFrame, classified: DataFrame) -> DataFrame:

@@ -175,8 +175,11 @@ class Warehouse:
 
         Dynamic partition overwrite replaces exactly the folders of the loads
         present in ``df``, so re-running an unrecorded load replaces its rows.
+        Rows are grouped by (load, partition value) first, so each folder gets
+        one file: a group is one file's facts for one week (at most one row
+        per hospital) or one release file's ratings.
         """
-        (df.select(*cols, "load_id").sortWithinPartitions("load_id", part)
+        (df.select(*cols, "load_id").repartition("load_id", part).sortWithinPartitions("load_id", part)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id", part).parquet(self.path(table)))
 
