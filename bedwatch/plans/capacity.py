@@ -238,6 +238,7 @@ def load_capacity(wh: Warehouse, feed: DataFrame, unit: F.Column, name: str,
         "seq", F.lit(FEED).alias("feed"), UNIT, "file_name", F.lit(None).cast("string").alias("day"),
         F.lit(version).cast("bigint").alias("hospital_version"),
         "hospitals_inserted", "hospitals_updated", "facts_inserted", "rows_rejected",
+        F.lit(None).cast("bigint").alias("max_rating_id"),
         F.lit(None).cast("timestamp").alias("committed_at"),
     ))
     appended = wh.beds(loads=load_ids, include_base=False)

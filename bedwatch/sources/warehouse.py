@@ -45,6 +45,7 @@ LEDGER_SCHEMA = StructType(
         StructField("hospitals_updated", LongType()),
         StructField("facts_inserted", LongType()),
         StructField("rows_rejected", LongType()),
+        StructField("max_rating_id", LongType()),
         StructField("committed_at", TimestampType()),
     ]
 )
@@ -123,6 +124,15 @@ class Warehouse:
         self._cached_state = None
 
     # ------------------------------------------------------------ dimension
+    def max_rating_id(self) -> int:
+        """The largest rating id stored: from the ledger when a quality load
+        has committed (no scan of the ratings), else from the base table."""
+        from_ledger = self.ledger().agg(F.max("max_rating_id")).first()[0]
+        if from_ledger is not None:
+            return int(from_ledger)
+        base = tb.read_rating(self.spark, self.base_folder).agg(F.max("id")).first()[0]
+        return int(base or 0)
+
     def hospital_version(self) -> int:
         return self._state()[1]
 
