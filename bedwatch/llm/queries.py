@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedwatch.llm import bpe, packing, scoring, similarity
+from bedwatch.llm import bpe, chat, extraction, language, neighbours, packing, quality, scoring, similarity, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +43,42 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every document is under models of the six sevenths that they learn from."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return scoring.score_documents(docs.withColumn("held_out", held_out(7, 2)))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extract(table(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learnt from the three quarters that are not held out."""
+    docs = table(spark, folder, "documents")
+    apart = held_out(4, 2)
+    model = language.train(docs.where(~apart), bpe.shared_vocabulary(spark).value)
+    return language.identify(docs, model).select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    judged = quality.judge(table(spark, folder, "documents").select("doc_id", "text", "lang"))
+    return judged.select("row.doc_id", *judged.drop("row").columns)
+
+
+def rotated_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation from each participant's point of view."""
+    return chat.rotate_perspectives(table(spark, folder, "conversations"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels that are not held out."""
+    apart = held_out(5, 0)
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    classifier = toxicity.train(docs, table(spark, folder, "labels").where(~apart))
+    scored = toxicity.classify(docs, classifier)
+    predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", apart.alias("held_out"), F.col("toxicity").alias("score"), predicted)
