@@ -23,8 +23,8 @@ SAMPLE = 20_000
 MAX_LISTS = 8192
 LINKS = 24
 #: A vector goes into further lists up to this ratio of its nearest distance, and a query searches lists up to its own.
-STORE_RATIO, STORE_LISTS = 1.05, 4
-SEARCH_RATIO = 1.26
+STORE_RATIO, STORE_LISTS = 1.1, 6
+SEARCH_RATIO = 1.4
 
 
 class ListIndex:

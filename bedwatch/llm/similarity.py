@@ -199,7 +199,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     more = staged(_similar(pairs, sets, percent), "other-links")
     if not more.isEmpty():
-        roots = connected_components(links.union(more))
+        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     nodes = prints.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc"))
     linked = nodes.join(roots, "node")
