@@ -18,22 +18,24 @@ NUMERIC_SENTINEL = -999999.0
 # Text placeholder for missing values in the quality feed.
 TEXT_SENTINEL = "Not Available"
 
+# Patterns end with \z: $ would also match before a final line break.
+#
 # A plain decimal: optional sign, digits with an optional point, optional
 # exponent. Rejects hex floats, 'inf', '1d', thousands separators.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number that may end in '.0'.
-WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0)?$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0)?\z"
 
 # Week formats accepted in the capacity feed, as (pattern, year, month, day)
 # capture-group positions; a two-digit year means 20yy.
 _WEEK_FORMATS = [
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$", 3, 1, 2, True),  # M/d/yy
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 1, 2, False),  # M/d/yyyy
-    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", 1, 2, 3, False),  # yyyy-M-d
-    (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", 1, 2, 3, False),  # yyyy/M/d
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z", 3, 1, 2, True),  # M/d/yy
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", 3, 1, 2, False),  # M/d/yyyy
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z", 1, 2, 3, False),  # yyyy-M-d
+    (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z", 1, 2, 3, False),  # yyyy/M/d
 ]
 
-POINT_PATTERN = r"^POINT ?\(([^ ()]+) ([^ ()]+)\)$"
+POINT_PATTERN = r"^POINT ?\(([^ ()]+) ([^ ()]+)\)\z"
 
 FLAG_TRUE = ["yes", "y", "true", "t", "1"]
 FLAG_FALSE = ["no", "n", "false", "f", "0"]

@@ -8,6 +8,8 @@ drop files whose columns are picked by header name.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,29 +102,48 @@ def _number_lines(df: DataFrame) -> DataFrame:
     ).drop("_split", "_mono")
 
 
-def _csv_lines(spark: SparkSession, path: str, multi_line: bool, columns: dict[str, str]) -> DataFrame:
-    raw = _csv_reader(spark, multi_line).csv(path)
-    present = set(raw.columns)
-    cols = [F.col(f"`{header}`").alias(name) if header in present else F.lit(None).cast("string").alias(name)
-            for header, name in columns.items()]
-    df = raw.select(
-        *cols,
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.col("_metadata.file_modification_time").alias("_modified"),
-        F.monotonically_increasing_id().alias("_mono"),
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under ``path``, by their first line."""
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
     )
-    return _number_lines(df)
+    found: dict[str, list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").collect():
+        found.setdefault(row["header"], []).append(row["file"])
+    return found
+
+
+def _csv_lines(spark: SparkSession, path: str, multi_line: bool, columns: dict[str, str], key: str) -> DataFrame:
+    """CSV lines with each column taken by name from the file's own header."""
+    parts = []
+    for files in _files_by_header(spark, path).values():
+        raw = _csv_reader(spark, multi_line).csv(files)
+        present = {c.removeprefix("\ufeff"): c for c in raw.columns}
+        headers = {name: present.get(header, present.get(name)) for header, name in columns.items()}
+        if headers[key] is None:
+            raise ValueError(f"no column for {key} in {', '.join(files)}")
+        parts.append(raw.select(
+            *(F.col(f"`{header}`").alias(name) if header else F.lit(None).cast("string").alias(name) for name, header in headers.items()),
+            F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.col("_metadata.file_modification_time").alias("_modified"),
+            F.monotonically_increasing_id().alias("_mono"),
+        ))
+    if not parts:
+        raise ValueError(f"no CSV file with a header in {path}")
+    return _number_lines(reduce(DataFrame.unionByName, parts))
 
 
 def read_capacity_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Capacity drop files (headered CSV) as feed lines.
 
-    Columns are taken by header name; extra columns are ignored and missing
-    ones become NULL. ``received_at`` is the file's modification time.
+    Columns are taken by each file's own header; extra columns are ignored and
+    missing ones become NULL, but the hospital id must be there. ``received_at`` is the file's modification time.
     """
     names = {c: c for c in schemas.CAPACITY_FEED_TEXT_COLUMNS}
-    df = _csv_lines(spark, path, multi_line, names).withColumn("received_at", F.col("_modified"))
+    df = _csv_lines(spark, path, multi_line, names, "hospital_pk").withColumn("received_at", F.col("_modified"))
     return df.select(*schemas.CAPACITY_FEED_COLUMNS)
 
 
@@ -130,10 +151,11 @@ def read_quality_csv(spark: SparkSession, path: str, release: str | None = None,
                      multi_line: bool = False) -> DataFrame:
     """Quality release files (headered CSV, headers with spaces) as feed lines.
 
+    Headers may also be the feed's column names, as reject files have them.
     ``release`` is the load's date argument; when omitted it is taken from the
     ``YYYY-MM-DD`` in each file name.
     """
-    df = _csv_lines(spark, path, multi_line, schemas.QUALITY_CSV_HEADERS)
+    df = _csv_lines(spark, path, multi_line, schemas.QUALITY_CSV_HEADERS, "facility_id")
     if release is None:
         rel = F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
     else:

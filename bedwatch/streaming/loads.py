@@ -1,10 +1,12 @@
 """Continuous loads: drop files are loaded as they arrive.
 
-A file stream over a landing folder of feed files feeds ``foreachBatch``.
-Each micro-batch holds whole files; the files not yet in the warehouse
-ledger are applied as load units in file-name order, with exactly the
-per-file semantics of the batch loaders (they share the same code). Late
-lines are loaded like any other; nothing is dropped for lateness.
+A landing folder has two parts: ``lines``, the feed lines of drop files, and
+``complete``, the names of the files whose lines have all landed. The stream
+follows the names, and ``foreachBatch`` reads each named file whole, so a drop
+file may arrive in any number of pieces. Named files that are not yet in the
+warehouse ledger are applied as load units in file-name order, with exactly the
+per-file semantics of the batch loaders (they share the same code). Late lines
+are loaded like any other; nothing is dropped for lateness.
 
 Exactly once: the stream's checkpoint replays an unfinished micro-batch
 after a restart, the ledger makes it skip files already committed, and an
@@ -16,22 +18,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from bedwatch import schemas as S
 from bedwatch.plans import capacity, incremental, quality
 from bedwatch.sources.warehouse import Warehouse
 
 
-def _feed_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+def land_files(lines: DataFrame, names: list[str], landing: str) -> None:
+    """Land the lines of the named drop files, then mark the files complete."""
+    lines.where(F.col("file_name").isin(names)).write.mode("append").parquet(f"{landing}/lines")
+    mark_complete(lines.sparkSession, names, landing)
+
+
+def mark_complete(spark: SparkSession, names: list[str], landing: str) -> None:
+    """Tell the streams that all lines of the named drop files have landed."""
+    spark.createDataFrame([(n,) for n in names], "file_name string").coalesce(1).write.mode("append").text(f"{landing}/complete")
+
+
+def _completed(spark: SparkSession, landing: str, files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing)
+    return reader.text(f"{landing}/complete")
 
 
-def _pending(wh: Warehouse, batch: DataFrame, feed: str) -> DataFrame:
-    done = [r["file_name"] for r in wh.ledger_rows(feed)]
-    return batch.where(~F.col("file_name").isin(done)) if done else batch
+def _pending(wh: Warehouse, batch: DataFrame, landing: str, schema: StructType, feed: str) -> DataFrame | None:
+    """All lines of the files named in ``batch``, but for those already loaded; None if there are none."""
+    named = {r[0] for r in batch.distinct().collect()}
+    todo = sorted(named - {r["file_name"] for r in wh.ledger_rows(feed)})
+    return wh.spark.read.schema(schema).parquet(f"{landing}/lines").where(F.col("file_name").isin(todo)) if todo else None
 
 
 def start_capacity_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
@@ -39,12 +55,12 @@ def start_capacity_stream(spark: SparkSession, landing: str, wh: Warehouse, chec
     """Start loading capacity drop files (Parquet feed lines) from ``landing``."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        todo = _pending(wh, batch, capacity.FEED)
-        if todo.isEmpty():
+        todo = _pending(wh, batch, landing, S.CAPACITY_FEED_SCHEMA, capacity.FEED)
+        if todo is None or todo.isEmpty():
             return
         capacity.load_capacity(wh, todo, F.col("file_name"), f"capacity-stream-{epoch}")
 
-    stream = _feed_stream(spark, landing, S.CAPACITY_FEED_SCHEMA, files_per_trigger)
+    stream = _completed(spark, landing, files_per_trigger)
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start()
 
 
@@ -57,12 +73,12 @@ def start_quality_stream(spark: SparkSession, landing: str, wh: Warehouse, check
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        todo = _pending(wh, batch, quality.FEED)
-        if todo.isEmpty():
+        todo = _pending(wh, batch, landing, S.QUALITY_FEED_SCHEMA, quality.FEED)
+        if todo is None or todo.isEmpty():
             return
         incremental.load_quality_files(wh, todo)
 
-    stream = _feed_stream(spark, landing, S.QUALITY_FEED_SCHEMA, files_per_trigger)
+    stream = _completed(spark, landing, files_per_trigger)
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start()
 
 

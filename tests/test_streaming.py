@@ -24,12 +24,12 @@ def test_capacity_stream_equals_incremental(spark, odd_dir, tmp_path):
     names = _files(feed, 5)
     landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
     wh = Warehouse(spark, str(tmp_path / "wh"), odd_dir)
-    _land(feed, names[:2], landing)
+    loads.land_files(feed, names[:2], landing)
     q = loads.start_capacity_stream(spark, landing, wh, ckpt)
     q.processAllAvailable()
     q.stop()
     # Restart on the same checkpoint; more files arrive afterwards.
-    _land(feed, names[2:], landing)
+    loads.land_files(feed, names[2:], landing)
     q = loads.start_capacity_stream(spark, landing, wh, ckpt)
     q.processAllAvailable()
     q.stop()
@@ -49,7 +49,7 @@ def test_quality_stream_equals_batch(spark, odd_dir, tmp_path):
     landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
     wh = Warehouse(spark, str(tmp_path / "wh"), odd_dir)
     for chunk in (names[:3], names[3:]):
-        _land(feed, chunk, landing)
+        loads.land_files(feed, chunk, landing)
         q = loads.start_quality_stream(spark, landing, wh, ckpt)
         q.processAllAvailable()
         q.stop()
@@ -59,6 +59,27 @@ def test_quality_stream_equals_batch(spark, odd_dir, tmp_path):
     assert wh.rating().exceptAll(ref.rating()).count() == 0
 
 
+def test_file_that_lands_in_pieces_is_loaded_whole(spark, odd_dir, tmp_path):
+    for read, start, results, load in (
+        (tb.read_capacity_feed, loads.start_capacity_stream, loads.capacity_results, incremental.load_capacity_files),
+        (tb.read_quality_feed, loads.start_quality_stream, loads.quality_results, incremental.load_quality_files),
+    ):
+        feed, root = read(spark, odd_dir), str(tmp_path / read.__name__)
+        name = _files(feed, 1)
+        own = feed.where(F.col("file_name").isin(name))
+        loads.land_files(feed, [], f"{root}/landing")
+        wh = Warehouse(spark, f"{root}/wh", odd_dir)
+        query = start(spark, f"{root}/landing", wh, f"{root}/checkpoint", files_per_trigger=1)
+        for part in range(2):
+            own.where(F.col("line_no") % 2 == part).repartition(2).write.mode("append").parquet(f"{root}/landing/lines")
+            query.processAllAvailable()
+        loads.mark_complete(spark, name, f"{root}/landing")
+        query.processAllAvailable()
+        query.stop()
+        batch = load(Warehouse(spark, f"{root}/batch", odd_dir), own).collect()
+        assert sorted(map(tuple, results(wh).collect())) == sorted(map(tuple, batch))
+
+
 def test_arrivals_stream_equals_batch(spark, odd_dir, tmp_path):
     feed = tb.read_capacity_feed(spark, odd_dir)
     names = _files(feed, 100)
