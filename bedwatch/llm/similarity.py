@@ -12,8 +12,11 @@ are common, and a pair must then share correspondingly more of them.
    a node whose set is mostly such shingles has no partner.
 3. In every group of nodes with a common prefix shingle, all are compared with
    the most typical one. Nodes found linked form components.
-4. Nodes of a group that are in different components are compared with each
-   other. Pairs within a component are never built, and no link is lost.
+4. What is left are links between a node x that its group's most typical node t
+   is not linked with, and another node y of the group. Either x and y share a
+   shingle that t lacks, and are found by it, or all they share is in t, which
+   their sizes seldom allow. So a large group of loosely similar nodes is not
+   paired out, pairs within a component are never built, and no link is lost.
 """
 
 from __future__ import annotations
@@ -135,20 +138,55 @@ def shared_shingles(docs: DataFrame, shares: int) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose similarity is high enough."""
-    a, b = (sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
+    """The pairs (a, b) of nodes that share enough of their prefixes, and then enough of their sets."""
+    for x in "ab":
+        own = ("size", "level", "prefix", "tokens")
+        pairs = pairs.join(sets.select(F.col("node").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in own]), x)
+    heads = [F.slice(f"tokens_{x}", 1, F.col(f"prefix_{x}")) for x in "ab"]
+    likely = pairs.where(F.size(F.array_intersect(*heads)) >= F.least("level_a", "level_b"))
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return pairs.join(a, "a").join(b, "b").where((100 + percent) * common >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+    return likely.where((100 + percent) * common >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
 
 
-def _may_match(percent: int) -> str:
-    """Whether two set sizes, and the shingles each shares with any node, leave room for a link."""
+def _may_match(percent: int, most: str) -> str:
+    """Whether two set sizes, and the most that the sets can have in common, leave room for a link."""
     return (
         f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size) AND "
-        f"{100 + percent} * least(x.shared, y.shared) >= {percent} * (x.size + y.size)"
+        f"{100 + percent} * ({most}) >= {percent} * (x.size + y.size)"
     )
 
 
+def _links_past_typical(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (a, b) in different components, one of them not linked with the typical node of their group.
+
+    ``groups`` (lead, lead_root, node, root) lists the nodes that share a prefix shingle with the typical node
+    ``lead``. A node's shingles are split into those that ``lead`` has (``inside``) and the rest, rarest first.
+    """
+    open_groups = groups.where("root <> lead_root").select("lead").distinct()
+    least = F.ceil(F.col("size") * percent / 100)
+    members = (
+        groups.join(open_groups, "lead", "left_semi")
+        .join(sets.select("node", "size", "tokens"), "node")
+        .join(sets.select(F.col("node").alias("lead"), F.col("tokens").alias("lead_tokens")), "lead")
+        .withColumn("rest", F.array_except("tokens", "lead_tokens"))
+        .withColumn("outside", F.size("rest"))
+        .withColumn("inside", F.size("tokens") - F.col("outside"))
+        # a partner shares at least this many of the rest, so one of them is near the front
+        .withColumn("needed", F.greatest(F.lit(1), least - F.col("inside")).cast("int"))
+        .withColumn("rest", F.slice("rest", 1, F.greatest(F.lit(0), F.col("outside") - F.col("needed") + 1)))
+        .select("lead", "node", "root", (F.col("root") != F.col("lead_root")).alias("apart"), "size", "inside", "outside", "rest")
+    )
+    members = staged(members, "members")
+    found = members.withColumn("token", F.explode("rest")).drop("rest")
+    once = "x.apart AND x.root <> y.root AND (NOT y.apart OR x.node < y.node)"
+    ends = F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
+    most = "least(x.inside, y.inside) + least(x.outside, y.outside)"
+    by_rest = found.alias("x").join(found.alias("y"), ["lead", "token"]).where(once).where(_may_match(percent, most))
+    members = members.drop("rest")
+    by_lead = members.alias("x").join(members.alias("y"), "lead").where(once).where(_may_match(percent, "least(x.inside, y.inside)"))
+    return by_rest.select(*ends).union(by_lead.select(*ends)).distinct()
+
+
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -174,30 +212,21 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .select("node", "size", "shared", "level", (F.col("safe") + F.col("level") - 1).alias("prefix"), F.col("order.token").alias("tokens"))
     )
     sets = staged(sets, "shingle-sets")
-    entries = sets.select("node", "size", "shared", "level", F.explode(F.slice("tokens", 1, F.col("prefix"))).alias("token"))
+    entries = sets.select("node", "size", "shared", F.explode(F.slice("tokens", 1, F.col("prefix"))).alias("token"))
 
     typical = entries.groupBy("token").agg(F.min(F.struct(F.expr("size - shared").alias("own"), "node", "size", "shared")).alias("y"), F.count("*").alias("members"))
     typical = staged(typical.where("members > 1").select("token", "members", "y.node", "y.size", "y.shared"), "typical")
     stars = (
-        entries.alias("x").join(typical.alias("y"), "token").where("x.node <> y.node").where(_may_match(percent))
+        entries.alias("x").join(typical.alias("y"), "token").where("x.node <> y.node").where(_may_match(percent, "least(x.shared, y.shared)"))
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     )
     links = staged(_similar(stars, sets, percent), "star-links")
     roots = connected_components(links)
 
     rooted = sets.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
-    placed = entries.join(rooted, "node")
     leads = typical.where("members > 2").join(rooted, "node").select("token", F.col("node").alias("lead"), F.col("root").alias("lead_root"))
-    placed = staged(placed.join(leads, "token"), "placed")
-    apart = placed.where("root <> lead_root")
-    pairs = (
-        apart.alias("x").join(placed.alias("y"), "token")
-        .where("x.root <> y.root AND y.node <> y.lead AND (y.root = y.lead_root OR x.node < y.node)").where(_may_match(percent))
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), F.least("x.level", "y.level").alias("level"))
-        .groupBy("a", "b").agg(F.count("*").alias("common"), F.first("level").alias("level")).where("common >= level")
-        .select("a", "b")
-    )
-    more = staged(_similar(pairs, sets, percent), "other-links")
+    groups = entries.join(leads, "token").where("node <> lead").select("lead", "lead_root", "node").distinct().join(rooted, "node")
+    more = staged(_similar(_links_past_typical(staged(groups, "groups"), sets, percent), sets, percent), "other-links")
     if not more.isEmpty():
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 

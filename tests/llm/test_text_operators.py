@@ -189,3 +189,17 @@ def test_empty_tables_give_empty_results(spark, vocabulary):
         scoring.score_documents(none.selectExpr("*", "true AS held_out")), language.identify(none, language.train(none, vocabulary.value)), toxicity.classify(none, model),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_near_duplicates_of_a_much_edited_text_equal_all_pairs(spark):
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(240):  # edits of one made-up text, and of its edits, from barely changed to unlike it
+        own = list(words if i < 80 or rng.random() < 0.6 else rows[rng.randrange(i)][1].split())
+        for _ in range(rng.randint(0, 6)):
+            at, edit = rng.randrange(len(own)), rng.random()
+            own[at : at + (rng.randint(1, 12) if edit < 0.5 else 0)] = [f"e{rng.randrange(4)}"] * (edit > 0.3) * rng.randint(1, 9)
+        rows.append((i, " ".join(own), None))
+    got = similarity.similar_groups(spark.createDataFrame(rows, DOCS).repartition(3)).collect()
+    assert sorted((key(r.doc_id), r.n_shingles, key(r.component_id)) for r in got) == plain_groups(rows)
