@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedwatch import schemas as S
-from bedwatch.plans import capacity, feed_checks, incremental, quality, reports, staging
+from bedwatch.plans import capacity, feed_checks, history, incremental, quality, reports, staging
 from bedwatch.session import new_run_dir
 from bedwatch.sources import tables as tb
 from bedwatch.sources.warehouse import Warehouse
@@ -193,6 +193,19 @@ def quality_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_quality(tb.read_quality_feed(spark, data_dir))
 
 
+# ----------------------------------------------------------------- history
+def capacity_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.capacity_load_history(tb.read_load_ledger(spark, data_dir))
+
+
+def hospital_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.hospital_reporting_gaps(tb.read_beds(spark, data_dir))
+
+
+def hospital_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.hospital_profile_history(tb.read_quality_feed(spark, data_dir))
+
+
 # ------------------------------------------------------------------- loads
 WHOLE_FEED = "whole_feed"
 
@@ -265,7 +278,7 @@ def quality_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_append(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _quality_all_files(spark, data_dir)[0]
-    return wh.rating(include_base=False)
+    return wh.new_rating()
 
 
 def quality_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

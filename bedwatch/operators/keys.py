@@ -15,12 +15,6 @@ from pyspark.sql import functions as F
 DEFAULT_SALT_BUCKETS = 16
 
 
-def _null_safe_key(col: str):
-    # A sentinel outside the key domain lets a NULL key take part in an
-    # equi-join (and its hash partitioning) like any other key.
-    return F.coalesce(F.concat(F.lit("k:"), F.col(col)), F.lit("null"))
-
-
 def salted_join(
     lines: DataFrame,
     per_key: DataFrame,
@@ -28,28 +22,19 @@ def salted_join(
     how: str = "inner",
     salt_from: str = "line_no",
     buckets: int = DEFAULT_SALT_BUCKETS,
-    null_safe: str | None = None,
 ) -> DataFrame:
     """Join many lines to a table with one row per key, robust to hot keys.
 
     Each line gets a salt from a hash of ``salt_from``; each per-key row is
     repeated once per salt value (an ``explode``, not a cross join), so a hot
     key's lines spread over ``buckets`` tasks. ``how`` is one of inner, left,
-    left_semi or left_anti. ``null_safe`` names a key column whose NULL value
-    matches the per-key row with a NULL there. Key columns come from ``lines``.
+    left_semi or left_anti. Key columns come from ``lines``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     salt = F.pmod(F.xxhash64(F.col(salt_from)), F.lit(buckets)).cast("int")
     left = lines.withColumn("_salt", salt)
     right = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    join_cols = ["_salt"]
-    for i, k in enumerate(keys):
-        jk = f"_jk{i}"
-        expr = _null_safe_key(k) if k == null_safe else F.col(k)
-        left = left.withColumn(jk, expr)
-        right = right.withColumn(jk, expr).drop(k)
-        join_cols.append(jk)
-    return left.join(right, join_cols, how).drop(*join_cols)
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def group_reasons(lines: DataFrame, keys: list[str], reasons: str = "reasons") -> DataFrame:
@@ -70,5 +55,7 @@ def reject_lines(lines: DataFrame, keys: list[str], null_key: str, carry: list[s
     group (per value of the other keys).
     """
     failing = group_reasons(lines, keys)
-    joined = salted_join(lines.select(*keys, "line_no", *carry), failing, keys, "inner", null_safe=null_key)
-    return joined.select(*keys, "line_no", *carry, F.col("group_reasons").alias("reasons"))
+    # A failing group may have very many lines: the join is left to shuffle, where adaptive execution splits it.
+    match = [F.col(f"l.{k}").eqNullSafe(F.col(f"f.{k}")) if k == null_key else F.col(f"l.{k}") == F.col(f"f.{k}") for k in keys]
+    joined = lines.alias("l").join(failing.alias("f"), match)
+    return joined.select(*[f"l.{c}" for c in (*keys, "line_no", *carry)], F.col("group_reasons").alias("reasons"))

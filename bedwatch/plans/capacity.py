@@ -41,6 +41,8 @@ from bedwatch.sources.warehouse import Warehouse
 FEED = "capacity"
 KEY = "hospital_pk"
 UNIT = "load_id"
+#: What names a line: numbers may start anew in every file.
+LINE = ["file_name", "line_no"]
 
 
 def _order():
@@ -87,7 +89,6 @@ def unit_status(lines: DataFrame, dim: DataFrame) -> DataFrame:
         "*",
         (F.col("_ins_unit") == F.col(UNIT)).alias("_insert"),
         (before & (F.col("_inv") == 0)).alias("_update"),
-        (F.col("_stored") | (F.col("_ins_unit") <= F.col(UNIT))).alias("_known"),
     )
 
 
@@ -124,10 +125,10 @@ def classify_lines(lines: DataFrame, status: DataFrame, stored_beds: DataFrame)
     are joined to the finished flags once, on the line number.
     """
     narrow = lines.select("line_no", "file_name", KEY, UNIT, "collection_week", "reasons")
-    known = status.select(KEY, UNIT, "_known")
-    with_known = salted_join(narrow, known, [KEY, UNIT], "left")
+    known = status.select(KEY, "_stored", "_ins_unit").distinct()
+    with_known = salted_join(narrow, known, KEY, "left")
     has_key = F.col(KEY).isNotNull()
-    is_known = F.coalesce(F.col("_known"), F.lit(False))
+    is_known = F.coalesce(F.col("_stored") | (F.col("_ins_unit") <= F.col(UNIT)), F.lit(False))
     candidate = (
         has_key & F.col("collection_week").isNotNull()
         & ~F.array_contains(F.col("reasons"), S.BAD_MEASURE) & is_known
@@ -137,23 +138,23 @@ def classify_lines(lines: DataFrame, status: DataFrame, stored_beds: DataFrame)
     # First candidate per (hospital, week) across the batch: a partial
     # aggregate, so a hot key collapses to one row per week before the shuffle.
     firsts = tagged.where("_candidate").groupBy(KEY, "collection_week").agg(
-        F.min_by("line_no", _order()).alias("line_no")
+        F.min(_order()).alias("_line")
     )
     stored_keys = stored_beds.select(F.col("hospital").alias(KEY), "collection_week").distinct()
     accepted = firsts.join(stored_keys, [KEY, "collection_week"], "left_anti").select(
-        "line_no", F.lit(True).alias("accepted")
+        "_line.*", F.lit(True).alias("accepted")
     )
-    flagged = tagged.join(accepted, "line_no", "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
+    flagged = tagged.join(accepted, LINE, "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
     extra = F.array_compact(F.array(
         F.when(F.col("_unknown"), F.lit(S.UNKNOWN_HOSPITAL)),
         F.when(F.col("_candidate") & ~F.col("accepted"), F.lit(S.DUPLICATE_KEY)),
     ))
     flags = flagged.select(
-        "line_no", F.array_sort(F.array_distinct(F.concat("reasons", extra))).alias("reasons"), "accepted"
+        *LINE, F.array_sort(F.array_distinct(F.concat("reasons", extra))).alias("reasons"), "accepted"
     )
     # Both sides hold one row per line: a shuffle join on the line number,
     # never a broadcast (the size of the staged lines grows with the feed).
-    return lines.drop("reasons", "raw").hint("merge").join(flags, "line_no", "inner")
+    return lines.drop("reasons", "raw").hint("merge").join(flags, LINE, "inner")
 
 
 def restrict_to_weeks(beds: DataFrame, lines: DataFrame) -> DataFrame:
@@ -174,9 +175,9 @@ def reject_set(classified: DataFrame, lines: DataFrame) -> DataFrame:
     Failing lines are found on the narrow classified lines; the raw text is
     joined back from the staged lines by line number.
     """
-    rejected = reject_lines(classified, [UNIT, KEY], KEY, [])
-    raw = lines.select("line_no", "raw")
-    return rejected.join(raw.hint("merge"), "line_no", "inner").select(UNIT, "raw.*", "reasons")
+    rejected = reject_lines(classified, [UNIT, KEY], KEY, ["file_name"])
+    raw = lines.select(*LINE, "raw")
+    return rejected.join(raw.hint("merge"), LINE, "inner").select(UNIT, "raw.*", "reasons")
 
 
 def unit_results(status: DataFrame, classified: DataFrame) -> DataFrame:
@@ -210,7 +211,7 @@ def load_capacity(wh: Warehouse, feed: DataFrame, unit: F.Column, name: str,
 
     Commit order: staged batch, dimension version, classified batch, facts,
     rejects, then one ledger row per unit. Until the ledger rows are written
-    none of it is visible; re-running overwrites the units' own folders.
+    none of it is visible; a stopped attempt is never read.
     """
     seq = wh.next_seq()
     dim = wh.hospital()
@@ -222,10 +223,8 @@ def load_capacity(wh: Warehouse, feed: DataFrame, unit: F.Column, name: str,
 
     stored_beds = restrict_to_weeks(wh.beds(), lines)
     classified = wh.stage(classify_lines(lines, status, stored_beds), f"{name}/classified")
-    new_beds = classified.where("accepted").select(
-        F.col(KEY).alias("hospital"), "collection_week", *S.MEASURES, UNIT
-    )
-    wh.write_beds(new_beds)
+    new_beds = classified.where("accepted").select(F.col(KEY).alias("hospital"), "collection_week", *S.MEASURES)
+    attempt = wh.write_beds(new_beds)
     results = wh.stage(unit_results(status, classified), f"{name}/results")
     rejects = reject_set(classified, lines)
     clean = [r[0] for r in results.where("rows_rejected = 0").select(UNIT).collect()]
@@ -239,9 +238,9 @@ def load_capacity(wh: Warehouse, feed: DataFrame, unit: F.Column, name: str,
         F.lit(version).cast("bigint").alias("hospital_version"),
         "hospitals_inserted", "hospitals_updated", "facts_inserted", "rows_rejected",
         F.lit(None).cast("bigint").alias("max_rating_id"),
-        F.lit(None).cast("timestamp").alias("committed_at"),
+        F.lit(attempt).alias("attempt"),
     ))
-    appended = wh.beds(loads=load_ids, include_base=False)
+    appended = wh.new_beds(attempt)
     return CapacityBatch(load_ids, hospital, appended, rejects, results)
 
 

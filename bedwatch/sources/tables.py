@@ -30,19 +30,15 @@ def read_parquet_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return df.select(*[f.name for f in schema.fields])
 
 
-def spread_small_scan(df: DataFrame, key: str = "line_no") -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session's default
-    parallelism (a file with few row groups) over all cores.
-
-    Large inputs already scan as many partitions and are left as they are,
-    so no shuffle is added where the scan itself is parallel. Hash
-    partitioning on ``key`` avoids the sort a round-robin repartition needs
-    to stay deterministic on retry.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, key)
-    return df
+#: Session setting: how many partitions to deal feed lines to before they are cleaned. Unset, the scan's own splits
+#: are kept. Set it where a feed comes in few, large row groups, which a scan cannot split.
+FEED_PARTITIONS = "spark.bedwatch.feedPartitions"
+
+
+def spread_lines(df: DataFrame) -> DataFrame:
+    """Feed lines dealt by line number to as many partitions as the session asks for."""
+    wanted = df.sparkSession.conf.get(FEED_PARTITIONS, None)
+    return df.repartition(int(wanted), "line_no") if wanted else df
 
 
 def create_tables(spark: SparkSession, folder: str) -> None:
@@ -60,13 +56,18 @@ def read_beds(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet_table(spark, table_path(folder, "hospital_beds"), schemas.BEDS_SCHEMA)
 
 
+def read_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The attempts to load drop files into a long-lived warehouse."""
+    return spark.read.parquet(table_path(folder, "load_ledger"))
+
+
 def read_rating(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet_table(spark, table_path(folder, "rating"), schemas.RATING_SCHEMA)
 
 
 def read_capacity_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The raw capacity feed table: one row per CSV line, every field text."""
-    return spread_small_scan(
+    return spread_lines(
         read_parquet_table(spark, table_path(folder, "capacity_feed"), schemas.CAPACITY_FEED_SCHEMA))
 
 

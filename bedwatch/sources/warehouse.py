@@ -3,18 +3,18 @@
 Layout under ``root``::
 
     hospital/version=<n>/                  full dimension, one folder per version (n >= 1)
-    hospital_beds/load_id=<id>/collection_week=<d>/   facts appended by one load
-    rating/load_id=<id>/day=<d>/           ratings appended by one load
+    hospital_beds/attempt=<id>/collection_week=<d>/   facts appended by one load attempt
+    rating/attempt=<id>/day=<d>/           ratings appended by one load attempt
     rejects/<feed>/<load>/                 reject CSV of one load
     ledger/                                one row per committed load
     work/<name>/                           staged intermediate tables
 
-A load writes its dimension version first, then its facts under its own
-``load_id`` folder, then its reject CSV, and finally appends its ledger row,
-which is the commit point. Readers only see the dimension version and the
-fact folders named by committed ledger rows, so a load stopped half way is
-invisible, and re-running it overwrites its own folders instead of
-duplicating rows. One writer at a time is assumed.
+A load writes its dimension version first, then its facts under a new
+``attempt`` folder, then its reject CSV, and finally appends its ledger row,
+which names the attempt and is the commit point. Readers only see the
+dimension version and the attempts named by ledger rows, so what a stopped
+load has written stays invisible, whatever is loaded after it. One writer at
+a time is assumed.
 
 The tables that existed before the first load (version 0 of the dimension,
 the stored facts and ratings) are read in place from ``base_folder``, which
@@ -25,6 +25,7 @@ they are never copied or modified.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +47,14 @@ LEDGER_SCHEMA = StructType(
         StructField("facts_inserted", LongType()),
         StructField("rows_rejected", LongType()),
         StructField("max_rating_id", LongType()),
+        StructField("attempt", StringType()),
         StructField("committed_at", TimestampType()),
     ]
 )
 
 
 # Reject files keep text exactly as received: no trimming, '"' escapes a
-# quote. A NULL and an empty field both read back as NULL, and both mean
-# "missing" to the loads.
+# quote. A NULL is written as nothing and an empty text as "".
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -91,26 +92,25 @@ class Warehouse:
             df = df.where(F.col("feed") == feed)
         return df.orderBy("seq").collect()
 
-    def _state(self) -> tuple[int, int, list[str]]:
-        """(last seq, current dimension version, committed load ids).
+    def not_loaded(self, files: DataFrame, feed: str) -> DataFrame:
+        """The rows of ``files`` (column ``file_name``) whose file has no committed load."""
+        done = self.ledger().where(F.col("feed") == feed).select("file_name").distinct()
+        return files.join(done, "file_name", "left_anti")
+
+    def _state(self) -> tuple[int, int]:
+        """(last seq, current dimension version).
 
         Read from the ledger once and kept until this object records loads;
         one writer at a time is assumed.
         """
         if self._cached_state is None:
-            rows = self.ledger().select("seq", "hospital_version", "load_id").orderBy("seq").collect()
-            if not rows:
-                self._cached_state = (0, 0, [])
-            else:
-                self._cached_state = (rows[-1]["seq"], rows[-1]["hospital_version"], [r["load_id"] for r in rows])
+            last = self.ledger().agg(F.max("seq"), F.max_by("hospital_version", "seq")).first()
+            self._cached_state = (last[0] or 0, last[1] or 0)
         return self._cached_state
 
     def next_seq(self) -> int:
         return self._state()[0] + 1
 
-    def committed_load_ids(self) -> list[str]:
-        return self._state()[2]
-
     def record_loads(self, rows: DataFrame) -> None:
         """Append ledger rows (one per load; a small table) in one write.
 
@@ -150,56 +150,55 @@ class Warehouse:
         return self.spark.read.schema(S.HOSPITAL_SCHEMA).parquet(path)
 
     # ------------------------------------------------------------ facts
-    def _facts(self, table: str, schema: StructType, base: DataFrame, loads: list[str] | None,
-               include_base: bool = True) -> DataFrame:
-        """Base rows plus the rows of the committed loads (all loads' folders
-        are read as one partitioned table; the load filter prunes folders)."""
-        loads = self.committed_load_ids() if loads is None else loads
-        cols = [f.name for f in schema.fields]
-        if not include_base:
-            base = base.limit(0)
-        if not loads:
-            return base.select(*cols)
-        full = StructType(list(schema.fields) + [StructField("load_id", StringType())])
+    def _appended(self, table: str, schema: StructType, attempt: str | None) -> DataFrame:
+        """Rows written by one attempt, or by all that the ledger names."""
+        full = StructType([*schema.fields, StructField("attempt", StringType())])
         try:
-            appended = (self.spark.read.schema(full).option("basePath", self.path(table))
-                        .parquet(self.path(table)).where(F.col("load_id").isin(loads)))
+            rows = self.spark.read.schema(full).parquet(self.path(table))
         except Exception as err:  # no load has written this table yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return base.select(*cols)
+                return self.spark.createDataFrame([], schema)
             raise
-        return base.select(*cols).unionByName(appended.select(*cols))
-
-    def beds(self, loads: list[str] | None = None, include_base: bool = True) -> DataFrame:
-        """Stored weekly facts: the base table plus committed (or the given) loads."""
-        return self._facts("hospital_beds", S.BEDS_SCHEMA, tb.read_beds(self.spark, self.base_folder), loads,
-                           include_base)
-
-    def rating(self, loads: list[str] | None = None, include_base: bool = True) -> DataFrame:
-        """Stored ratings: the base table plus committed (or the given) loads."""
-        return self._facts("rating", S.RATING_SCHEMA, tb.read_rating(self.spark, self.base_folder), loads,
-                           include_base)
-
-    def _write_by_load(self, df: DataFrame, table: str, cols: list[str], part: str) -> None:
-        """Rows tagged with ``load_id``, written under each load's folder.
-
-        Dynamic partition overwrite replaces exactly the folders of the loads
-        present in ``df``, so re-running an unrecorded load replaces its rows.
-        Rows are grouped by (load, partition value) first, so each folder gets
-        one file: a group is one file's facts for one week (at most one row
-        per hospital) or one release file's ratings.
+        if attempt is None:
+            rows = rows.join(self.ledger().select("attempt").distinct(), "attempt", "left_semi")
+        else:
+            rows = rows.where(F.col("attempt") == attempt)
+        return rows.select(*schema.fieldNames())
+
+    def new_beds(self, attempt: str | None = None) -> DataFrame:
+        """Weekly facts appended by committed loads, or by one attempt."""
+        return self._appended("hospital_beds", S.BEDS_SCHEMA, attempt)
+
+    def new_rating(self, attempt: str | None = None) -> DataFrame:
+        """Ratings appended by committed loads, or by one attempt."""
+        return self._appended("rating", S.RATING_SCHEMA, attempt)
+
+    def beds(self) -> DataFrame:
+        """Stored weekly facts: the base table plus committed loads."""
+        return tb.read_beds(self.spark, self.base_folder).unionByName(self.new_beds())
+
+    def rating(self) -> DataFrame:
+        """Stored ratings: the base table plus committed loads."""
+        return tb.read_rating(self.spark, self.base_folder).unionByName(self.new_rating())
+
+    def _append(self, df: DataFrame, table: str, cols: list[str], part: str) -> str:
+        """Write rows under a new attempt and return its id.
+
+        Rebalancing gathers a week's rows in few files, and splits a week that
+        is large over several tasks.
         """
-        (df.select(*cols, "load_id").repartition("load_id", part).sortWithinPartitions("load_id", part)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id", part).parquet(self.path(table)))
+        attempt = uuid.uuid4().hex
+        (df.select(*cols, F.lit(attempt).alias("attempt")).hint("rebalance", part)
+         .write.mode("append").partitionBy("attempt", part).parquet(self.path(table)))
+        return attempt
 
-    def write_beds(self, df: DataFrame) -> None:
-        """Facts of one or more loads (column ``load_id``), by load and week."""
-        self._write_by_load(df, "hospital_beds", S.BEDS_COLUMNS, "collection_week")
+    def write_beds(self, df: DataFrame) -> str:
+        """Facts of one batch of loads, by week; returns the attempt's id for the ledger."""
+        return self._append(df, "hospital_beds", S.BEDS_COLUMNS, "collection_week")
 
-    def write_rating(self, df: DataFrame) -> None:
-        """Ratings of one or more loads (column ``load_id``), by load and day."""
-        self._write_by_load(df, "rating", S.RATING_COLUMNS, "day")
+    def write_rating(self, df: DataFrame) -> str:
+        """Ratings of one batch of loads, by day; returns the attempt's id for the ledger."""
+        return self._append(df, "rating", S.RATING_COLUMNS, "day")
 
     # ------------------------------------------------------------ rejects
     def write_rejects(self, df: DataFrame, feed: str, empty_load_ids: list[str]) -> None:
@@ -227,17 +226,14 @@ class Warehouse:
             return self.spark.createDataFrame([], text).select(
                 *[F.col(f.name).cast(f.dataType) for f in schema.fields],
                 F.split("reasons", ";").alias("reasons"))
-        df = (self.spark.read.schema(text).options(**CSV_OPTIONS).option("multiLine", True)
+        empty = "\x01"  # keeps "" apart from a NULL while reading
+        df = (self.spark.read.schema(text).options(**CSV_OPTIONS).option("multiLine", True).option("emptyValue", empty)
               .option("basePath", self.path("rejects", feed)).csv(self.path("rejects", feed)))
         return df.where(F.col("load_id").isin(load_ids)).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
+            *[F.when(F.col(f.name) == empty, "").otherwise(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields],
             F.split("reasons", ";").alias("reasons"),
         )
 
-    def read_rejects(self, feed: str, load_id: str) -> DataFrame:
-        return (self.spark.read.options(**CSV_OPTIONS).option("multiLine", True)
-                .csv(self.path("rejects", feed, f"load_id={load_id}")))
-
     # ------------------------------------------------------------ staging
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate table and return it read back, cutting the

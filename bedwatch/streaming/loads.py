@@ -10,7 +10,7 @@ are loaded like any other; nothing is dropped for lateness.
 
 Exactly once: the stream's checkpoint replays an unfinished micro-batch
 after a restart, the ledger makes it skip files already committed, and an
-uncommitted file's folders are overwritten, never appended to twice.
+uncommitted attempt is never read.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def _completed(spark: SparkSession, landing: str, files_per_trigger: int | None)
 
 def _pending(wh: Warehouse, batch: DataFrame, landing: str, schema: StructType, feed: str) -> DataFrame | None:
     """All lines of the files named in ``batch``, but for those already loaded; None if there are none."""
-    named = {r[0] for r in batch.distinct().collect()}
-    todo = sorted(named - {r["file_name"] for r in wh.ledger_rows(feed)})
+    named = batch.select(F.col("value").alias("file_name")).distinct()
+    todo = [r["file_name"] for r in wh.not_loaded(named, feed).collect()]
     return wh.spark.read.schema(schema).parquet(f"{landing}/lines").where(F.col("file_name").isin(todo)) if todo else None
 
 

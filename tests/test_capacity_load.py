@@ -106,7 +106,7 @@ def test_incremental_matches_model_file_by_file(spark, odd_dir, tmp_path):
     final_dim = model[-1][1]["dim"]
     assert _dim_tuples([r.asDict() for r in wh.hospital().collect()]) == _dim_tuples(final_dim.values())
     facts = [f for _, r in model for f in r["facts"]]
-    assert _fact_tuples(wh.beds(include_base=False).collect(), "hospital") == _fact_tuples(facts, "hospital_pk")
+    assert _fact_tuples(wh.new_beds().collect(), "hospital") == _fact_tuples(facts, "hospital_pk")
 
 
 def test_restart_does_not_repeat_files(spark, odd_dir, tmp_path):
@@ -115,10 +115,10 @@ def test_restart_does_not_repeat_files(spark, odd_dir, tmp_path):
     part = feed.where(F.col("file_name").isin(files))
     wh = Warehouse(spark, str(tmp_path / "wh"), odd_dir)
     incremental.load_capacity_files(wh, part)
-    before = wh.beds(include_base=False).count()
+    before = wh.new_beds().count()
     incremental.load_capacity_files(wh, part)
     assert len(wh.ledger_rows("capacity")) == 3
-    assert wh.beds(include_base=False).count() == before
+    assert wh.new_beds().count() == before
 
 
 def test_dimension_changes_and_reason_counts(spark, odd_load, odd_dir):
@@ -143,3 +143,24 @@ def test_dimension_changes_and_reason_counts(spark, odd_load, odd_dir):
             entry[0] += 1
             entry[1].add(key)
     assert counts == {k: (v[0], len(v[1])) for k, v in want_counts.items()}
+
+
+def test_a_stopped_load_leaves_nothing_behind(spark, odd_dir, tmp_path, monkeypatch):
+    """A load stops before its ledger row; an earlier file with the same lines arrives; both are loaded."""
+    feed = tb.read_capacity_feed(spark, odd_dir)
+    name = feed.groupBy("file_name").count().orderBy(F.desc("count"), "file_name").first()["file_name"]
+    later = feed.where(F.col("file_name") == name)
+    earlier = later.withColumn("file_name", F.lit("capacity_2000-01-07.csv"))  # made up for the test
+    wh = Warehouse(spark, str(tmp_path / "wh"), odd_dir)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(wh, "record_loads", stop)
+        incremental.load_capacity_files(wh, later)
+    assert wh.new_beds().count() == 0
+    results = incremental.load_capacity_files(wh, earlier.unionByName(later)).collect()
+    beds = wh.new_beds()
+    assert beds.count() == sum(r["facts_inserted"] for r in results) > 0
+    assert beds.count() == beds.select("hospital", "collection_week").distinct().count()

@@ -10,7 +10,7 @@ import pytest
 from bedwatch import jobs
 from bedwatch.plans import sql
 
-TABLES = ["hospital", "hospital_beds", "rating", "capacity_feed", "quality_feed"]
+TABLES = ["hospital", "hospital_beds", "rating", "capacity_feed", "quality_feed", "load_ledger"]
 QUERIES = sql.all_queries()
 # Queries whose row order is part of the result.
 ORDERED = {
