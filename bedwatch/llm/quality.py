@@ -2,9 +2,10 @@
 
 Fixed limits come first: too few words, or too many in repeated phrases. The
 others compare two histograms of a document with those of its language over
-all documents: classes of characters, and the language's most common words.
-The measure is the Jensen-Shannon distance (0 for equal shares, 1 for nothing
-in common). Histograms of too little text decide nothing.
+all documents: classes of characters, and the language's most common words
+with one more class for all others. The measure is the Jensen-Shannon distance
+(0 for equal shares, 1 for nothing in common). Histograms of too little text
+decide nothing.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from bedwatch.llm.storage import staged
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_CLASS_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.5
-MIN_COMMON_WORDS = 25
+MAX_WORD_DISTANCE = 0.21
 
 #: The most common words of each language with a reference of its own; all other texts share one.
 COMMON_WORDS = {
@@ -83,13 +83,13 @@ def _by_language(values: dict[str, Column], other: Column) -> Column:
 
 
 def _common_counts(words: Column) -> Column:
-    """How often each common word of the text's language occurs; an empty array for other languages."""
+    """How often each common word of the text's language occurs, then all other words; an empty array for other languages."""
 
     def times(found: Column, word: str) -> Column:
         return (F.size(found) - F.size(F.array_remove(found, word))).cast("double")
 
     def count(own: list[str]) -> Column:
-        return _let(F.filter(words, lambda w: w.isin(own)), lambda found: F.array(*(times(found, x) for x in own)))
+        return _let(F.filter(words, lambda w: w.isin(own)), lambda found: F.array(*(times(found, x) for x in own), (F.size(words) - F.size(found)).cast("double")))
 
     return _by_language({lang: count(own) for lang, own in COMMON_WORDS.items()}, F.array().cast("array<double>"))
 
@@ -130,7 +130,7 @@ def _distance(p: Column, q: list[float]) -> Column:
 
 def references(counted: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     """By language, the shares of character classes and of common words over all rows of ``measures``."""
-    classes, common = len(_CLASSES) + 3, len(COMMON_WORDS["en"])
+    classes, common = len(_CLASSES) + 3, len(COMMON_WORDS["en"]) + 1
     sums = [F.sum(F.get("m.classes", F.lit(i))) for i in range(classes)]
     sums += [F.coalesce(F.sum(F.get("m.common", F.lit(i))), F.lit(0.0)) for i in range(common)]
     found = {}
@@ -154,8 +154,7 @@ def judge(docs: DataFrame) -> DataFrame:
         own = F.col("language") == language
         by_class = F.when(own & (m["n_words"] >= MIN_WORDS), _distance(m["classes"], class_shares)).otherwise(by_class)
         if sum(word_shares):
-            found = F.aggregate(m["common"], F.lit(0.0), lambda a, b: a + b)
-            by_word = F.when(own & (found >= MIN_COMMON_WORDS), _distance(m["common"], word_shares)).otherwise(by_word)
+            by_word = F.when(own & (m["n_words"] >= MIN_WORDS), _distance(m["common"], word_shares)).otherwise(by_word)
     failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
     far = F.coalesce(F.col("class_distance") > MAX_CLASS_DISTANCE, F.lit(False)) | F.coalesce(F.col("word_distance") > MAX_WORD_DISTANCE, F.lit(False))
     counts = [m[x].alias(x) for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]

@@ -118,6 +118,16 @@ def test_quality_counts_equal_a_plain_version(docs):
         assert not (r.kept and r.base_failed)
 
 
+def test_long_text_without_common_words_is_not_kept(spark):
+    rng = random.Random(6)  # all words but the common ones are made up for the test
+    common = quality.COMMON_WORDS["en"]
+    rare = ["".join(rng.choices("aehinorst", k=rng.randint(2, 6))) + "u" for _ in range(2000)]
+    rows = [(i, " ".join(rng.choice(common if i < 40 and rng.random() < 0.3 else rare) for _ in range(300)), "en") for i in range(42)]
+    got = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, DOCS)).select("row.doc_id", "base_failed", "kept").collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert [i for i, r in got.items() if not r.kept] == [40, 41]
+
+
 def test_language_model_counts_exactly_and_comes_near_the_entropy(spark):
     rng = random.Random(8)
     syllables = ["ta", "ro", "min", "el", "sko", "du"]
