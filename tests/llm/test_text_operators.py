@@ -191,6 +191,19 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert "<|im_start|>user name=bob\nHello < |im_end|><|im_end|>\n" in ann.text and ann.text.startswith("<|im_start|>system\nBe kind.")
 
 
+def test_later_parts_of_a_long_conversation_begin_with_what_was_said_before(spark):
+    # made-up chat turns with gaps in their numbers; cat speaks only once
+    rows = [(1, 0, "system", "Be kind.")] + [(1, 10 * i, "cat" if i == 3 else ["ann", "bob"][i % 2], f"says {i}.") for i in range(1, 150)]
+    got = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    learnt = sorted((r.speaker, r.text[a:b]) for r in got for a, b in r.trained)
+    assert learnt == sorted((role, f"{text}<|im_end|>") for _, _, role, text in rows[1:])
+    assert {(r.part, r.speaker) for r in got} == {(0, "cat")} | {(k, who) for k in range(3) for who in ("ann", "bob")}
+    for r in got:
+        assert r.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n") and r.text.count("Be kind.") == 1
+        said = [int(x) for x in re.findall(r"says (\d+)\.", r.text)]
+        assert said == list(range(max(1, 64 * r.part - 16), min(150, 64 * r.part + 64))) and r.n_turns == len(said) + 1
+
+
 def test_empty_tables_give_empty_results(spark, vocabulary):
     none = spark.createDataFrame([], DOCS)
     model = toxicity.train(none, spark.createDataFrame([], "doc_id long, toxic int"))
