@@ -25,6 +25,13 @@ LINKS = 24
 #: A vector goes into further lists up to this ratio of its nearest distance, and a query searches lists up to its own.
 STORE_RATIO, STORE_LISTS = 1.1, 6
 SEARCH_RATIO = 1.4
+#: Scores, and pairs of vectors, that are worked on at a time.
+_SCORES, _PAIRS = 1 << 21, 1 << 16
+
+
+def _rounding(size: int) -> float:
+    """By how much a single-precision product of two unit vectors can be off."""
+    return (size + 4) * 2.0**-24
 
 
 class ListIndex:
@@ -56,6 +63,7 @@ class ListIndex:
     def nearest(self, vectors: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(vector, list, order by distance) for lists within ``ratio`` of the nearest distance, by walking the graph."""
         rows, total = np.arange(len(vectors)), len(self.centres)
+        slack = 2 * _rounding(vectors.shape[1]) ** 0.5  # nearer ones than this cannot be told apart
         distance = np.full((len(vectors), total), np.inf, np.float32)  # of the centroids seen
         todo = np.full((len(vectors), total), np.inf, np.float32)  # of those whose links are not followed yet
         first = np.zeros(len(vectors), np.int64)
@@ -69,9 +77,9 @@ class ListIndex:
             todo[rows, first] = np.inf
             first = np.argmin(todo[rows], 1)
             best = distance[rows].min(1)
-            more = todo[rows, first] <= ratio * best + 1e-6
+            more = todo[rows, first] <= ratio * best + slack
             rows, first = rows[more], first[more]
-        row, found = np.nonzero(distance <= ratio * distance.min(1, keepdims=True) + 1e-6)
+        row, found = np.nonzero(distance <= ratio * distance.min(1, keepdims=True) + slack)
         order = np.lexsort((distance[row, found], row))
         row, found = row[order], found[order]
         return row, found, np.arange(len(row)) - np.searchsorted(row, row)
@@ -87,6 +95,34 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
+def _best_pairs(asking: np.ndarray, held: np.ndarray, points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row of ``asking``, row of ``held``, cosine) of the ``most`` best pairs of each asking row, ties to the smaller point.
+
+    Single precision only rules out pairs that cannot be among the best; all others are compared in double precision.
+    Cosines that differ by less than the rounding error of that are ties.
+    """
+    most = min(most, len(held))
+    sizes = [np.sqrt((x * x).sum(1)) for x in (asking, held)]
+    a, b = ((x / size[:, None]).astype(np.float32) for x, size in zip((asking, held), sizes))
+    found = []
+    step = max(1, _SCORES // len(held))
+    for first in range(0, len(a), step):
+        near = a[first : first + step] @ b.T
+        least = np.partition(near, len(held) - most, axis=1)[:, len(held) - most, None]
+        row, at = np.nonzero(near >= least - 2 * _rounding(a.shape[1]))
+        row += first
+        score = np.empty(len(row))
+        for k in range(0, len(row), _PAIRS):
+            x, y = row[k : k + _PAIRS], at[k : k + _PAIRS]
+            score[k : k + _PAIRS] = (asking[x] * held[y]).sum(1) / (sizes[0][x] * sizes[1][y])
+        score = score.round(14)
+        order = np.lexsort((points[at], -score, row))
+        row, at, score = row[order], at[order], score[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < most
+        found.append((row[best], at[best], score[best]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     """The ``k`` nearest other rows of every row of ``vectors`` (vec_id, embedding) for which ``is_query`` holds.
 
@@ -136,14 +172,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 5) -> DataFra
     def search(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(held):
             return pd.DataFrame({"query": [], "point": [], "score": []})
-        a, b = _matrix(asking["embedding"]), _matrix(held["embedding"])
-        near = _unit(a).astype(np.float32) @ _unit(b).astype(np.float32).T
-        most = min(len(b), 2 * k + 2)
-        at = np.argpartition(-near, most - 1, axis=1)[:, :most]
-        query = np.repeat(np.arange(len(a)), most)
-        a, b = a[query], b[at.ravel()]
-        score = (a * b).sum(1) / (np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1)))
-        return pd.DataFrame({"query": asking["point"].to_numpy()[query], "point": held["point"].to_numpy()[at.ravel()], "score": score})
+        points = held["point"].to_numpy()
+        row, at, score = _best_pairs(_matrix(asking["embedding"]), _matrix(held["embedding"]), points, k + 1)
+        return pd.DataFrame({"query": asking["point"].to_numpy()[row], "point": points[at], "score": score})
 
     found = probes.groupBy("list").cogroup(postings.groupBy("list")).applyInPandas(search, "query long, point long, score double")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "point")

@@ -32,3 +32,20 @@ def test_recall_ties_and_odd_vectors(spark):
 def test_no_vectors(spark):
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), "true").count() == 0
     assert nearest_neighbours(spark.createDataFrame([(50, [1.0, 2.0])], SCHEMA), "true").count() == 0
+
+
+def test_near_and_scaled_copies_are_told_apart(spark):
+    rng = np.random.default_rng(4)
+    one = rng.integers(-9, 10, 16).astype(np.float32)
+    near = one + rng.normal(size=(1500, 16)).astype(np.float32) * 1e-3
+    scaled = rng.integers(-9, 10, 16) * np.arange(1, 501, dtype=np.float32)[:, None]
+    vectors = np.concatenate((near, scaled[rng.permutation(500)], rng.normal(size=(500, 16)).astype(np.float32)))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), "vec_id % 100 = 0 AND vec_id < 2000").collect()
+    unit = vectors.astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    for query in range(0, 2000, 100):
+        score = (unit @ unit[query]).round(14)
+        score[query] = -2
+        want = np.lexsort((np.arange(len(score)), -score))[:5]
+        assert [r.vec_id for r in sorted(got) if r.query_id == query] == want.tolist()
