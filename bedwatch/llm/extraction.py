@@ -5,8 +5,9 @@ Each path gets the text outside links and the punctuation per block; both are
 smoothed over neighbouring blocks and multiplied, and paths above a share of
 the best one are content. The main text is everything in the element that
 holds the content (an ``article`` or ``main`` where the page has one), without
-the parts that are marked as something else: menus, page headers and footers,
-sidebars, notices, adverts, forms and comments.
+menus, page footers, sidebars, forms, comments and lists of links. A class, id or
+role that sounds like something else (``related``, ``share``) only makes a part
+suspect: it goes if its own paths score low, too.
 """
 
 from __future__ import annotations
@@ -34,19 +35,22 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins k
 _RAW = frozenset("script style title textarea noscript iframe template svg math object".split())
 _SKIPPED = frozenset("head nav footer aside form button select dialog menu".split())
 _MAIN = frozenset("article main".split())
-#: Words in a class, id or role that mark an element as something else than the text.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Words in a class, id or role that hint at something else than the text.
 _MARKS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies "
     "copyright disqus footer form login masthead menu modal nav navbar navigation newsletter notice notices notification popup promo promoted "
     "promotion related reply replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names of what readers wrote; it reads like the text, so no score tells them apart.
+_COMMENTS = re.compile(r"(?:^|[\s\"'])(?:comments?|replies|disqus)(?:[-_](?:area|body|container|list|section|thread|wrapper))?(?=$|[\s\"'])", re.I)
 #: A start tag of the key closes an open element of the value.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def _blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str, int]]:
-    """(open elements, their tags, text, characters outside links) of each block that is not marked as something else."""
-    blocks, names, numbers, skips = [], ["html"], [0], [False]
+def _blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str, int, int]]:
+    """(open elements, their tags, text, characters outside links, outermost suspect element or 0) of each block of text."""
+    blocks, names, numbers, skips, suspects = [], ["html"], [0], [False], [0]
     text: list[str] = []
     linked = in_link = 0
     at, number = 0, 0
@@ -56,13 +60,13 @@ def _blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str, int]
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined and not skips[-1]:
-                blocks.append((tuple(numbers), tuple(names), joined, max(0, len(joined) - linked)))
+                blocks.append((tuple(numbers), tuple(names), joined, max(0, len(joined) - linked), suspects[-1]))
             text.clear()
         linked = 0
 
     def leave(depth: int) -> None:
         close()
-        del names[depth:], numbers[depth:], skips[depth:]
+        del names[depth:], numbers[depth:], skips[depth:], suspects[depth:]
 
     while at < len(page):
         m = _TOKEN.search(page, at)
@@ -98,10 +102,12 @@ def _blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str, int]
                 leave(len(names) - 1)
             close()
             number += 1
-            marks = {w for x in _NAMES.findall(m[3]) for w in _WORD.findall(x.lower())} if m[3] else ()
+            named = _NAMES.findall(m[3]) if m[3] and tag not in _HEADINGS and tag not in _MAIN and tag != "body" else ()
+            marks = {w for x in named for w in _WORD.findall(x.lower())}
             inside = not _MAIN.isdisjoint(names)
-            other = tag in _SKIPPED or (tag == "header" or "header" in marks) and not inside
-            other = other or bool(marks) and tag not in _MAIN and tag != "body" and not _MARKS.isdisjoint(marks)
+            other = tag in _SKIPPED or tag == "header" and not inside or any(map(_COMMENTS.search, named))
+            suspect = not _MARKS.isdisjoint(marks) or "header" in marks and not inside
+            suspects.append(suspects[-1] or number * suspect)
             names.append(tag)
             numbers.append(number)
             skips.append(skips[-1] or other)
@@ -114,20 +120,23 @@ def main_text(page: str | None) -> str:
     blocks = _blocks(page or "")
     if not blocks:
         return ""
-    index: dict[tuple[str, ...], int] = {}
-    path = np.array([index.setdefault(names, len(index)) for _, names, _, _ in blocks])
+    index: dict[tuple[tuple[str, ...], bool], int] = {}
+    path = np.array([index.setdefault((names, suspect > 0), len(index)) for _, names, _, _, suspect in blocks])
     nodes = np.bincount(path)
-    length = (np.bincount(path, [own for *_, own in blocks]) / nodes)[path]
-    points = (np.bincount(path, [len(_PUNCTUATION.findall(text)) for _, _, text, _ in blocks]) / nodes)[path]
+    own, size = (np.array(x) for x in zip(*((own, len(text)) for _, _, text, own, _ in blocks)))
+    suspect = np.array([x for *_, x in blocks])
+    length = (np.bincount(path, own) / nodes)[path]
+    points = (np.bincount(path, [len(_PUNCTUATION.findall(text)) for _, _, text, _, _ in blocks]) / nodes)[path]
     near = np.ones(3)
     around = np.convolve(np.ones(len(blocks)), near)[1:-1]
     smooth = np.convolve(length, near)[1:-1] / around * (1 + np.convolve(points, near)[1:-1] / around)
     score = (np.bincount(path, smooth) / nodes)[path]
-    content = np.flatnonzero(score >= THRESHOLD * score.max())
+    sure = suspect == 0 if (suspect == 0).any() else suspect > 0
+    content = np.flatnonzero(sure & (score >= THRESHOLD * score[sure].max()))
 
     holders = set()
     for i in content.tolist():
-        numbers, names, _, _ = blocks[i]
+        numbers, names, *_ = blocks[i]
         holders |= {n for n, name in zip(numbers, names) if name in _MAIN}
     if not holders:  # the deepest element with most of the content
         weight: dict[int, int] = {}
@@ -135,7 +144,13 @@ def main_text(page: str | None) -> str:
             for n in blocks[i][0]:
                 weight[n] = weight.get(n, 0) + blocks[i][3]
         holders = {max(n for n, w in weight.items() if 10 * w >= 9 * weight[0])}
-    return "\n\n".join(text for numbers, _, text, _ in blocks if not holders.isdisjoint(numbers))
+
+    plain = length * (1 + points)  # not smoothed, so that the text around a part does not speak for it
+    high = plain >= THRESHOLD * plain[content].max()
+    links = 2 * np.bincount(path, own)[path] < np.bincount(path, size)[path]
+    heading = np.array([names[-1] in _HEADINGS for _, names, *_ in blocks])
+    keep = np.where(suspect > 0, 2 * np.bincount(suspect, own * high)[suspect] >= np.bincount(suspect, size)[suspect], high | heading | ~links)
+    return "\n\n".join(text for (numbers, _, text, *_), kept in zip(blocks, keep.tolist()) if kept and not holders.isdisjoint(numbers))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -181,6 +181,18 @@ def test_main_text_leaves_out_everything_else():
     assert [extraction.main_text(x) for x in (None, "", "<p", "<script>x")] == ["", "", "", ""]
 
 
+def test_scores_and_not_names_decide_within_an_article():
+    # a made-up page
+    prose = "We looked at all papers, old and new, and read each of them twice; the rest was left out."
+    page = f"""<article><h1><a href=x>Reviews</a></h1><p>{prose}</p><h2 id="related-work">Related work</h2><p>{prose}</p>
+    <section id="search-strategy"><h2>Search strategy</h2><p>{prose}</p><p>{prose}</p></section><table><tr><td>7<td>8</table>
+    <ul><li><a href=a>One page</a><li><a href=b>Another page</a><li><a href=c>A third page</a></ul>
+    <div class="share-buttons"><p>Share this</p></div><div id="comments"><p>{prose}</p></div></article>"""
+    want = ["Reviews", prose, "Related work", prose, "Search strategy", prose, prose, "7", "8"]
+    assert extraction.main_text(page).split("\n\n") == want
+    assert extraction.main_text(page.replace("article>", "div>")).split("\n\n") == want
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # made-up chat turns
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 3, "ann", None), (1, 3, "ann", None), (2, None, None, "Alone")]
