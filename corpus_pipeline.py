@@ -29,10 +29,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; documents without an id stay."""
-    groups = similarity.similar_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id, or any if none has an id."""
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")), "numbered")  # ids may repeat or be null
+    groups = similarity.similar_groups(rows.select("doc_id", "row.text"))
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", F.col("doc_id").alias("number"))
+    first = groups.join(rows.select("doc_id", order.alias("order")), "doc_id").groupBy("component_id").agg(F.min("order").alias("order"))
+    return rows.join(first.select(F.col("order.number").alias("doc_id")), "doc_id", "left_semi").select("row.*")
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

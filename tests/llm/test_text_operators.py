@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from bedwatch.llm import bpe, chat, extraction, language, packing, quality, scoring, similarity, toxicity
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -226,6 +227,13 @@ def test_empty_tables_give_empty_results(spark, vocabulary):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+def test_one_copy_stays_whatever_the_ids(spark):
+    texts = [" ".join(f"{x}{i}" for i in range(60)) for x in "abcd"]  # made up for the test
+    rows = [(1, texts[0], "en"), (1, texts[0], "en"), (2, texts[0], "en"), (2, texts[1], "en"), (None, texts[2], "en"), (None, texts[2], "en"), (9, texts[3], "en"), (None, texts[3], "en"), (4, texts[3], "en")]
+    got = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, DOCS).repartition(3), "").collect()
+    assert sorted((r.text, r.doc_id) for r in got) == list(zip(texts, [1, 2, None, 4]))
+
+
 def test_near_duplicates_of_a_much_edited_text_equal_all_pairs(spark):
     rng = random.Random(11)
     words = [f"w{i}" for i in range(150)]
