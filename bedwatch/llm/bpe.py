@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedwatch.llm.words import text_buffers, text_chunks, word_hashes, word_spans
 
-ENCODE_BYTES = 8 << 20
+#: Text that a task holds as tokens at a time; a longer text is encoded by itself.
+ENCODE_BYTES = 1 << 20
 
 #: White space as Unicode defines it; the split pattern of the vocabulary removes it.
 _WHITE = r"\t-\r \x85\xa0  -     　"
@@ -74,7 +75,7 @@ class Vocabulary:
 class Encoder:
     """Encodes and decodes texts; keeps the ids of pieces it has met, up to ``keep`` of them."""
 
-    def __init__(self, vocabulary: Vocabulary, keep: int = 1_000_000):
+    def __init__(self, vocabulary: Vocabulary, keep: int = 200_000):
         self.v, self.keep = vocabulary, keep
         self.special = re.compile("|".join(map(re.escape, vocabulary.special)).encode() or rb"(?!)")
         shown = [x.encode() + b" " for x in vocabulary.texts]
@@ -278,3 +279,18 @@ def decode(encoded: DataFrame, vocabulary: Broadcast) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
+
+
+def round_trip(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """What ``decode(encode(docs))`` returns, in one step: a task then holds one copy of the vocabulary, not two."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, ids, bounds in encoded_chunks(vocabulary.value, batch.column(1)):
+                known, ids = encoder(vocabulary.value), ids.astype("<u4")
+                own = [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+                texts = pa.array([known.decode(x) for x in own], pa.binary()).cast(pa.string())
+                columns = [batch.column(0).slice(first, last - first), pa.array([x.tobytes() for x in own], pa.binary()), texts]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, text string")

@@ -14,9 +14,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    vocabulary = bpe.shared_vocabulary(spark)
-    decoded = bpe.decode(bpe.encode(table(spark, folder, "documents"), vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.round_trip(table(spark, folder, "documents"), bpe.shared_vocabulary(spark)).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

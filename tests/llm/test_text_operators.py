@@ -51,7 +51,9 @@ def key(value):
 
 
 def test_ids_and_decoded_text_equal_the_tokenizers_library(docs, vocabulary, tokenizer):
-    got = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()
+    got = bpe.round_trip(docs, vocabulary).collect()
+    in_two_steps = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()
+    assert sorted(got, key=str) == sorted(in_two_steps, key=str)
     want = []
     for i, text, _ in made_up_docs():
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
@@ -246,3 +248,12 @@ def test_near_duplicates_of_a_much_edited_text_equal_all_pairs(spark):
         rows.append((i, " ".join(own), None))
     got = similarity.similar_groups(spark.createDataFrame(rows, DOCS).repartition(3)).collect()
     assert sorted((key(r.doc_id), r.n_shingles, key(r.component_id)) for r in got) == plain_groups(rows)
+
+
+def test_a_long_text_has_the_features_it_has_when_counted_at_once(monkeypatch):
+    rng = np.random.default_rng(3)
+    text = rng.choice(np.frombuffer(b"abcd \n", np.uint8), 5000)
+    offsets = np.array([0, len(text)])
+    whole = toxicity._present(text, offsets, None)[1]
+    monkeypatch.setattr(toxicity, "_CHUNK_BYTES", 700)
+    assert sorted(toxicity._present(text, offsets, None)[1]) == sorted(whole)
