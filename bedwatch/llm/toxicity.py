@@ -27,6 +27,8 @@ FEATURES = 4096
 _SPACE_BITS = 20
 _GRAMS = (5, 8)
 _TIMES = 3
+#: Text whose n-grams a task holds at a time: each byte takes about 130 bytes of memory.
+_CHUNK_BYTES = 1 << 18
 
 _FOLD = np.arange(256, dtype=np.uint64)
 _FOLD[65:91] += 32
@@ -38,7 +40,12 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     starts, gap = offsets - offsets[0], b" " * _GRAMS[-1]
     raw = data.tobytes()
     texts = [raw[a:b] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
-    stream = _FOLD[np.frombuffer(b" " + gap.join([*texts, b""]), np.uint8)]
+    return _hashed_grams(np.frombuffer(b" " + gap.join([*texts, b""]), np.uint8)), starts[:-1] + len(gap) * np.arange(len(starts) - 1)
+
+
+def _hashed_grams(text: np.ndarray) -> np.ndarray:
+    """The hashed n-gram that begins at each byte with a longest n-gram after it, one row per length."""
+    stream = _FOLD[text]
     size = len(stream) - _GRAMS[-1] + 1
     gram, found = np.zeros(size, np.uint64), []
     for k in range(_GRAMS[-1]):
@@ -46,11 +53,25 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
         if k + 1 in _GRAMS:
             mixed = (gram ^ gram >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15 + 2 * k)
             found.append((mixed >> np.uint64(64 - _SPACE_BITS)).astype(np.int32))
-    return np.stack(found), starts[:-1] + len(gap) * np.arange(len(starts) - 1)
+    return np.stack(found)
+
+
+def _long_text(data: np.ndarray) -> np.ndarray:
+    """The features of one long text, counted over stretches of it."""
+    text = np.concatenate(([32], data, np.full(_GRAMS[-1], 32))).astype(np.uint8)
+    times = np.zeros(1 << _SPACE_BITS, np.int32)
+    for begin in range(0, len(text) - _GRAMS[-1] + 1, _CHUNK_BYTES):
+        for own in _hashed_grams(text[begin : begin + _CHUNK_BYTES + _GRAMS[-1] - 1]):
+            times += np.bincount(own, minlength=len(times)).astype(np.int32)
+    return np.concatenate([np.flatnonzero(times > k) + (k << _SPACE_BITS) for k in range(_TIMES)])
 
 
 def _present(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """(text, feature) once for every feature that a text has; ``kept`` numbers the features that count, others are -1."""
+    if len(offsets) == 2 and len(data) > _CHUNK_BYTES:
+        feature = _long_text(data) if kept is None else kept[_long_text(data)]
+        feature = feature[feature >= 0]
+        return np.zeros(len(feature), np.int64), feature
     grams, starts = _grams(data, offsets)
     useful = None if kept is None else (kept.reshape(_TIMES, -1) >= 0).any(0)
     keys = []
@@ -110,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, feature
         for batch in batches:
             data, offsets = text_buffers(batch.column(0))
             toxic = batch.column(1).to_numpy()
-            for first, last in text_chunks(offsets):
+            for first, last in text_chunks(offsets, _CHUNK_BYTES):
                 text, feature = _present(data[offsets[first] : offsets[last]], offsets[first : last + 1], None)
                 for k in (0, 1):
                     total[k] += np.bincount(feature[toxic[first:last][text] == k], minlength=total.shape[1])
@@ -129,7 +150,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, feature
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffers(batch.column(0))
-            for first, last in text_chunks(offsets):
+            for first, last in text_chunks(offsets, _CHUNK_BYTES):
                 text, feature = _present(data[offsets[first] : offsets[last]], offsets[first : last + 1], kept)
                 cuts = np.searchsorted(text, np.arange(1, last - first))
                 own = [x.astype("<i2").tobytes() for x in np.split(feature, cuts)]
@@ -153,7 +174,7 @@ def classify(docs: DataFrame, classifier: Classifier, into: str = "toxicity") ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffers(batch.column(place))
-            scores = [shared.value.scores(data[offsets[a] : offsets[b]], offsets[a : b + 1]) for a, b in text_chunks(offsets)]
+            scores = [shared.value.scores(data[offsets[a] : offsets[b]], offsets[a : b + 1]) for a, b in text_chunks(offsets, _CHUNK_BYTES)]
             columns = [*batch.columns, pa.array(np.concatenate([np.zeros(0), *scores]))]
             yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
 
