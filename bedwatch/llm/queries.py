@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedwatch.llm import bpe, chat, extraction, language, neighbours, packing, quality, scoring, similarity, toxicity
+from bedwatch.llm import bpe, chat, extraction, infilling, language, merkle, neighbours, packing, pieces, quality, scoring, similarity, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,38 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.classify(docs, classifier)
     predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", apart.alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text, and of the text rebuilt from it."""
+    moved = infilling.fill_in_middle(table(spark, folder, "documents"))
+    again = infilling.restored(F.col("form"), F.col("output"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(again, 256).alias("restored_sha256")
+    )
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    encoded = pieces.encode(table(spark, folder, "documents"), pieces.shared_pieces(spark), decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the manifest of all, checked against texts of which half may have lost their line breaks."""
+    docs = table(spark, folder, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf, claimed = (merkle.digest(*fields, text) for text in (F.col("text"), changed))
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), claimed.alias("claimed"))
+    proved = merkle.prove(merkle.build(rows, "source", "doc_id", "leaf"))
+    again = proved.withColumn("folded_root", merkle.folded(F.col("row.claimed"), F.col("proof")))
+    return again.select(
+        "row.doc_id", "row.leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
