@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bedwatch import schemas as S
 from bedwatch.plans import capacity, feed_checks, history, incremental, quality, reports, staging
+from bedwatch.plans.loading import Loaded
 from bedwatch.session import new_run_dir
 from bedwatch.sources import tables as tb
 from bedwatch.sources.warehouse import Warehouse
@@ -214,7 +215,7 @@ def _warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
     return Warehouse(spark, new_run_dir(spark, name), data_dir)
 
 
-def _capacity_whole_feed(spark: SparkSession, data_dir: str) -> capacity.CapacityBatch:
+def _capacity_whole_feed(spark: SparkSession, data_dir: str) -> Loaded:
     """The whole capacity feed loaded as one file into a fresh warehouse."""
     wh = _warehouse(spark, data_dir, "capacity-load")
     feed = tb.read_capacity_feed(spark, data_dir)
@@ -233,12 +234,12 @@ def capacity_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_new_beds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly facts appended by loading the whole capacity feed as one file."""
-    return _capacity_whole_feed(spark, data_dir).new_beds
+    return _capacity_whole_feed(spark, data_dir).facts
 
 
 def capacity_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject set of loading the whole capacity feed as one file."""
-    return _capacity_whole_feed(spark, data_dir).rejects.drop(capacity.UNIT)
+    return _capacity_whole_feed(spark, data_dir).rejects
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

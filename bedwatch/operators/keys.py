@@ -45,17 +45,3 @@ def group_reasons(lines: DataFrame, keys: list[str], reasons: str = "reasons") -
     """
     exploded = lines.where(F.size(reasons) > 0).select(*keys, F.explode(reasons).alias("_reason"))
     return exploded.groupBy(*keys).agg(F.array_sort(F.collect_set("_reason")).alias("group_reasons"))
-
-
-def reject_lines(lines: DataFrame, keys: list[str], null_key: str, carry: list[str]) -> DataFrame:
-    """Every line of a failing group, once, with all of the group's reasons.
-
-    A group fails when any of its lines has a reason, so valid lines of a
-    failing group are returned too. Lines whose ``null_key`` is NULL form one
-    group (per value of the other keys).
-    """
-    failing = group_reasons(lines, keys)
-    # A failing group may have very many lines: the join is left to shuffle, where adaptive execution splits it.
-    match = [F.col(f"l.{k}").eqNullSafe(F.col(f"f.{k}")) if k == null_key else F.col(f"l.{k}") == F.col(f"f.{k}") for k in keys]
-    joined = lines.alias("l").join(failing.alias("f"), match)
-    return joined.select(*[f"l.{c}" for c in (*keys, "line_no", *carry)], F.col("group_reasons").alias("reasons"))

@@ -17,79 +17,37 @@ apply in order, each against the tables the previous one left, lines in
 * the reject set of the unit is every line of a key that failed anything
   in the unit, once, with all of that key's reasons there.
 
-All units of a batch are computed in one set-based pass instead of a loop:
-per (key, unit) summaries are ``min_by``/``max_by`` aggregates that combine
-map-side, and a window over each key's few units (one row per file) says in
-which unit the key was inserted, so "known after unit u" and "present before
-unit u" are plain comparisons. Joins back to lines are salted because one
-submitter may send a large share of all lines.
+All units of a batch are computed in one set-based pass, see ``loading``. Joins
+back to lines are salted because one submitter may send a large share of all
+lines.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedwatch import schemas as S
-from bedwatch.operators.keys import reject_lines, salted_join
+from bedwatch.operators.keys import salted_join
 from bedwatch.operators.merge import first_by_key, last_non_null, merge_dimension
+from bedwatch.plans import loading
+from bedwatch.plans.loading import KEY, LINE, UNIT, Loaded, line_order, unit_order
 from bedwatch.plans.staging import stage_capacity
 from bedwatch.sources.warehouse import Warehouse
 
 FEED = "capacity"
-KEY = "hospital_pk"
-UNIT = "load_id"
-#: What names a line: numbers may start anew in every file.
-LINE = ["file_name", "line_no"]
-
-
-def _order():
-    return F.struct(F.col("file_name"), F.col("line_no"))
-
 
-@dataclass
-class CapacityBatch:
-    """What one batch of capacity load units produced, read back from storage."""
 
-    load_ids: list[str]
-    hospital: DataFrame
-    new_beds: DataFrame
-    rejects: DataFrame
-    results: DataFrame
-
-
-def stage_lines(feed: DataFrame, unit: F.Column, adult_occupied_source: str | None = None) -> DataFrame:
-    """Staged lines with their load unit and the raw line in a ``raw`` struct."""
-    with_raw = feed.withColumn("raw", F.struct(*[F.col(c) for c in S.CAPACITY_FEED_COLUMNS])).withColumn(
-        UNIT, unit
-    )
-    return stage_capacity(with_raw, adult_occupied_source, carry=("raw", UNIT))
-
-
-def unit_status(lines: DataFrame, dim: DataFrame) -> DataFrame:
-    """One row per (key, unit): the unit's summary of the key and its effect."""
-    loc_bad = F.arrays_overlap(F.col("reasons"), F.array(*[F.lit(r) for r in S.LOCATION_REASONS]))
-    valid = ~loc_bad
-    order = _order()
-    per = lines.where(F.col(KEY).isNotNull()).groupBy(KEY, UNIT).agg(
-        F.max(loc_bad.cast("int")).alias("_inv"),
-        F.max(valid.cast("int")).alias("_val"),
+def unit_summary(lines: DataFrame) -> DataFrame:
+    """One row per (key, unit): the first and the last values of its location-valid lines."""
+    valid = ~F.arrays_overlap(F.col("reasons"), F.array(*[F.lit(r) for r in S.LOCATION_REASONS]))
+    order = line_order()
+    return lines.groupBy(KEY, UNIT).agg(
+        F.max(valid).alias("_enters"),
+        F.min(valid).alias("_applies"),
         first_by_key(S.CAPACITY_DIM_COLUMNS, order, valid, "_first"),
         *[last_non_null(c, order, valid, f"_last_{c}") for c in S.CAPACITY_DIM_COLUMNS],
     )
-    stored_keys = dim.select(F.col(KEY), F.lit(True).alias("_stored"))
-    per = per.join(stored_keys, KEY, "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
-    by_key = Window.partitionBy(KEY)
-    ins_unit = F.when(~F.col("_stored"), F.min(F.when(F.col("_val") == 1, F.col(UNIT))).over(by_key))
-    per = per.withColumn("_ins_unit", ins_unit)
-    before = F.col("_stored") | (F.col("_ins_unit") < F.col(UNIT))
-    return per.select(
-        "*",
-        (F.col("_ins_unit") == F.col(UNIT)).alias("_insert"),
-        (before & (F.col("_inv") == 0)).alias("_update"),
-    )
 
 
 def merge_capacity_dimension(dim: DataFrame, status: DataFrame) -> DataFrame:
@@ -99,47 +57,45 @@ def merge_capacity_dimension(dim: DataFrame, status: DataFrame) -> DataFrame:
     patched the key, else the stored value, or for a key inserted in the
     batch the value of its inserting line.
     """
+    at = unit_order()
     per_key = status.groupBy(KEY).agg(
-        F.max(F.col("_insert").cast("int")).alias("_any_insert"),
-        F.max(F.col("_update").cast("int")).alias("_any_update"),
-        F.max_by("_first", F.when(F.col("_insert"), F.col(UNIT))).alias("_first"),
-        *[F.max_by(f"_last_{c}", F.when(F.col("_update") & F.col(f"_last_{c}").isNotNull(), F.col(UNIT)))
+        F.max(F.col("_insert") | F.col("_update")).alias("_touched"),
+        F.max_by("_first", F.when(F.col("_insert"), at)).alias("_first"),
+        *[F.max_by(f"_last_{c}", F.when(F.col("_update") & F.col(f"_last_{c}").isNotNull(), at))
           .alias(f"_patch_{c}") for c in S.CAPACITY_DIM_COLUMNS],
     )
-    # An inserted key may be patched by later units of the same batch.
+    # A key inserted in the batch, by either feed, may be patched by later units of it.
     per_key = per_key.withColumn("_row", F.struct(
         *[F.coalesce(F.col(f"_patch_{c}"), F.col(f"_first.{c}")).alias(c) for c in S.CAPACITY_DIM_COLUMNS]
     ))
-    updates = {c: F.coalesce(F.col(f"_patch_{c}"), F.col(c)) for c in S.CAPACITY_DIM_COLUMNS}
+    updates = {c: F.coalesce(F.col(f"_row.{c}"), F.col(c)) for c in S.CAPACITY_DIM_COLUMNS}
     return merge_dimension(
-        dim.select(*S.HOSPITAL_COLUMNS), per_key, KEY, S.HOSPITAL_COLUMNS, S.CAPACITY_DIM_COLUMNS,
-        "_row", updates, F.col("_any_insert") == 1, F.col("_any_update") == 1,
+        dim, per_key, KEY, S.HOSPITAL_COLUMNS, S.CAPACITY_DIM_COLUMNS, "_row", updates, F.col("_touched"), F.col("_touched"),
     )
 
 
-def classify_lines(lines: DataFrame, status: DataFrame, stored_beds: DataFrame) -> DataFrame:
+def classify_lines(wh: Warehouse, lines: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``unknown_hospital``, ``duplicate_key`` and the ``accepted`` flag.
 
     The flags are worked out on a narrow projection of the lines (no raw
-    text), so the joins that need them shuffle a few columns; the wide lines
+    text), so the joins that need them shuffle a few columns; the measures
     are joined to the finished flags once, on the line number.
     """
-    narrow = lines.select("line_no", "file_name", KEY, UNIT, "collection_week", "reasons")
-    known = status.select(KEY, "_stored", "_ins_unit").distinct()
+    narrow = lines.select(*LINE, KEY, UNIT, "collection_week", "reasons")
     with_known = salted_join(narrow, known, KEY, "left")
     has_key = F.col(KEY).isNotNull()
-    is_known = F.coalesce(F.col("_stored") | (F.col("_ins_unit") <= F.col(UNIT)), F.lit(False))
     candidate = (
         has_key & F.col("collection_week").isNotNull()
-        & ~F.array_contains(F.col("reasons"), S.BAD_MEASURE) & is_known
+        & ~F.array_contains(F.col("reasons"), S.BAD_MEASURE) & loading.is_known()
     )
-    tagged = with_known.withColumn("_unknown", has_key & ~is_known).withColumn("_candidate", candidate)
+    tagged = with_known.withColumn("_unknown", has_key & ~loading.is_known()).withColumn("_candidate", candidate)
 
     # First candidate per (hospital, week) across the batch: a partial
     # aggregate, so a hot key collapses to one row per week before the shuffle.
     firsts = tagged.where("_candidate").groupBy(KEY, "collection_week").agg(
-        F.min(_order()).alias("_line")
+        F.min(line_order()).alias("_line")
     )
+    stored_beds = restrict_to_weeks(wh.beds(), lines)
     stored_keys = stored_beds.select(F.col("hospital").alias(KEY), "collection_week").distinct()
     accepted = firsts.join(stored_keys, [KEY, "collection_week"], "left_anti").select(
         "_line.*", F.lit(True).alias("accepted")
@@ -169,79 +125,25 @@ def restrict_to_weeks(beds: DataFrame, lines: DataFrame) -> DataFrame:
     return beds.where(F.col("collection_week").isin(weeks))
 
 
-def reject_set(classified: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every line of a failing (unit, key), raw as received, with its reasons.
-
-    Failing lines are found on the narrow classified lines; the raw text is
-    joined back from the staged lines by line number.
-    """
-    rejected = reject_lines(classified, [UNIT, KEY], KEY, ["file_name"])
-    raw = lines.select(*LINE, "raw")
-    return rejected.join(raw.hint("merge"), LINE, "inner").select(UNIT, "raw.*", "reasons")
-
-
-def unit_results(status: DataFrame, classified: DataFrame) -> DataFrame:
-    """Per unit: hospitals inserted and updated, facts inserted, rows rejected."""
-    units = classified.groupBy(UNIT).agg(
-        F.min("file_name").alias("file_name"),
-        F.count_if("accepted").alias("facts_inserted"),
-    )
-    keys = status.groupBy(UNIT).agg(
-        F.count_if("_insert").alias("hospitals_inserted"),
-        F.count_if("_update").alias("hospitals_updated"),
-    )
-    per_key = classified.groupBy(UNIT, KEY).agg(
-        F.count(F.lit(1)).alias("_n"), F.max((F.size("reasons") > 0).cast("int")).alias("_fail")
-    )
-    rejected = per_key.where("_fail = 1").groupBy(UNIT).agg(F.sum("_n").alias("rows_rejected"))
-    out = units.join(keys, UNIT, "left").join(rejected, UNIT, "left")
-    return out.select(
-        UNIT, "file_name",
-        F.coalesce("hospitals_inserted", F.lit(0)).cast("bigint").alias("hospitals_inserted"),
-        F.coalesce("hospitals_updated", F.lit(0)).cast("bigint").alias("hospitals_updated"),
-        F.col("facts_inserted").cast("bigint").alias("facts_inserted"),
-        F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
-    )
+def append_beds(wh: Warehouse, classified: DataFrame) -> tuple[str, None]:
+    """Write the accepted weekly facts; returns the attempt for the ledger."""
+    new_beds = classified.where("accepted").select(F.col(KEY).alias("hospital"), "collection_week", *S.MEASURES)
+    return wh.write_beds(new_beds), None
 
 
-def load_capacity(wh: Warehouse, feed: DataFrame, unit: F.Column, name: str,
-                  adult_occupied_source: str | None = None) -> CapacityBatch:
-    """Apply the load units of ``feed`` (``unit`` gives each line's unit;
-    units sort in load order) against the warehouse.
+def feed(adult_occupied_source: str | None = None) -> loading.Feed:
+    """The capacity feed's rules; adult occupancy may be read from another column."""
+    def stage(lines: DataFrame, carry: tuple[str, ...]) -> DataFrame:
+        return stage_capacity(lines, adult_occupied_source, carry)
 
-    Commit order: staged batch, dimension version, classified batch, facts,
-    rejects, then one ledger row per unit. Until the ledger rows are written
-    none of it is visible; a stopped attempt is never read.
-    """
-    seq = wh.next_seq()
-    dim = wh.hospital()
-    lines = wh.stage(stage_lines(feed, unit, adult_occupied_source), f"{name}/lines")
-    status = wh.stage(unit_status(lines, dim), f"{name}/units")
-    load_ids = [r[0] for r in lines.select(UNIT).distinct().orderBy(UNIT).collect()]
-    version = seq + len(load_ids) - 1
-    hospital = wh.write_hospital(merge_capacity_dimension(dim, status), version)
+    return loading.Feed(FEED, S.CAPACITY_FEED_SCHEMA, stage, unit_summary, merge_capacity_dimension, classify_lines, append_beds)
 
-    stored_beds = restrict_to_weeks(wh.beds(), lines)
-    classified = wh.stage(classify_lines(lines, status, stored_beds), f"{name}/classified")
-    new_beds = classified.where("accepted").select(F.col(KEY).alias("hospital"), "collection_week", *S.MEASURES)
-    attempt = wh.write_beds(new_beds)
-    results = wh.stage(unit_results(status, classified), f"{name}/results")
-    rejects = reject_set(classified, lines)
-    clean = [r[0] for r in results.where("rows_rejected = 0").select(UNIT).collect()]
-    wh.write_rejects(rejects, FEED, clean)
 
-    ranked = results.withColumn(
-        "seq", (F.lit(seq) - 1 + F.row_number().over(Window.orderBy(UNIT))).cast("bigint")
-    )
-    wh.record_loads(ranked.select(
-        "seq", F.lit(FEED).alias("feed"), UNIT, "file_name", F.lit(None).cast("string").alias("day"),
-        F.lit(version).cast("bigint").alias("hospital_version"),
-        "hospitals_inserted", "hospitals_updated", "facts_inserted", "rows_rejected",
-        F.lit(None).cast("bigint").alias("max_rating_id"),
-        F.lit(attempt).alias("attempt"),
-    ))
-    appended = wh.new_beds(attempt)
-    return CapacityBatch(load_ids, hospital, appended, rejects, results)
+def load_capacity(wh: Warehouse, lines: DataFrame, unit: F.Column, name: str,
+                  adult_occupied_source: str | None = None) -> Loaded:
+    """Apply the load units of ``lines`` (``unit`` gives each line's unit) against the warehouse."""
+    rules = feed(adult_occupied_source)
+    return loading.load_units(wh, name, [(rules, loading.stage_lines(rules, lines, unit))])[0]
 
 
 def counts_frame(results: DataFrame) -> DataFrame:

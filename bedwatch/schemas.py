@@ -170,6 +170,7 @@ BAD_FLAG = "bad_flag"
 BAD_RATING = "bad_rating"
 UNKNOWN_HOSPITAL = "unknown_hospital"
 DUPLICATE_KEY = "duplicate_key"
+BAD_LINE = "bad_line"
 LOCATION_REASONS = [BAD_LONGITUDE, BAD_LATITUDE, BAD_ZIP]
 
 CAPACITY_STAGED_SCHEMA = StructType(

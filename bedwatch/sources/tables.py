@@ -8,12 +8,14 @@ drop files whose columns are picked by header name.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import os
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bedwatch import schemas
 from bedwatch.operators.sequence import number_in_order
@@ -76,89 +78,98 @@ def read_quality_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet_table(spark, table_path(folder, "quality_feed"), schemas.QUALITY_FEED_SCHEMA)
 
 
-def _csv_reader(spark: SparkSession, multi_line: bool):
-    # Every field as text; '"' escapes a doubled quote inside a quoted field.
-    # multiLine keeps quoted line breaks intact but stops a file from being split.
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .option("mode", "PERMISSIVE")
-    )
+#: Text of a CSV line whose fields do not match its header; NULL for all other lines.
+BROKEN_LINE = "broken_line"
+
+# Every field as text; '"' escapes a doubled quote inside a quoted field.
+_CSV_OPTIONS = {"header": True, "escape": '"', "emptyValue": "", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN_LINE}
+_HEADER_READERS = 16
+
+
+def csv_headers(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    """The CSV files under ``path`` with their column names.
+
+    Each header is read by a small task that stops after the first line; several run at a time.
+    """
+    files = sorted(unquote(f) for f in spark.read.text(path).inputFiles())
+
+    def header(file: str) -> list[str]:
+        names = spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(file).columns
+        return [c.removeprefix("\ufeff") for c in names if c != BROKEN_LINE]
+
+    with ThreadPool(_HEADER_READERS) as pool:
+        return dict(zip(files, pool.map(header, files)))
+
+
+def file_name(path: str) -> str:
+    return path.rsplit("/", 1)[-1]
 
 
-def _number_lines(df: DataFrame) -> DataFrame:
-    """Give CSV lines a ``line_no`` that is unique and follows file order.
+def missing_column(header: list[str], columns: dict[str, str], needed: str) -> str | None:
+    """What is wrong with a header that names neither ``needed`` nor its published form; None if nothing is."""
+    return None if {needed, *(h for h, c in columns.items() if c == needed)} & set(header) else f"no column for {needed}"
 
-    CSV has no row index. Within one file split, a monotonically increasing
-    id grows in line order, and splits sort by their start offset, so
-    (file, split start, id) is the file order; it is turned into dense
-    numbers block by block, without a global sort.
+
+def _csv_lines(spark: SparkSession, headers: dict[str, list[str]], multi_line: bool, columns: dict[str, str], key: str) -> DataFrame:
+    """CSV lines with each column taken by name from the file's own header.
+
+    A line with more or fewer fields than its header is broken: all its fields are NULL, and ``broken_line`` has its
+    text. ``line_no`` is unique and grows with the lines of a file. With ``multi_line``, quoted line breaks are part of
+    the text and each file is read by one task.
     """
-    return number_in_order(
-        df, ["file_name", "_split", "_mono"], [F.col("file_name"), F.col("_split")], out="line_no"
-    ).drop("_split", "_mono")
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under ``path``, by their first line."""
-    lines = spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
-    )
-    found: dict[str, list[str]] = {}
-    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").collect():
-        found.setdefault(row["header"], []).append(row["file"])
-    return found
-
-
-def _csv_lines(spark: SparkSession, path: str, multi_line: bool, columns: dict[str, str], key: str) -> DataFrame:
-    """CSV lines with each column taken by name from the file's own header."""
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for file, header in headers.items():
+        if problem := missing_column(header, columns, key):
+            raise ValueError(f"{problem} in {file}")
+        alike.setdefault(tuple(header), []).append(file)
+    if not alike:
+        raise ValueError("no CSV file with a header")
     parts = []
-    for files in _files_by_header(spark, path).values():
-        raw = _csv_reader(spark, multi_line).csv(files)
-        present = {c.removeprefix("\ufeff"): c for c in raw.columns}
-        headers = {name: present.get(header, present.get(name)) for header, name in columns.items()}
-        if headers[key] is None:
-            raise ValueError(f"no column for {key} in {', '.join(files)}")
+    for header, files in alike.items():
+        places = [f"_c{k}" for k in range(len(header))]
+        schema = StructType([StructField(c, StringType()) for c in (*places, BROKEN_LINE)])
+        raw = spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=multi_line).csv(files)
+        at = {name: place for place, name in reversed(list(zip(places, header)))}
+        taken = {name: at.get(published, at.get(name)) for published, name in columns.items()}
         parts.append(raw.select(
-            *(F.col(f"`{header}`").alias(name) if header else F.lit(None).cast("string").alias(name) for name, header in headers.items()),
-            F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+            *(F.when(F.col(BROKEN_LINE).isNull(), F.col(c) if c else F.lit(None).cast("string")).alias(name) for name, c in taken.items()),
+            BROKEN_LINE,
+            F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_split"),
-            F.col("_metadata.file_modification_time").alias("_modified"),
-            F.monotonically_increasing_id().alias("_mono"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
         ))
-    if not parts:
-        raise ValueError(f"no CSV file with a header in {path}")
-    return _number_lines(reduce(DataFrame.unionByName, parts))
+    lines = reduce(DataFrame.unionByName, parts)
+    if multi_line:  # one task reads a file from its start
+        return lines.withColumn("line_no", F.monotonically_increasing_id()).drop("_split")
+    # Splits sort by where they start, and ids grow within a split.
+    lines = lines.withColumn("_id", F.monotonically_increasing_id())
+    return number_in_order(lines, ["file_name", "_split", "_id"], [F.col("file_name"), F.col("_split")], out="line_no").drop("_split", "_id")
+
+
+CAPACITY_CSV_COLUMNS = {c: c for c in schemas.CAPACITY_FEED_TEXT_COLUMNS}
 
 
-def read_capacity_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Capacity drop files (headered CSV) as feed lines.
+def read_capacity_csv(spark: SparkSession, path: str | dict[str, list[str]], multi_line: bool = True) -> DataFrame:
+    """Capacity drop files (headered CSV) as feed lines; ``path`` may be what ``csv_headers`` found.
 
-    Columns are taken by each file's own header; extra columns are ignored and
-    missing ones become NULL, but the hospital id must be there. ``received_at`` is the file's modification time.
+    Columns are taken by each file's own header; extra columns are ignored and missing ones become NULL, but the
+    hospital id must be there. ``received_at`` is the file's modification time. Broken lines keep their text in
+    ``broken_line``. Set ``multi_line`` to False where no field holds a line break: Spark can then split large files.
     """
-    names = {c: c for c in schemas.CAPACITY_FEED_TEXT_COLUMNS}
-    df = _csv_lines(spark, path, multi_line, names, "hospital_pk").withColumn("received_at", F.col("_modified"))
-    return df.select(*schemas.CAPACITY_FEED_COLUMNS)
+    headers = path if isinstance(path, dict) else csv_headers(spark, path)
+    df = _csv_lines(spark, headers, multi_line, CAPACITY_CSV_COLUMNS, "hospital_pk")
+    return df.select(*schemas.CAPACITY_FEED_COLUMNS, BROKEN_LINE)
 
 
-def read_quality_csv(spark: SparkSession, path: str, release: str | None = None,
-                     multi_line: bool = False) -> DataFrame:
-    """Quality release files (headered CSV, headers with spaces) as feed lines.
+def read_quality_csv(spark: SparkSession, path: str | dict[str, list[str]], release: str | None = None,
+                     multi_line: bool = True) -> DataFrame:
+    """Quality release files (headered CSV, headers with spaces) as feed lines; otherwise as ``read_capacity_csv``.
 
     Headers may also be the feed's column names, as reject files have them.
     ``release`` is the load's date argument; when omitted it is taken from the
     ``YYYY-MM-DD`` in each file name.
     """
-    df = _csv_lines(spark, path, multi_line, schemas.QUALITY_CSV_HEADERS, "facility_id")
-    if release is None:
-        rel = F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    else:
-        rel = F.lit(release)
-    return df.withColumn("release", rel).select(*schemas.QUALITY_FEED_COLUMNS)
+    headers = path if isinstance(path, dict) else csv_headers(spark, path)
+    df = _csv_lines(spark, headers, multi_line, schemas.QUALITY_CSV_HEADERS, "facility_id")
+    named = F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    return df.withColumn("release", named if release is None else F.lit(release)).select(*schemas.QUALITY_FEED_COLUMNS, BROKEN_LINE)

@@ -46,6 +46,7 @@ LEDGER_SCHEMA = StructType(
         StructField("hospitals_updated", LongType()),
         StructField("facts_inserted", LongType()),
         StructField("rows_rejected", LongType()),
+        StructField("broken_lines", LongType()),
         StructField("max_rating_id", LongType()),
         StructField("attempt", StringType()),
         StructField("committed_at", TimestampType()),
@@ -60,6 +61,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
@@ -208,28 +210,23 @@ class Warehouse:
         ``empty_load_ids`` names the loads without rejects; they get a
         header-only file, so an old reject file never survives a clean reload.
         """
-        out = df.withColumn("reasons", F.array_join("reasons", ";"))
-        (out.sortWithinPartitions("load_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .options(**CSV_OPTIONS).partitionBy("load_id")
-         .csv(self.path("rejects", feed)))
-        empty = out.drop("load_id").limit(0)
-        for load_id in empty_load_ids:
-            (empty.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS)
-             .csv(self.path("rejects", feed, f"load_id={load_id}")))
+        text = df.select(*df.drop("reasons", tb.BROKEN_LINE).columns, F.array_join("reasons", ";").alias("reasons"), tb.BROKEN_LINE)
+        path = self.path("rejects", feed)
+        writer = text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
+        writer.partitionBy("load_id").csv(path)
+        if empty_load_ids:
+            header = ",".join(text.drop("load_id").columns)
+            rows = self.spark.createDataFrame([(i, header) for i in empty_load_ids], "load_id string, value string")
+            rows.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").text(path)
 
     def rejects_of(self, feed: str, load_ids: list[str], schema: StructType) -> DataFrame:
         """Reject rows of the given loads read back from their CSV files,
         typed by ``schema`` (the feed's columns) with ``reasons`` as an array."""
-        text = StructType([StructField(f.name, StringType()) for f in schema.fields]
-                          + [StructField("reasons", StringType()), StructField("load_id", StringType())])
-        if not load_ids:
-            return self.spark.createDataFrame([], text).select(
-                *[F.col(f.name).cast(f.dataType) for f in schema.fields],
-                F.split("reasons", ";").alias("reasons"))
+        text = StructType([StructField(c, StringType()) for c in (*schema.fieldNames(), "reasons", tb.BROKEN_LINE, "load_id")])
         empty = "\x01"  # keeps "" apart from a NULL while reading
-        df = (self.spark.read.schema(text).options(**CSV_OPTIONS).option("multiLine", True).option("emptyValue", empty)
-              .option("basePath", self.path("rejects", feed)).csv(self.path("rejects", feed)))
-        return df.where(F.col("load_id").isin(load_ids)).select(
+        found = (self.spark.read.schema(text).options(**CSV_OPTIONS).option("multiLine", True).option("emptyValue", empty)
+                 .csv(self.path("rejects", feed)) if load_ids else self.spark.createDataFrame([], text))
+        return found.where(F.col("load_id").isin(load_ids)).select(
             *[F.when(F.col(f.name) == empty, "").otherwise(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields],
             F.split("reasons", ";").alias("reasons"),
         )

@@ -49,7 +49,7 @@ def test_dimension_matches_model(odd_load):
 
 def test_new_facts_match_model(odd_load):
     _, batch, model = odd_load
-    assert _fact_tuples(batch.new_beds.collect(), "hospital") == _fact_tuples(model["facts"], "hospital_pk")
+    assert _fact_tuples(batch.facts.collect(), "hospital") == _fact_tuples(model["facts"], "hospital_pk")
 
 
 def test_rejects_match_model(odd_load):
@@ -58,10 +58,11 @@ def test_rejects_match_model(odd_load):
     assert got == model["rejects"]
 
 
-def test_reject_csv_round_trips(odd_load):
-    wh, batch, _ = odd_load
+def test_reject_csv_round_trips(spark, odd_load, odd_dir):
+    wh, batch, model = odd_load
     back = wh.rejects_of("capacity", ["whole_feed"], S.CAPACITY_FEED_SCHEMA)
-    want = batch.rejects.drop("load_id")
+    reasons = spark.createDataFrame(list(model["rejects"].items()), "line_no long, reasons array<string>")
+    want = tb.read_capacity_feed(spark, odd_dir).join(reasons, "line_no")
 
     def blank_as_null(df):
         return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)

@@ -18,7 +18,7 @@ def _load(spark, odd_dir, root):
     batch = capacity.load_capacity(wh, tb.read_capacity_feed(spark, odd_dir), F.lit("whole_feed"), "whole")
     return (
         sorted(tuple(r) for r in batch.hospital.collect()),
-        sorted(tuple(r) for r in batch.new_beds.collect()),
+        sorted(tuple(r) for r in batch.facts.collect()),
         sorted((r["line_no"], tuple(r["reasons"])) for r in batch.rejects.collect()),
         tuple(batch.results.first()),
     )
