@@ -86,12 +86,17 @@ _CSV_OPTIONS = {"header": True, "escape": '"', "emptyValue": "", "mode": "PERMIS
 _HEADER_READERS = 16
 
 
+def csv_files(spark: SparkSession, path: str | list[str]) -> list[str]:
+    """The files under ``path``, in order of their paths."""
+    return sorted(unquote(f) for f in spark.read.text(path).inputFiles())
+
+
 def csv_headers(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
     """The CSV files under ``path`` with their column names.
 
     Each header is read by a small task that stops after the first line; several run at a time.
     """
-    files = sorted(unquote(f) for f in spark.read.text(path).inputFiles())
+    files = csv_files(spark, path)
 
     def header(file: str) -> list[str]:
         names = spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(file).columns
