@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedwatch import schemas as S
-from bedwatch.plans import capacity, feed_checks, history, incremental, quality, reports, staging
+from bedwatch.plans import capacity, feed_checks, history, incremental, loading, quality, reloads, reports, restatement, staging
 from bedwatch.plans.loading import Loaded
 from bedwatch.session import new_run_dir
 from bedwatch.sources import tables as tb
@@ -286,3 +286,28 @@ def quality_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _quality_all_files(spark, data_dir)[0]
     loads = [r["load_id"] for r in wh.ledger_rows(quality.FEED)]
     return wh.rejects_of(quality.FEED, loads, S.QUALITY_FEED_SCHEMA)
+
+
+# ------------------------------------------------- corrections and reloads
+def restated_beds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored weekly facts with the feed's corrected re-sends applied, written as a table by week."""
+    run = new_run_dir(spark, "restated-beds")
+    wh = Warehouse(spark, f"{run}/warehouse", data_dir)
+    rules = capacity.feed()
+    lines = wh.stage(loading.stage_lines(rules, tb.read_capacity_feed(spark, data_dir), F.lit(WHOLE_FEED)).drop("raw"), "lines")
+    table = f"{run}/hospital_beds"
+    restatement.write_by_week(wh.beds(), table)
+    return restatement.restate(spark, table, restatement.corrections(lines, wh.hospital()), f"{run}/work")
+
+
+def capacity_reject_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly facts recovered by correcting the reject file of the whole capacity feed and loading it again."""
+    wh = _warehouse(spark, data_dir, "capacity-reload")
+    capacity.load_capacity(wh, tb.read_capacity_feed(spark, data_dir), F.lit(WHOLE_FEED), WHOLE_FEED)
+    return reloads.reload_rejects(wh, capacity.feed(), WHOLE_FEED).facts
+
+
+def quality_reject_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quality file, what loading its corrected rejects right after it recovered."""
+    wh = _warehouse(spark, data_dir, "quality-reload")
+    return reloads.load_quality_with_reloads(wh, tb.read_quality_feed(spark, data_dir))
