@@ -20,11 +20,12 @@ aside with the reason ``bad_line``. It has no key, so it makes no other line fai
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,12 @@ def unit_order(unit: Column | str = UNIT) -> Column:
     return F.struct(file_date(unit).alias("day"), unit.alias("unit"))
 
 
+def unit_date(unit: str) -> str:
+    """The date in a load unit's name, or empty text: with the name, it sorts as ``unit_order`` does."""
+    found = re.search(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", unit)
+    return found[0] if found else ""
+
+
 def line_order() -> Column:
     return F.struct(*LINE)
 
@@ -126,19 +133,21 @@ def unit_results(status: DataFrame, classified: DataFrame) -> DataFrame:
         F.count_if("accepted").alias("facts"),
         F.count("*").alias("lines"),
         F.max(F.size("reasons") > 0).alias("failed"),
+        (F.min("day") if "day" in classified.columns else F.lit(None).cast("date")).alias("day"),
     )
     units = groups.groupBy(UNIT).agg(
         F.min("file_name").alias("file_name"),
         F.sum("facts").alias("facts_inserted"),
         F.sum(F.when(F.col("failed"), F.col("lines")).otherwise(0)).alias("rows_rejected"),
         F.sum(F.when(F.col("_broken"), F.col("lines")).otherwise(0)).alias("broken_lines"),
+        F.min("day").cast("string").alias("day"),
     )
     keys = status.groupBy(UNIT).agg(
         F.count_if("_insert").alias("hospitals_inserted"),
         F.count_if("_update").alias("hospitals_updated"),
     )
     return units.join(keys, UNIT, "left").select(
-        UNIT, "file_name",
+        UNIT, "file_name", "day",
         *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("hospitals_inserted", "hospitals_updated")),
         "facts_inserted", "rows_rejected", "broken_lines",
     )
@@ -155,28 +164,25 @@ def load_units(wh: Warehouse, name: str, feeds: list[tuple[Feed, DataFrame]]) ->
     summaries = [wh.stage(feed.summarize(own.where(F.col(KEY).isNotNull())), f"{name}/{feed.name}-units") for (feed, _), own in zip(feeds, lines)]
     known = wh.stage(first_units(dim, summaries), f"{name}/hospitals")
     status = [unit_status(summary, known) for summary in summaries]
-    units = [[r[0] for r in own.select(UNIT).distinct().collect()] for own in lines]
-    version = seq + sum(map(len, units)) - 1
     merged = dim.select(*S.HOSPITAL_COLUMNS)
     for (feed, _), own in zip(feeds, status):
         merged = feed.merge(merged, own)
-    hospital = wh.write_hospital(merged, version)
+    hospital = wh.write_hospital(merged, seq)
 
     loaded, ledger = [], []
-    for (feed, _), own, effects, load_ids in zip(feeds, lines, status, units):
+    for (feed, _), own, effects in zip(feeds, lines, status):
         classified = wh.stage(feed.classify(wh, own, known), f"{name}/{feed.name}-classified")
         attempt, last_id = feed.append(wh, classified)
-        results = wh.stage(unit_results(effects, classified), f"{name}/{feed.name}-results")
-        clean = [r[0] for r in results.where("rows_rejected = 0").select(UNIT).collect()]
-        wh.write_rejects(reject_set(classified, own), feed.name, clean)
-        day = own.groupBy(UNIT).agg(F.min("day").cast("string").alias("day")) if "day" in own.columns else None
-        rows = results.join(day, UNIT) if day is not None else results.withColumn("day", F.lit(None).cast("string"))
-        last_id = F.lit(last_id).cast("bigint") + F.sum("facts_inserted").over(Window.partitionBy())
-        ledger.append(rows.select("*", F.lit(feed.name).alias("feed"), F.lit(attempt).alias("attempt"), last_id.alias("max_rating_id")))
-        facts = wh.new_rating(attempt) if day is not None else wh.new_beds(attempt)
-        loaded.append(Loaded(sorted(load_ids), hospital, facts, wh.rejects_of(feed.name, load_ids, feed.schema), results))
-    rank = F.row_number().over(Window.orderBy(unit_order(), "feed"))  # one row per drop file
-    wh.record_loads(reduce(DataFrame.unionByName, ledger).select(
-        "*", (F.lit(seq) - 1 + rank).cast("bigint").alias("seq"), F.lit(version).cast("bigint").alias("hospital_version")
-    ))
+        results = unit_results(effects, classified)
+        units = sorted((r.asDict() for r in results.collect()), key=lambda r: r[UNIT])  # one row per drop file
+        load_ids = [r[UNIT] for r in units]
+        wh.write_rejects(reject_set(classified, own), feed.name, [r[UNIT] for r in units if not r["rows_rejected"]])
+        if last_id is not None:
+            last_id += sum(r["facts_inserted"] for r in units)
+        ledger += [r | {"feed": feed.name, "attempt": attempt, "max_rating_id": last_id, "hospital_version": seq} for r in units]
+        facts = wh.new_beds(attempt) if last_id is None else wh.new_rating(attempt)
+        results = wh.spark.createDataFrame([tuple(r.values()) for r in units], results.schema)
+        loaded.append(Loaded(load_ids, hospital, facts, wh.rejects_of(feed.name, load_ids, feed.schema), results))
+    ledger.sort(key=lambda r: (unit_date(r[UNIT]), r[UNIT], r["feed"]))
+    wh.record_loads([r | {"seq": seq + k} for k, r in enumerate(ledger)])
     return loaded

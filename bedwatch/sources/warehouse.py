@@ -72,7 +72,6 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.base_folder = base_folder
-        self._cached_state = None
 
     # ------------------------------------------------------------ paths
     def path(self, *parts: str) -> str:
@@ -99,37 +98,31 @@ class Warehouse:
         done = self.ledger().where(F.col("feed") == feed).select("file_name").distinct()
         return files.join(done, "file_name", "left_anti")
 
-    def _state(self) -> tuple[int, int]:
-        """(last seq, current dimension version).
-
-        Read from the ledger once and kept until this object records loads;
-        one writer at a time is assumed.
-        """
-        if self._cached_state is None:
-            last = self.ledger().agg(F.max("seq"), F.max_by("hospital_version", "seq")).first()
-            self._cached_state = (last[0] or 0, last[1] or 0)
-        return self._cached_state
+    def _state(self) -> tuple[int, int, int | None]:
+        """(last seq, current dimension version, largest rating id of a load), from the ledger."""
+        last = self.ledger().agg(F.max("seq"), F.max_by("hospital_version", "seq"), F.max("max_rating_id")).first()
+        return last[0] or 0, last[1] or 0, last[2]
 
     def next_seq(self) -> int:
         return self._state()[0] + 1
 
-    def record_loads(self, rows: DataFrame) -> None:
-        """Append ledger rows (one per load; a small table) in one write.
+    def record_loads(self, rows: list[dict]) -> None:
+        """Append ledger rows, one per load, in one write.
 
         This is the commit point of the loads it names: their outputs must
         be fully written before it is called.
         """
-        out = rows.withColumn("committed_at", F.current_timestamp())
-        self._cached_state = None
-        out.select(*[f.name for f in LEDGER_SCHEMA.fields]).coalesce(1).write.mode("append").parquet(
-            self.path("ledger"))
-        self._cached_state = None
+        if not rows:
+            return
+        columns = [f for f in LEDGER_SCHEMA.fields if f.name != "committed_at"]
+        out = self.spark.createDataFrame([tuple(r[f.name] for f in columns) for r in rows], StructType(columns))
+        out.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.path("ledger"))
 
     # ------------------------------------------------------------ dimension
     def max_rating_id(self) -> int:
         """The largest rating id stored: from the ledger when a quality load
         has committed (no scan of the ratings), else from the base table."""
-        from_ledger = self.ledger().agg(F.max("max_rating_id")).first()[0]
+        from_ledger = self._state()[2]
         if from_ledger is not None:
             return int(from_ledger)
         base = tb.read_rating(self.spark, self.base_folder).agg(F.max("id")).first()[0]
