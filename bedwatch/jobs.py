@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedwatch import schemas as S
-from bedwatch.plans import capacity, feed_checks, history, incremental, loading, quality, reloads, reports, restatement, staging
+from bedwatch.plans import capacity, feed_checks, history, incremental, loading, quality, reloads, reports, restatement, staging, withdrawal
 from bedwatch.plans.loading import Loaded
 from bedwatch.session import new_run_dir
 from bedwatch.sources import tables as tb
@@ -311,3 +311,29 @@ def quality_reject_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per quality file, what loading its corrected rejects right after it recovered."""
     wh = _warehouse(spark, data_dir, "quality-reload")
     return reloads.load_quality_with_reloads(wh, tb.read_quality_feed(spark, data_dir))
+
+
+def capacity_file_withdrawal(spark: SparkSession, data_dir: str, file_name: str = "capacity_2022-06-03.csv") -> DataFrame:
+    """Weekly facts that change when a capacity file is taken back."""
+    feed = tb.read_capacity_feed(spark, data_dir)
+    before = _warehouse(spark, data_dir, "with-file")
+    incremental.load_capacity_files(before, feed)
+    after = _warehouse(spark, data_dir, "without-file")
+    withdrawal.load_without(after, feed, file_name)
+    return withdrawal.changed_beds(before.new_beds(), after.new_beds())  # the tables from before are the same
+
+
+# -------------------------------------------------------------- publications
+def weekly_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each week's totals changed with every capacity file that added to it."""
+    wh = _warehouse(spark, data_dir, "revisions")
+    loaded = capacity.load_capacity(wh, tb.read_capacity_feed(spark, data_dir), F.col("file_name"), "files")
+    return history.weekly_total_revisions(tb.read_beds(spark, data_dir), loaded.lines.where("accepted").select("file_name", "collection_week", *S.MEASURES))
+
+
+def hospital_week_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hospital's weeks with its attributes and the rating in force, written as a table by week."""
+    panel = reports.hospital_week_panel(tb.read_beds(spark, data_dir), tb.read_hospital(spark, data_dir), tb.read_rating(spark, data_dir))
+    path = new_run_dir(spark, "hospital-week-panel")
+    panel.hint("rebalance", "collection_week").write.partitionBy("collection_week").parquet(path)
+    return spark.read.schema(panel.schema).parquet(path).select(*panel.columns)

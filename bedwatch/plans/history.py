@@ -64,3 +64,29 @@ def hospital_profile_history(feed: DataFrame) -> DataFrame:
     return starts.select(
         "hospital_pk", F.col("day").alias("valid_from"), F.lead("day").over(by_hospital).alias("valid_to"), "profile.*"
     )
+
+
+def weekly_total_revisions(stored: DataFrame, appended: DataFrame) -> DataFrame:
+    """A week's totals after every drop file that added rows to it.
+
+    ``stored`` holds the weekly facts before the first file, ``appended`` those that files added, with their
+    ``file_name``; files count in order of their names. Facts are added up per week and file first, so the running
+    totals go over one row per week and file. A total is NULL as long as all its values are.
+    """
+    sums = {"total_adult": "adult_beds", "total_pediatric": "pediatric_beds", "used_adult": "adult_occupied",
+            "used_pediatric": "pediatric_occupied", "used_covid": "covid_beds"}
+    facts = stored.withColumn("file_name", F.lit(None).cast("string")).unionByName(appended, allowMissingColumns=True)
+    per_file = facts.groupBy("collection_week", "file_name").agg(
+        F.count("*").alias("records_added"), *(F.sum(m).alias(name) for name, m in sums.items())
+    )
+    week = Window.partitionBy("collection_week").orderBy(F.col("file_name").asc_nulls_first())
+    so_far = per_file.select(
+        "collection_week", "file_name", "records_added",
+        F.count("file_name").over(week).alias("revision"),
+        F.sum("records_added").over(week).alias("records"),
+        *(F.sum(name).over(week).alias(name) for name in sums),
+    )
+    return so_far.where("file_name IS NOT NULL").select(
+        "collection_week", "file_name", "revision", "records_added", "records", "total_adult", "total_pediatric",
+        "used_adult", "used_pediatric", (F.col("used_adult") + F.col("used_pediatric")).alias("used"), "used_covid",
+    )

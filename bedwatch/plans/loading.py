@@ -65,6 +65,7 @@ class Loaded:
     facts: DataFrame
     rejects: DataFrame
     results: DataFrame
+    lines: DataFrame  # cleaned lines with all their reasons, and whether each was ``accepted`` as a fact
 
 
 def unit_order(unit: Column | str = UNIT) -> Column:
@@ -182,7 +183,7 @@ def load_units(wh: Warehouse, name: str, feeds: list[tuple[Feed, DataFrame]]) ->
         ledger += [r | {"feed": feed.name, "attempt": attempt, "max_rating_id": last_id, "hospital_version": seq} for r in units]
         facts = wh.new_beds(attempt) if last_id is None else wh.new_rating(attempt)
         results = wh.spark.createDataFrame([tuple(r.values()) for r in units], results.schema)
-        loaded.append(Loaded(load_ids, hospital, facts, wh.rejects_of(feed.name, load_ids, feed.schema), results))
+        loaded.append(Loaded(load_ids, hospital, facts, wh.rejects_of(feed.name, load_ids, feed.schema), results, classified))
     ledger.sort(key=lambda r: (unit_date(r[UNIT]), r[UNIT], r["feed"]))
     wh.record_loads([r | {"seq": seq + k} for k, r in enumerate(ledger)])
     return loaded

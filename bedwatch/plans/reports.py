@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bedwatch import schemas as S
 from bedwatch.operators.relational import (
     combined_sum,
     count_by,
@@ -337,3 +338,22 @@ def negative_measure_rows(beds: DataFrame, measures: list[str]) -> DataFrame:
     """One row per stored measure value below zero, unpivoted in one pass."""
     long = beds.unpivot(["hospital", "collection_week"], measures, "column_name", "value")
     return long.where(F.col("value") < 0)
+
+
+# ------------------------------------------------------------------- panel
+def hospital_week_panel(beds: DataFrame, hospital: DataFrame, rating: DataFrame) -> DataFrame:
+    """Every stored week of every hospital with the hospital's attributes and the rating in force that week.
+
+    In force is the rating of the hospital's latest release day up to the week, also if that one is NULL; of a release
+    stored more than once, the row with the greatest id. A hospital's releases are few, so they are gathered into one
+    row and searched there: the facts are joined by hospital only, and stay one row each.
+    """
+    latest = rating.groupBy("hospital", "day").agg(F.max(F.struct("id", "rating")).alias("last"))
+    releases = latest.groupBy("hospital").agg(F.collect_list(F.struct("day", F.col("last.rating").alias("rating"))).alias("releases"))
+    in_force = F.array_max(F.filter("releases", lambda r: r["day"] <= F.col("collection_week")))
+    attributes = [c for c in S.HOSPITAL_COLUMNS if c != "hospital_pk"]
+    joined = beds.join(hospital.withColumnRenamed("hospital_pk", "hospital"), "hospital", "left").join(releases, "hospital", "left")
+    return joined.withColumn("in_force", in_force).select(
+        "hospital", "collection_week", *attributes, *S.MEASURES,
+        F.col("in_force.day").alias("rating_day"), F.col("in_force.rating").alias("rating"),
+    )
