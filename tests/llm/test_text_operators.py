@@ -196,6 +196,22 @@ def test_scores_and_not_names_decide_within_an_article():
     assert extraction.main_text(page.replace("article>", "div>")).split("\n\n") == want
 
 
+def test_adverts_and_notices_inside_an_article_are_not_its_text():
+    # a made-up page; the prose in its adverts and notices reads like the article
+    prose = "We looked at all papers, old and new, and read each of them twice; the rest was left out."
+    names = ["advertisement", "ad", "inline-ad", "ad-slot-3", "box sponsored", "cookie-notice", "cookie_banner", "notice", "newsletter", "newsletter-signup"]
+    other = "".join(f'<div class="{x}"><p>{prose}</p></div>' for x in names)
+    own = "".join(f'<div class="{x}"><p>{prose}</p></div>' for x in ("adder", "noticeable", "road", "lead"))
+    page = f"<article><header><h1>Title</h1></header><p>{prose}</p>{other}{own}<h2 id=notice>Notice</h2><p>{prose}</p></article>"
+    assert extraction.main_text(page).split("\n\n") == ["Title", *[prose] * 5, "Notice", prose]
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    deep = 100_000  # would take minutes if each block held the path to it
+    assert extraction.main_text("<article>" + "<div>a" * deep) == "\n\n".join("a" * deep)
+    assert extraction.main_text("<div>" * deep + "Text, at last." + "</b></p></div>" * deep) == "Text, at last."
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # made-up chat turns
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 3, "ann", None), (1, 3, "ann", None), (2, None, None, "Alone")]
