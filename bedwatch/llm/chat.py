@@ -4,9 +4,10 @@ Whoever's turn it is to be learnt speaks as the assistant; everyone else is a
 user with a name. Only the assistant's text, with its closing mark, is trained
 on, and its places in the transcript say so.
 
-A long conversation is cut into parts. Each later part begins with what was
-said before it, the system turns and the latest others, so that an answer never
-stands without its question. That beginning is not trained on again.
+Dialogues are rendered whole. On request, a long one is cut into parts. Each
+later part then begins with what was said before it, the system turns and the
+latest others, so that an answer never stands without its question. That
+beginning is not trained on again.
 """
 
 from __future__ import annotations
@@ -14,9 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A longer conversation is cut into parts of so many turns.
-TURNS = 64
-#: A later part begins with so many of the turns before it, besides the system turns.
+#: Where a conversation is cut, a later part begins with so many of the turns before it, besides the system turns.
 CONTEXT = 16
 
 
@@ -33,35 +32,42 @@ def _spans(lengths: Column) -> Column:
     return F.aggregate(lengths, start, add)["spans"]
 
 
-def rotate_perspectives(conversations: DataFrame, turns: int = TURNS, context: int = CONTEXT) -> DataFrame:
-    """One transcript per conversation, part and participant, from rows of (conv_id, turn, role, text).
+def _in_parts(rows: DataFrame, turns: int, context: int) -> DataFrame:
+    """(conv_id, part, turns) from numbered turns, in parts of ``turns`` that begin with what came before."""
+    part, is_system = F.floor(F.col("n") / turns), F.col("role") == "system"
+    again = ~is_system & (F.col("n") % turns >= turns - context)  # also begins the next part
+    rows = rows.withColumn("own_part", part).withColumn("part", F.explode(F.when(again, F.array(part, part + 1)).otherwise(F.array(part))))
+    own = F.col("part") == F.col("own_part")
+    parts = rows.groupBy("conv_id", "part").agg(
+        F.collect_list(F.struct("n", "role", "body", own.alias("own"))).alias("turns"),
+        F.collect_list(F.when(own & is_system, F.struct("n", "role", "body", F.lit(False).alias("own")))).alias("systems"),
+        F.bool_or(own).alias("begun"),
+    )
+    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.flatten(F.collect_list("systems").over(before))
+    return parts.withColumn("systems", earlier).where("begun").select("conv_id", "part", F.sort_array(F.concat("systems", "turns")).alias("turns"))
+
+
+def rotate_perspectives(conversations: DataFrame, turns: int | None = None, context: int = CONTEXT) -> DataFrame:
+    """One transcript per conversation and participant, from rows of (conv_id, turn, role, text).
 
-    Columns: ``conv_id``, ``part``, ``speaker`` (who is the assistant), ``n_turns`` (in this transcript), ``text`` and
-    ``trained`` (begin and end of what to learn, in characters). Every turn is learnt in one transcript; who has no turn in a
-    part has nothing to learn there and gets no transcript of it. From the second part on, all earlier system turns and up to
-    ``context`` (at most ``turns``) others come first. System turns stay as they are and take no perspective. Identical rows count
-    once; a null role is the participant ``unknown``; a null text is empty; turns without a number come first, and
-    ties are ordered by role and text. Text that looks like a turn mark is broken up by a space.
+    Columns: ``conv_id``, ``part`` (0 where nothing is cut), ``speaker`` (who is the assistant), ``n_turns`` (in this
+    transcript), ``text`` and ``trained`` (begin and end of what to learn, in characters). Every turn is learnt in one
+    transcript. With ``turns``, longer conversations are cut after so many; who has no turn in a part has nothing to learn
+    there and gets no transcript of it, and from the second part on, all earlier system turns and up to ``context`` (at most
+    ``turns``) others come first. System turns stay as they are and take no perspective. Identical rows count once; a null
+    role is the participant ``unknown``; a null text is empty; turns without a number come first, and ties are ordered by role
+    and text. Text that looks like a turn mark is broken up by a space.
     """
     role = F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"[\s<>|]+", "_")
     body = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|im_(start|end)\|>", "< |im_$1|>")
     rows = conversations.select("conv_id", "turn", role.alias("role"), body.alias("body")).repartition("conv_id").distinct()
-
-    def turn(own: bool | Column) -> Column:
-        return F.struct("n", "role", "body", F.lit(own).alias("own"))
-
-    is_system, part = F.col("role") == "system", F.floor(F.col("n") / turns)
-    ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "body")
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("n", F.row_number().over(ordered) - 1)
-    rows = rows.withColumn("systems", F.collect_list(F.when(is_system, turn(False))).over(before))
-    again = ~is_system & (F.col("n") % turns >= turns - context)  # also begins the next part
-    rows = rows.withColumn("part", F.explode(F.when(again, F.array(part, part + 1)).otherwise(F.array(part))))
-    own = F.col("part") == part
-    dialogues = rows.groupBy("conv_id", "part").agg(
-        F.collect_list(turn(own)).alias("turns"), F.first(F.when(own & (F.col("n") % turns == 0), F.col("systems")), True).alias("systems")
-    )
-    dialogues = dialogues.where("systems IS NOT NULL").select("conv_id", "part", F.sort_array(F.concat("systems", "turns")).alias("turns"))
+    rows = rows.withColumn("n", F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "body")) - 1)
+    if turns:
+        dialogues = _in_parts(rows, turns, context)
+    else:
+        whole = F.sort_array(F.collect_list(F.struct("n", "role", "body", F.lit(True).alias("own"))))
+        dialogues = rows.groupBy("conv_id").agg(whole.alias("turns")).select("conv_id", F.lit(0).cast("long").alias("part"), "turns")
     speakers = F.array_distinct(F.transform(F.filter("turns", lambda t: t["own"] & (t["role"] != "system")), lambda t: t["role"]))
     seen = dialogues.select("conv_id", "part", "turns", F.explode(speakers).alias("speaker"))
 

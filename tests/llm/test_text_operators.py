@@ -225,7 +225,13 @@ def test_every_speaker_is_the_assistant_once(spark):
 def test_later_parts_of_a_long_conversation_begin_with_what_was_said_before(spark):
     # made-up chat turns with gaps in their numbers; cat speaks only once
     rows = [(1, 0, "system", "Be kind.")] + [(1, 10 * i, "cat" if i == 3 else ["ann", "bob"][i % 2], f"says {i}.") for i in range(1, 150)]
-    got = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    whole = {r.speaker: r for r in chat.rotate_perspectives(turns).collect()}
+    assert set(whole) == {"ann", "bob", "cat"}
+    for speaker, r in whole.items():
+        assert r.n_turns == 150 and re.findall(r"says \d+\.", r.text) == [text for *_, text in rows[1:]]
+        assert [r.text[a:b] for a, b in r.trained] == [f"{text}<|im_end|>" for _, _, role, text in rows if role == speaker]
+    got = chat.rotate_perspectives(turns, turns=64).collect()
     learnt = sorted((r.speaker, r.text[a:b]) for r in got for a, b in r.trained)
     assert learnt == sorted((role, f"{text}<|im_end|>") for _, _, role, text in rows[1:])
     assert {(r.part, r.speaker) for r in got} == {(0, "cat")} | {(k, who) for k in range(3) for who in ("ann", "bob")}
@@ -241,6 +247,8 @@ def test_empty_tables_give_empty_results(spark, vocabulary):
     results = [
         bpe.decode(bpe.encode(none, vocabulary), vocabulary), packing.pack(none, vocabulary), similarity.similar_groups(none), quality.judge(none),
         scoring.score_documents(none.selectExpr("*", "true AS held_out")), language.identify(none, language.train(none, vocabulary.value)), toxicity.classify(none, model),
+        extraction.extract(spark.createDataFrame([], "page_id long, url string, html string")),
+        chat.rotate_perspectives(spark.createDataFrame([], "conv_id long, turn int, role string, text string")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
 
