@@ -20,68 +20,78 @@ from pyspark.sql import functions as F
 from bedwatch.llm.bpe import Vocabulary, byte_letters
 from bedwatch.llm.words import text_buffers, text_chunks, word_hashes, word_spans
 
-LONGEST = 6
-#: Longer runs of letters are cut after so many.
-RUN = 32
-_RUNS = regex.compile(rf"\p{{L}}{{1,{RUN}}}|\n")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 8 << 20
+#: Words whose probability is worked out together.
+_WORDS = 20_000
+#: Forward values are brought back to one after so many letters, so that a run of any length has a probability.
+_RESCALE = 8
 
 
 def letter_pieces(vocabulary: Vocabulary) -> list[str]:
-    """Entries that are one to ``LONGEST`` letters, without marks of a word's end."""
+    """All entries made of letters only, in lower case and without marks of a word's end."""
     byte = {ord(x): b for b, x in enumerate(byte_letters())}
     found = set()
     for entry in vocabulary.texts:
         try:
-            text = bytes(byte[ord(x)] for x in entry.removesuffix("</w>")).decode()
+            text = bytes(byte[ord(x)] for x in entry.removesuffix("</w>")).decode().lower()
         except (KeyError, UnicodeDecodeError):
             continue
-        if 0 < len(text) <= LONGEST and regex.fullmatch(r"\p{L}+", text):
-            found.add(text.lower())
-    return sorted(x for x in found if len(x) <= LONGEST)
+        if regex.fullmatch(r"\p{L}+", text):
+            found.add(text)
+    return sorted(found)
+
+
+def _letter_table() -> np.ndarray:
+    """Whether each code point is a letter."""
+    table = np.zeros(0x110000, bool)
+    table[[ord(x) for x in regex.findall(r"\p{L}", "".join(map(chr, range(0x110000))))]] = True
+    return table
 
 
 class Pieces:
     """Finds pieces in many words at once; number 0 is any single letter that is not a piece."""
 
     def __init__(self, pieces: list[str]):
-        hashes = np.zeros(len(pieces), np.uint64)
-        for i, piece in enumerate(pieces):
-            hashes[i] = self._hash(np.array([[ord(x) for x in piece]], np.uint64))[0]
-        sizes, self.tables = np.array([len(x) for x in pieces]), []
-        for size in range(1, LONGEST + 1):
-            own = np.flatnonzero(sizes == size)
-            order = own[np.argsort(hashes[own])]
-            self.tables.append((np.append(hashes[order], np.uint64(2**64 - 1)), np.append(order + 1, -1)))
-        self.count = len(pieces) + 1
+        self.is_letter, self.tables = _letter_table(), []
+        self.longest, self.count = max(map(len, pieces), default=1), len(pieces) + 1
+        for size in range(1, self.longest + 1):
+            own = [i for i, x in enumerate(pieces) if len(x) == size]
+            hashes = np.zeros(len(own), np.uint64)
+            for k in range(size):
+                hashes = self._longer(hashes, np.array([ord(pieces[i][k]) for i in own], np.uint64))
+            order = np.argsort(hashes)
+            self.tables.append((hashes[order], np.array(own, np.int64)[order] + 1))
 
     @staticmethod
-    def _hash(letters: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(letters), np.uint64)
-        for k in range(letters.shape[1]):
-            out = (out + letters[:, k] + np.uint64(1)) * _FACTOR
-        return out
+    def _longer(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        return (hashes + letters + np.uint64(1)) * _FACTOR
 
-    def runs(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(all letters, where each run begins and ends, the word each run is in)."""
-        found = _RUNS.findall((b"\n".join(words) + b"\n").decode("utf-8", "replace").lower())
-        sizes, text = np.fromiter(map(len, found), np.int64, len(found)), "".join(found)
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(word of each run of letters, its length; run of each piece found anywhere, where in the run it ends, its length, its number)."""
+        text = (b"\n".join(words) + b"\n").decode("utf-8", "replace").lower()
         letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        ends = np.cumsum(sizes)
-        gap = letters[ends - 1] == 10
-        bounds = np.stack((ends - sizes, ends), 1)[~gap]
-        return letters, bounds, np.cumsum(gap)[~gap]
-
-    def at(self, letters: np.ndarray) -> list[np.ndarray]:
-        """For each length, the piece that begins at each letter, or -1; a line break ends every piece."""
-        out, value = [], np.zeros(len(letters), np.uint64)
-        for size, (hashes, numbers) in enumerate(self.tables):
-            value = value[: max(0, len(letters) - size)]
-            value = (value + letters[size:] + np.uint64(1)) * _FACTOR
-            place = np.searchsorted(hashes[:-1], value)
-            out.append(np.where(hashes[place] == value, numbers[place], -1 if size else 0))
-        return out
+        edges = np.flatnonzero(np.diff(self.is_letter[letters], prepend=False))  # a line break comes last
+        starts, sizes = edges[::2], edges[1::2] - edges[::2]
+        word = np.searchsorted(np.flatnonzero(letters == 10), starts)
+        run = np.repeat(np.arange(len(starts)), sizes)
+        place = np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        at, left, value = starts[run] + place, sizes[run] - place, np.zeros(len(run), np.uint64)
+        found = []
+        for size, (hashes, numbers) in enumerate(self.tables, 1):
+            if size > 1:
+                enough = left >= size
+                run, place, at, left, value = (x[enough] for x in (run, place, at, left, value))
+            value = self._longer(value, letters[at + (size - 1)].astype(np.uint64))
+            if size > 1 and not len(hashes):
+                continue
+            number = np.zeros(len(value), np.int64)
+            if len(hashes):
+                slot = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
+                number = np.where(hashes[slot] == value, numbers[slot], 0)
+            here = np.flatnonzero(number) if size > 1 else slice(None)
+            found.append((run[here], place[here] + size, np.full(len(run[here]), size), number[here]))
+        return word, sizes, *(np.concatenate(x) for x in zip(*found))
 
 
 class LanguageModel:
@@ -92,25 +102,31 @@ class LanguageModel:
         self.known: dict[int, int] = {}
         self.logs = np.zeros((0, len(languages) + 1))
 
-    def _learn(self, words: list[bytes]) -> np.ndarray:
-        """Log probability of each word per language, and its number of letters."""
-        letters, bounds, word = self.pieces.runs(words)
+    def word_logs(self, words: list[bytes]) -> np.ndarray:
+        """Log probability of each word per language, all segmentations of its runs summed, and its number of letters."""
+        word, sizes, run, end, length, number = self.pieces.find(words)
         out = np.zeros((len(words), len(self.languages) + 1))
-        if not len(bounds):
+        if not len(sizes):
             return out
-        found, size = self.pieces.at(letters), bounds[:, 1] - bounds[:, 0]
-        order = np.argsort(-size, kind="stable")
-        start, size, word = bounds[order, 0], size[order], word[order]
-        ways = np.zeros((size[0] + 1, len(size), len(self.languages)))
+        order = np.lexsort((run, end))
+        run, end, length, number = run[order], end[order], length[order], number[order]
+        heads = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (np.diff(end, prepend=0) != 0))  # a run's first piece that ends there
+        steps = np.searchsorted(end[heads], np.arange(1, sizes.max() + 2))
+        heads = np.append(heads, len(run))
+        kept = self.pieces.longest  # the last so many places of each run are enough
+        ways, logs = np.zeros((kept, len(sizes), len(self.languages))), np.zeros((len(sizes), len(self.languages)))
         ways[0] = 1
-        for end in range(1, size[0] + 1):
-            live = int(np.searchsorted(-size, -end, "right"))
-            for length in range(1, min(end, LONGEST) + 1):
-                piece = found[length - 1][start[:live] + end - length]
-                has = np.flatnonzero(piece >= 0)
-                ways[end, has] += ways[end - length, has] * self.chances[piece[has]]
-        total = np.log(np.maximum(ways[size, np.arange(len(size))], 1e-300))
-        np.add.at(out, word, np.column_stack((total, size)))
+        for k in range(1, len(steps)):
+            own = heads[steps[k - 1] : steps[k]]
+            a, b = own[0], heads[steps[k]]
+            live = run[own]
+            now = np.add.reduceat(ways[(k - length[a:b]) % kept, run[a:b]] * self.chances[number[a:b]], own - a)
+            ways[k % kept, live] = now
+            if k % _RESCALE == 0:
+                ways[:, live] /= now
+                logs[live] += np.log(now)
+        logs += np.log(ways[sizes % kept, np.arange(len(sizes))])
+        np.add.at(out, word, np.column_stack((logs, sizes)))
         return out
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -124,7 +140,7 @@ class LanguageModel:
         if len(new):
             index[new] = len(self.logs) + np.arange(len(new))
             self.known.update(zip(found[new].tolist(), index[new].tolist()))
-            self.logs = np.concatenate([self.logs, *(self._learn(words(new[k : k + 50_000])) for k in range(0, len(new), 50_000))])
+            self.logs = np.concatenate([self.logs, *(self.word_logs(words(new[k : k + _WORDS])) for k in range(0, len(new), _WORDS))])
         total = np.zeros((len(offsets) - 1, self.logs.shape[1]))
         full = np.flatnonzero(np.diff(before))
         if len(full):
@@ -160,18 +176,15 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> LanguageModel:
             langs, names = pd.factorize(batch.column(1).to_pandas())
             for first, last in text_chunks(offsets, CHUNK):
                 code, found, words, before = distinct_words(data[offsets[first] : offsets[last]], offsets[first : last + 1])
-                letters, bounds, word = shared.value.runs(words(np.arange(len(found))))
-                inside = np.repeat(word, bounds[:, 1] - bounds[:, 0])
-                where = np.flatnonzero(letters != 10)
                 own = np.repeat(langs[first:last], np.diff(before))
-                at = shared.value.at(letters)
-                for k in np.unique(own).tolist():
-                    times = np.bincount(code[own == k], minlength=len(found))[inside].astype(float)
-                    sums = total.setdefault(names[k], np.zeros(shared.value.count))
-                    for size, piece in enumerate(at):
-                        here = where[: np.searchsorted(where, len(piece))]
-                        piece = piece[here]
-                        sums += np.bincount(piece[piece >= 0], times[: len(here)][piece >= 0], len(sums))
+                languages = np.unique(own).tolist()
+                times = [np.bincount(code[own == k], minlength=len(found)).astype(float) for k in languages]
+                for block in range(0, len(found), _WORDS):
+                    some = np.arange(block, min(block + _WORDS, len(found)))
+                    word, _, run, _, _, number = shared.value.find(words(some))
+                    for k, often in zip(languages, times):
+                        sums = total.setdefault(names[k], np.zeros(shared.value.count))
+                        sums += np.bincount(number, often[some][word[run]], len(sums))
         for name, sums in total.items():
             at = np.flatnonzero(sums)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at)), pa.array(at), pa.array(sums[at])], ["lang", "piece", "times"])

@@ -158,6 +158,29 @@ def test_language_is_recognised_on_held_out_texts(spark, vocabulary):
     assert (got[900].lang_pred, got[900].score, got[901].lang_pred) == ("und", 0.0, "und") and got[902].lang_pred != "und"
 
 
+def test_word_probabilities_sum_all_segmentations():
+    rng = random.Random(12)  # pieces and words are made up for the test
+    pieces = sorted({"".join(rng.choices("abé", k=rng.randint(1, 12))) for _ in range(300)} - {"b"})
+    chances = np.random.default_rng(1).dirichlet(np.ones(len(pieces) + 1), 2).T
+    model = language.LanguageModel(language.Pieces(pieces), ["x", "y"], chances)
+    words = ["".join(rng.choices("abéB-", k=n)) for n in [*range(1, 60), 3000]] + ["12", "b", "q" * 700, "ab'" + pieces[-1]]
+
+    def plain(run, k):
+        ways = [(1.0, 0)]  # a number and a power of two
+        for end in range(1, len(run) + 1):
+            fits = [(ways[a], chances[pieces.index(run[a:end]) + 1 if run[a:end] in pieces else 0, k]) for a in range(max(0, end - 12), end) if end - a == 1 or run[a:end] in pieces]
+            top = max(e for (_, e), _ in fits)
+            m, e = np.frexp(sum(w * p * 2.0 ** (x - top) for (w, x), p in fits))
+            ways.append((float(m), int(e) + top))
+        return np.log(ways[-1][0]) + ways[-1][1] * np.log(2)
+
+    got = model.word_logs([w.encode() for w in words])
+    for word, (*logs, letters) in zip(words, got):
+        runs = re.findall("[a-zé]+", word.lower())
+        assert letters == sum(map(len, runs))
+        np.testing.assert_allclose(logs, [sum(plain(run, k) for run in runs) for k in range(2)], rtol=1e-9)
+
+
 def test_toxicity_finds_held_out_insults(spark):
     rng = random.Random(4)  # both the texts and the insults are made up for the test
     words, insults = ["tree", "stone", "walk", "light", "paper", "seven"], ["grobnik", "fleshwit"]
