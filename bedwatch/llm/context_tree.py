@@ -1,38 +1,74 @@
-"""A context-tree weighting model of bytes.
+"""Context-tree weighting of bytes, for trees that no single task could hold.
 
 Every byte is eight binary choices. Each choice has a tree of contexts, the
 bytes before it, and every context holds a Krichevsky-Trofimov estimate of the
 choice. A node's probability of what was seen there is half its own estimate's
 and half that of its children together, so the trained tree mixes all depths
-with weights that the text itself has settled.
+with weights that the text itself has settled. Where a context never occurred in
+training, the deepest one that did speaks for it.
 
-Which contexts have a node of their own is decided once, from sample text: the
-``NODES`` most frequent ones. All others below the same parent share one more
-child, so every byte of the training text counts, and the tree has a fixed
-greatest size.
+Every context that occurs has its node, so the tree grows with the text. It is
+cut below the first ``TOP`` bytes: each part can be weighed wherever its grams
+(a context and the byte after it) are brought together. ``top_of_tree`` weighs
+what lies above, as if the tree ended at the cut.
+
+A gram is a number: the byte just before comes first, the farthest last, then
+the byte after the context. Sorted grams are the tree from left to right.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
 DEPTH = 6
-NODES = 30_000
+TOP = 2
 
 #: Lower-cases A to Z.
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BLOCK = 1024
+_BLOCK = 1 << 20
+_NEXT = 255
+
+
+def grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(text, gram) of every byte and end of text, a block at a time. Zero bytes come before a text, and one is its end."""
+    raw, starts, sizes = _LOWER[data].tobytes(), (offsets - offsets[0]).tolist(), np.diff(offsets)
+    stream = np.frombuffer((b"\0" * DEPTH).join([b"", *(raw[a:b] for a, b in zip(starts, starts[1:])), b""]), np.uint8)
+    edges = np.append(0, np.cumsum(np.stack((sizes + 1, np.full(len(sizes), DEPTH - 1)), 1)))  # a text with its end, then a gap
+    for begin in range(0, int(edges[-1]), _BLOCK):
+        near = stream[begin : begin + _BLOCK + DEPTH].astype(np.int64)
+        size = len(near) - DEPTH
+        gram = near[DEPTH:]
+        for back in range(1, DEPTH + 1):
+            gram = gram | near[DEPTH - back : DEPTH - back + size] << 8 * (DEPTH + 1 - back)
+        piece = np.repeat(np.arange(2 * len(sizes)), np.diff(np.clip(edges, begin, begin + size)))
+        inside = piece & 1 == 0
+        yield piece[inside] >> 1, gram[inside]
+
+
+def distinct_grams(data: np.ndarray, offsets: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of some texts in order, and how often each occurs in those to learn from."""
+    keys, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for text, gram in grams(data, offsets):
+        gram = np.sort(gram << 1 | learnt[text])
+        heads = np.flatnonzero(np.diff(gram, prepend=-1))
+        keys.append(gram[heads] >> 1)
+        times.append(np.diff(heads, append=len(gram)) * (gram[heads] & 1))
+    return added(np.concatenate(keys), np.concatenate(times))
+
+
+def shortened(keys: np.ndarray) -> np.ndarray:
+    """Grams of ``TOP`` bytes from whole ones."""
+    return keys >> 8 * (DEPTH + 1 - TOP) << 8 | keys & _NEXT
 
 
-def _padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(all texts in lower case with zero bytes before the first and after each, where each text begins)."""
-    starts = offsets - offsets[0]
-    raw, gap = _LOWER[data].tobytes(), b"\0" * DEPTH
-    texts = [raw[a:b] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
-    return np.frombuffer(gap.join([b"", *texts, b""]), np.uint8), starts[:-1] + DEPTH * np.arange(1, len(starts))
+def added(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's times."""
+    found, at = np.unique(keys, return_inverse=True)
+    return found, np.bincount(at, times, len(found)).astype(np.int64)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -42,101 +78,72 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4))
 
 
-def _choices(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each of the 255 binary choices came out 0 and 1, from byte counts per context; column 0 is unused."""
-    tree = np.zeros((len(counts), 512))
-    tree[:, 256:] = counts
-    for level in range(7, -1, -1):
-        tree[:, 1 << level : 2 << level] = tree[:, 2 << level : 4 << level].reshape(len(counts), -1, 2).sum(2)
-    return tree[:, 0::2], tree[:, 1::2]
-
-
-def _byte_costs(one: np.ndarray) -> np.ndarray:
-    """Log10 probability of each byte from the chance of a 1 at each of its choices."""
-    cost, one = np.zeros((len(one), 1)), np.clip(one, 1e-12, 1 - 1e-7)
-    for level in range(8):
-        chance = one[:, 1 << level : 2 << level]
-        cost = np.stack((cost + np.log10(1 - chance), cost + np.log10(chance)), 2).reshape(len(one), -1)
-    return cost.astype(np.float32)
-
-
-class ContextTree:
-    """First ``ContextTree(sample)``, then ``learn`` with the counts that ``count`` gives, then ``log10``."""
-
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, nodes: int = NODES):
-        stream = _padded(data, offsets)[0].astype(np.uint64)
-        size, keys, counts, depths = len(stream) - DEPTH, [], [], []
-        context = np.zeros(size, np.uint64)
-        for depth in range(1, DEPTH + 1):  # the byte just before is the lowest
-            context |= stream[DEPTH - depth : DEPTH - depth + size] << np.uint64(8 * (depth - 1))
-            ordered = np.sort(context)
-            heads = np.flatnonzero(np.concatenate((np.ones(min(size, 1), bool), ordered[1:] != ordered[:-1])))
-            keys.append(ordered[heads])
-            counts.append(np.diff(heads, append=size))
-            depths.append(np.full(len(heads), depth))
-        keys, counts, depths = (np.concatenate(x) for x in (keys, counts, depths))
-        best = np.sort(np.lexsort((keys, depths, -counts))[:nodes])  # a parent comes before its children
-        keys, depths = keys[best], depths[best]
-        first = np.searchsorted(depths, np.arange(DEPTH + 2)) + 1
-        parent = np.zeros(len(keys), np.int64)
-        for depth in range(2, DEPTH + 1):
-            own, above = keys[first[depth] - 1 : first[depth + 1] - 1], keys[first[depth - 1] - 1 : first[depth] - 1]
-            parent[first[depth] - 1 : first[depth + 1] - 1] = first[depth - 1] + np.searchsorted(above, own & np.uint64((1 << 8 * (depth - 1)) - 1))
-        inner = np.unique(np.append(parent, 0))
-        depth = np.concatenate(([0], depths))
-        rests = len(depth) + np.arange(len(inner))
-        self.parent = np.concatenate(([0], parent, inner))
-        self.depth = np.concatenate((depth, depth[inner] + 1))
-        self.child = np.repeat(np.arange(len(self.parent), dtype=np.int32)[:, None], 256, 1)  # a leaf leads to itself
-        self.child[inner] = rests[:, None]
-        byte = (keys >> (np.uint64(8) * (depths - 1).astype(np.uint64))).astype(np.int64)
-        self.child[parent, byte] = np.arange(1, len(keys) + 1)
-
-    def _places(self, stream: np.ndarray) -> np.ndarray:
-        """For every byte after the first gap: its leaf's number times 256, plus the byte."""
-        size, table = len(stream) - DEPTH, self.child.reshape(-1)
-        leaf = np.zeros(size, np.int32)
-        for depth in range(1, DEPTH + 1):
-            leaf = table[(leaf << 8) | stream[DEPTH - depth : DEPTH - depth + size]]
-        return (leaf << 8) | stream[DEPTH:]
-
-    def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """How often each byte, or the end of a text, follows each leaf's context."""
-        stream, starts = _padded(data, offsets)
-        keep = np.zeros(len(stream) - DEPTH + 1, np.int8)
-        np.add.at(keep, starts - DEPTH, 1)
-        np.add.at(keep, starts - DEPTH + np.diff(offsets) + 1, -1)
-        return np.bincount(self._places(stream)[np.cumsum(keep[:-1], dtype=np.int8) > 0], minlength=self.child.size)
-
-    def learn(self, counts: np.ndarray) -> None:
-        """Sets all weights and probabilities from the added-up counts of the training text."""
-        table = counts.reshape(-1, 256).astype(np.float64)
-        levels = [np.flatnonzero(self.depth == d) for d in range(DEPTH + 2)]
-        for level in reversed(levels[1:]):
-            np.add.at(table, self.parent[level], table[level])
-        below = np.zeros_like(table)  # what the children give together
-        share, chance = (np.ones(table.shape, np.float32) for _ in range(2))
-        inner = np.zeros(len(table), bool)
-        inner[self.parent] = True
-        for level in reversed(levels):
-            for at in (level[k : k + _BLOCK] for k in range(0, len(level), _BLOCK)):
-                zeros, ones = _choices(table[at])
-                own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi) - _log_gamma(zeros + ones + 1)
-                both = np.where(inner[at, None], np.logaddexp(own, below[at]) - math.log(2), own)
-                share[at] = np.where(inner[at, None], np.exp(own - math.log(2) - both), 1)
-                chance[at] = (ones + 0.5) / (zeros + ones + 1)
-                up = at[at > 0]
-                np.add.at(below, self.parent[up], both[at > 0])
-        left = 1 - share  # what a node leaves to the path below it
-        chance *= share
-        for level in levels[1:]:
-            above = self.parent[level]
-            chance[level] = chance[above] + left[above] * chance[level]
-            left[level] *= left[above]
-        self.costs = np.concatenate([_byte_costs(chance[k : k + _BLOCK]) for k in range(0, len(chance), _BLOCK)])
-
-    def log10(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text, its end included."""
-        stream, starts = _padded(data, offsets)
-        total = np.concatenate(([0.0], np.cumsum(self.costs.reshape(-1)[self._places(stream)], dtype=np.float64)))
-        return total[starts - DEPTH + np.diff(offsets) + 1] - total[starts - DEPTH]
+_HALVES, _WHOLES = (_log_gamma(np.arange(1 << 12) + x) for x in (0.5, 1.0))
+
+
+def _log_factorial(n: np.ndarray, more: float) -> np.ndarray:
+    """Log gamma of ``n + more``, looked up where ``n`` is small."""
+    out = (_HALVES if more == 0.5 else _WHOLES)[np.minimum(n, (1 << 12) - 1).astype(np.int64)]
+    large = np.flatnonzero(n >= 1 << 12)
+    out[large] = _log_gamma(n[large] + more)
+    return out
+
+
+class _Part:
+    """The nodes of depths ``first`` to ``last`` over sorted grams of the greatest of these depths."""
+
+    def __init__(self, keys: np.ndarray, times: np.ndarray, first: int, last: int):
+        self.first, self.last = first, last
+        self.tables = {last: (keys, times.astype(np.float64), None)}
+        for depth in range(last - 1, first - 1, -1):
+            below, times, _ = self.tables[depth + 1]
+            keys, up = np.unique(below >> 16 << 8 | below & _NEXT, return_inverse=True)
+            self.tables[depth] = keys, np.bincount(up, times, len(keys)), up  # ``up`` leads from the depth below to this one
+
+    def mixed(self, bit: int, above, until: int) -> np.ndarray:
+        """For the choice of ``bit``, by node of depth ``until``: (sum of the weighed estimates, weight left, deepest estimate).
+
+        ``above`` gives the same for the parents of the first depth's nodes, from the grams that these begin with.
+        """
+        nodes, log, heads = {}, None, None
+        for depth in range(self.last, self.first - 1, -1):
+            keys, times, up = self.tables[depth]
+            begins = np.diff(keys >> 8 - bit, prepend=-1) != 0
+            below, heads = heads, np.flatnonzero(begins)
+            total, ones = np.add.reduceat(times, heads), np.add.reduceat(times * (keys >> 7 - bit & 1), heads)
+            own = _log_factorial(ones, 0.5) + _log_factorial(total - ones, 0.5) - math.log(math.pi) - _log_factorial(total, 1.0)
+            share = np.zeros(len(heads))
+            if depth < self.last:
+                parent = (np.cumsum(begins) - 1)[up[below]]
+                nodes[depth + 1][0] = parent
+                log = np.logaddexp(own, np.bincount(parent, log, len(heads))) - math.log(2)
+                share = np.exp(own - math.log(2) - log)
+            else:
+                log = own
+            nodes[depth] = [None, total > 0, share, (ones + 0.5) / (total + 1)]
+        state = above(self.tables[self.first][0][heads])
+        for depth in range(self.first, until + 1):
+            parent, seen, share, chance = nodes[depth]
+            done, left, deepest = state if parent is None else state[:, parent]
+            share = np.where(seen, share, 0)
+            state = np.stack((done + left * share * chance, left * (1 - share), np.where(seen, chance, deepest)))
+        return state
+
+
+def top_of_tree(keys: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
+    """What the contexts of less than ``TOP`` bytes say, by choice, from the added-up grams of ``TOP`` bytes."""
+    every = np.arange(1 << 8 * TOP)  # all contexts get a place, also those that never occurred
+    keys, times = added(np.concatenate((keys, every >> 8 << 16 | every & _NEXT)), np.concatenate((times, np.zeros(len(every)))))
+    part = _Part(keys, times, 0, TOP)
+    return [part.mixed(bit, lambda heads: np.repeat([[0.0], [1.0], [0.5]], len(heads), 1), TOP - 1) for bit in range(8)]
+
+
+def gram_costs(keys: np.ndarray, times: np.ndarray, top: list[np.ndarray]) -> np.ndarray:
+    """Log10 probability of each gram's last byte after its context; the grams are sorted and fill whole parts of the tree."""
+    part, cost = _Part(keys, times, TOP, DEPTH), np.zeros(len(keys))
+    for bit in range(8):
+        done, left, deepest = part.mixed(bit, lambda heads: top[bit][:, heads >> 16 << bit | (heads & _NEXT) >> 8 - bit], DEPTH)
+        node = np.cumsum(np.diff(keys >> 8 - bit, prepend=-1) != 0) - 1
+        one = (done + left * deepest)[node]
+        cost += np.log10(np.where(keys >> 7 - bit & 1, one, 1 - one))
+    return cost

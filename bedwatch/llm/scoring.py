@@ -1,10 +1,12 @@
 """Language-model scores of documents, with a word-count model beside them.
 
-Both models learn from the training documents only and score every document.
-The context tree (``context_tree``) is small and goes to every executor. The
-word counts grow with the text: words are dealt out by hash as packed arrays,
-each share adds up its words' counts and sends back, per text chunk, what its
-words contribute to each document's score.
+Both models learn from all training documents and score every document. Both
+grow with the text, so neither is ever in one place. Texts are taken in chunks.
+The distinct words and grams (a byte with those before it, see ``context_tree``)
+of a chunk are dealt out as packed arrays. Each share adds up what it gets from
+all chunks and sends back, per chunk, what its words add to each document's
+score, and the cost of each gram. The number of shares follows the size of the
+text.
 """
 
 from __future__ import annotations
@@ -19,55 +21,37 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedwatch.llm.context_tree import ContextTree
+from bedwatch.llm import context_tree
 from bedwatch.llm.storage import staged
-from bedwatch.llm.words import hashed_words, text_buffers, text_chunks
+from bedwatch.llm.words import hashed_words, mix, text_buffers, text_chunks
 
-SAMPLE_TEXTS = 4000
-SAMPLE_BYTES = 1 << 16
-#: Counts of the tree travel in blocks of so many.
-_BLOCK = 1 << 18
+CHUNK_BYTES = 8 << 20
+#: There is a share of words and grams for so much text.
+SHARE_BYTES = 16 << 20
 
 
-def train_context_tree(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_bytes: int = SAMPLE_BYTES) -> ContextTree:
-    """The model of every text in ``docs``.
+def _deal_grams(keys: np.ndarray, times: np.ndarray, shares: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(share, places of its grams in ``keys``); the parts of the tree stay whole."""
+    share = (mix((keys >> 8 * (context_tree.DEPTH + 1 - context_tree.TOP)).astype(np.uint64)) % np.uint64(shares)).astype(np.int64)
+    order = np.argsort(share, kind="stable")
+    cuts = np.searchsorted(share[order], np.arange(shares + 1))
+    for k in np.flatnonzero(np.diff(cuts)).tolist():
+        yield k, order[cuts[k] : cuts[k + 1]]
 
-    Which contexts it tells apart comes from about ``sample_texts`` texts of up to ``sample_bytes`` each, chosen by
-    hash. All texts are then counted, and the driver adds up one number per context and byte at most.
-    """
-    spark = docs.sparkSession
-    part = int(min(1.0, sample_texts / max(1, docs.count())) * 1_000_000)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part).where(F.octet_length("text") <= sample_bytes)
-    data, offsets = text_buffers(sample.select("text").limit(2 * sample_texts).toArrow().column(0).combine_chunks())
-    tree = ContextTree(data[offsets[0] : offsets[-1]], offsets)
-    shared = spark.sparkContext.broadcast(tree)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shared.value.child.size, np.int64)
+
+def _top_of_tree(tops: DataFrame) -> list[np.ndarray]:
+    """The top of the tree from each chunk's grams of ``TOP`` bytes; there are 2 ** 24 of these at most."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            data, offsets = text_buffers(batch.column(0))
-            for first, last in text_chunks(offsets):
-                total += shared.value.count(data[offsets[first] : offsets[last]], offsets[first : last + 1])
-        for block in range(0, len(total), _BLOCK):
-            at = np.flatnonzero(total[block : block + _BLOCK])
-            if len(at):
-                arrays = (at.astype("<i4").tobytes(), total[block + at].astype("<i8").tobytes())
-                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (block, *arrays)], ["block", "places", "counts"])
-
-    def add(block: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(_BLOCK, np.int64)
-        for places, counts in zip(block["places"], block["counts"]):
-            total[np.frombuffer(places, "<i4")] += np.frombuffer(counts, "<i8")
-        at = np.flatnonzero(total)
-        return pd.DataFrame({"block": block["block"].iloc[:1], "places": [at.astype("<i4").tobytes()], "counts": [total[at].tobytes()]})
-
-    kind = "block long, places binary, counts binary"
-    total = np.zeros(tree.child.size, np.int64)
-    for block, places, counts in docs.select("text").mapInArrow(count, kind).groupBy("block").applyInPandas(add, kind).collect():
-        total[block + np.frombuffer(places, "<i4")] = np.frombuffer(counts, "<i8")
-    tree.learn(total)
-    shared.unpersist()
-    return tree
+            for own, often in zip(*batch.columns):
+                own, often = (np.frombuffer(x.as_py(), "<i8") for x in (own, often))
+                keys, times = context_tree.added(np.concatenate((keys, own)), np.concatenate((times, often)))
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], ["gram", "times"])
+
+    found = tops.mapInArrow(add, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times")).toPandas()
+    return context_tree.top_of_tree(found["gram"].to_numpy(np.int64), found["times"].to_numpy(np.int64))
 
 
 def _deal_words(words: np.ndarray, before: np.ndarray, shares: int) -> Iterator[tuple[int, bytes, bytes, bytes, bytes]]:
@@ -90,30 +74,25 @@ def _deal_words(words: np.ndarray, before: np.ndarray, shares: int) -> Iterator[
         yield k, *(x.tobytes() for x in (found[own], texts[own].astype("<u2"), text[at].astype("<u2"), times[at].astype("<u4")))
 
 
-def _weigh_share(share: pd.DataFrame) -> pd.DataFrame:
-    """What one share's words add to each document, by chunk; rows that describe a chunk pass through."""
-    about = share[share["about"].notna()]
-    share = share[share["about"].isna()]
-    out = pd.DataFrame({"chunk": about["chunk"], "about": about["about"]})
-    if len(share):
-        words = [np.frombuffer(x, "<u8") for x in share["words"]]
-        code, found = pd.factorize(np.concatenate(words))
-        code = np.repeat(code, np.concatenate([np.frombuffer(x, "<u2") for x in share["texts"]]))
-        text, times = ([np.frombuffer(x, kind) for x in share[name]] for name, kind in (("text", "<u2"), ("times", "<u4")))
-        learnt = np.concatenate([np.frombuffer(x, np.bool_)[t] for x, t in zip(share["train"], text)])
-        count = np.bincount(code, np.concatenate(times) * learnt, len(found))
-        gain, known = np.log10(count + 1)[code], (count > 0)[code]
-        rows, at = [], 0
-        for chunk, who, often in zip(share["chunk"], text, times):
-            end = at + len(who)
-            present = np.flatnonzero(np.bincount(who))
-            sums = [np.bincount(who, often * x[at:end])[present] for x in (gain, known)]
-            rows.append((chunk, present.astype("<u2").tobytes(), sums[0].tobytes(), sums[1].astype("<i8").tobytes()))
-            at = end
-        rows = pd.DataFrame(rows, columns=["chunk", "who", "gain", "known"])
-        rows.loc[0, ["tokens", "distinct"]] = [int(count.sum()), int((count > 0).sum())]
-        out = pd.concat([out, rows])
-    return out.reindex(columns=["chunk", "about", "who", "gain", "known", "tokens", "distinct"])
+def _weigh_words(share: pd.DataFrame) -> pd.DataFrame:
+    """What one share's words add to each document, by chunk."""
+    words = [np.frombuffer(x, "<u8") for x in share["words"]]
+    code, found = pd.factorize(np.concatenate(words))
+    code = np.repeat(code, np.concatenate([np.frombuffer(x, "<u2") for x in share["texts"]]))
+    text, times = ([np.frombuffer(x, kind) for x in share[name]] for name, kind in (("text", "<u2"), ("times", "<u4")))
+    learnt = np.concatenate([np.frombuffer(x, np.bool_)[t] for x, t in zip(share["train"], text)])
+    count = np.bincount(code, np.concatenate(times) * learnt, len(found))
+    gain, known = np.log10(count + 1)[code], (count > 0)[code]
+    rows, at = [], 0
+    for chunk, who, often in zip(share["chunk"], text, times):
+        end = at + len(who)
+        present = np.flatnonzero(np.bincount(who))
+        sums = [np.bincount(who, often * x[at:end])[present] for x in (gain, known)]
+        rows.append((chunk, present.astype("<u2").tobytes(), sums[0].tobytes(), sums[1].astype("<i8").tobytes()))
+        at = end
+    rows = pd.DataFrame(rows, columns=["chunk", "who", "gain", "known"])
+    rows.loc[0, ["tokens", "distinct"]] = [int(count.sum()), int((count > 0).sum())]
+    return rows.reindex(columns=["chunk", "who", "gain", "known", "tokens", "distinct"])
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -124,56 +103,78 @@ def score_documents(docs: DataFrame) -> DataFrame:
     over the lower-cased bytes and an end) and ``bits_per_byte``. A null text is an empty one; repeated rows count each time.
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    spark = docs.sparkSession
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = spark.sparkContext.broadcast(train_context_tree(docs.where("NOT held_out")))
+    size, ends = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
+    shares = 1 + size // SHARE_BYTES
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
-        names = ["share", "chunk", "words", "texts", "text", "times", "train", "about"]
+        names = ["share", "chunk", "words", "texts", "text", "times", "train", "grams", "seen", "about"]
+        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 8]
         for batch in batches:
             data, offsets = text_buffers(batch.column(1))
-            for first, last in text_chunks(offsets):
+            for first, last in text_chunks(offsets, CHUNK_BYTES):
                 words, before = hashed_words(data, offsets, first, last)
-                ids, held = (batch.column(k).slice(first, last - first) for k in (0, 2))
-                own = offsets[first : last + 1]
-                scores = shared.value.log10(data[own[0] : own[-1]], own)
-                about = pa.RecordBatch.from_arrays([ids, held, pa.array(np.diff(before)), pa.array(np.diff(own)), pa.array(scores)], list("abcde"))
+                own = [x.slice(first, last - first) for x in batch.columns]
+                about = pa.RecordBatch.from_arrays([*own, pa.array(np.diff(before))], ["doc_id", "text", "held_out", "words"])
                 with (sink := pa.BufferOutputStream(), pa.ipc.new_stream(sink, about.schema))[1] as writer:
                     writer.write_batch(about)
-                train = (~held.to_numpy(zero_copy_only=False)).tobytes()
-                rows = [(chunk % shares, chunk, None, None, None, None, None, sink.getvalue().to_pybytes())]
-                rows += [(k, chunk, *arrays, train, None) for k, *arrays in _deal_words(words, before, shares)]
-                kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 6]
+                train = ~own[2].to_numpy(zero_copy_only=False)
+                keys, times = context_tree.distinct_grams(data[offsets[first] : offsets[last]], offsets[first : last + 1], train)
+                top = (x.tobytes() for x in context_tree.added(context_tree.shortened(keys), times))
+                rows = [(None, chunk, *[None] * 5, *top, sink.getvalue().to_pybytes())]
+                rows += [(k, chunk, *arrays, train.tobytes(), None, None, None) for k, *arrays in _deal_words(words, before, shares)]
+                rows += [(k, chunk, *[None] * 5, keys[at].tobytes(), times[at].astype("<u4").tobytes(), None) for k, at in _deal_grams(keys, times, shares)]
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
                 chunk += 1
 
-    dealt = docs.mapInArrow(deal, "share long, chunk long, words binary, texts binary, text binary, times binary, train binary, about binary")
+    packed = "words binary, texts binary, text binary, times binary, train binary, grams binary, seen binary, about binary"
+    dealt = staged(docs.mapInArrow(deal, f"share long, chunk long, {packed}"), "dealt-texts")
+    chunks, shared = dealt.where("share IS NULL"), dealt.where("share IS NOT NULL")
+    by_word = shared.where("words IS NOT NULL").select("share", "chunk", "words", "texts", "text", "times", "train")
     weighed = staged(
-        dealt.groupBy("share").applyInPandas(
-            _weigh_share, "chunk long, about binary, who binary, gain binary, known binary, tokens long, distinct long"
-        ),
-        "word-scores",
+        by_word.groupBy("share").applyInPandas(_weigh_words, "chunk long, who binary, gain binary, known binary, tokens long, distinct long"), "word-scores"
     )
-    ends = docs.where("NOT held_out").count()
     tokens, distinct = weighed.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     tokens, distinct = tokens + ends, distinct + (ends > 0)
+    top = docs.sparkSession.sparkContext.broadcast(_top_of_tree(chunks.select("grams", "seen")))
+
+    def weigh_grams(share: pd.DataFrame) -> pd.DataFrame:
+        own = [np.frombuffer(x, "<i8") for x in share["grams"]]
+        keys, at = np.unique(np.concatenate(own), return_inverse=True)
+        times = np.bincount(at, np.concatenate([np.frombuffer(x, "<u4") for x in share["seen"]]), len(keys))
+        costs = context_tree.gram_costs(keys, times, top.value).astype("<f4")[at]
+        parts = np.split(costs, np.cumsum([len(x) for x in own])[:-1])
+        return pd.DataFrame({"chunk": share["chunk"], "share": share["share"], "costs": [x.tobytes() for x in parts]})
+
+    by_gram = shared.where("grams IS NOT NULL").select("share", "chunk", "grams", "seen")
+    costs = by_gram.groupBy("share").applyInPandas(weigh_grams, "chunk long, share long, costs binary")
 
     def finish(chunk: pd.DataFrame) -> pd.DataFrame:
-        about = chunk["about"].dropna().iloc[0]
-        ids, held, words, size, score = pa.ipc.open_stream(about).read_all().columns
+        about = pa.ipc.open_stream(chunk["about"].dropna().iloc[0]).read_all().combine_chunks()
+        ids, text, held, words = (about.column(k).combine_chunks() for k in range(4))
         gain, known = np.full(len(ids), math.log10(ends + 1)), np.full(len(ids), int(ends > 0))
-        for who, g, k in chunk.loc[chunk["about"].isna(), ["who", "gain", "known"]].itertuples(index=False):
+        for who, g, k in chunk.loc[chunk["who"].notna(), ["who", "gain", "known"]].itertuples(index=False):
             who = np.frombuffer(who, "<u2")
             gain[who] += np.frombuffer(g, "<f8")
             known[who] += np.frombuffer(k, "<i8")
-        n, score = words.to_numpy() + 1, score.to_numpy()
+        data, offsets = text_buffers(text)
+        data, held = data[offsets[0] : offsets[-1]], held.to_numpy(zero_copy_only=False)
+        keys, times = context_tree.distinct_grams(data, offsets, ~held)
+        costs, found = np.zeros(len(keys)), chunk[chunk["costs"].notna()].set_index("share")["costs"]
+        for k, at in _deal_grams(keys, times, shares):
+            costs[at] = np.frombuffer(found[k], "<f4")
+        score = np.zeros(len(ids))
+        for who, gram in context_tree.grams(data, offsets):
+            own, at = np.unique(gram, return_inverse=True)
+            score += np.bincount(who, costs[np.searchsorted(keys, own)][at], len(ids))
+        n = words.to_numpy() + 1
         return pd.DataFrame({
-            "doc_id": ids.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get), "held_out": held.to_numpy(), "n_tokens": n, "n_known": known,
+            "doc_id": ids.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get), "held_out": held, "n_tokens": n, "n_known": known,
             "train_tokens": tokens, "base_score": gain - n * math.log10(tokens + distinct + 1), "score": score,
-            "bits_per_byte": -score / math.log10(2) / (size.to_numpy() + 1),
+            "bits_per_byte": -score / math.log10(2) / (np.diff(offsets) + 1),
         })
 
-    return weighed.groupBy("chunk").applyInPandas(
+    parts = chunks.select("chunk", "about").unionByName(weighed.drop("tokens", "distinct"), True).unionByName(costs, True)
+    return parts.groupBy("chunk").applyInPandas(
         finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     )

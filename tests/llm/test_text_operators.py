@@ -1,6 +1,7 @@
 """Text operators against plain versions, on made-up rows with odd ones among them."""
 
 import collections
+import math
 import os
 import random
 import re
@@ -11,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from bedwatch.llm import bpe, chat, extraction, language, packing, quality, scoring, similarity, toxicity
+from bedwatch.llm import bpe, chat, context_tree, extraction, language, packing, quality, scoring, similarity, toxicity
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string"
@@ -147,6 +148,57 @@ def test_language_model_counts_exactly_and_comes_near_the_entropy(spark):
     assert sum(r.score for r in held) > -1.06 * entropy * 80 * len(held)
 
 
+def test_context_tree_equals_a_plain_one(monkeypatch):
+    rng = random.Random(9)  # made-up texts; the last one is not learnt from
+    texts = ["".join(rng.choices("aBbé ", k=n)).encode() for n in (0, 1, 5, 300, 80)] + [b"abbz ab"]
+    learnt = np.array([True] * 5 + [False])
+    monkeypatch.setattr(context_tree, "_BLOCK", 50)
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.append(0, np.cumsum([len(x) for x in texts]))
+    keys, times = context_tree.distinct_grams(data, offsets, learnt)
+    costs = context_tree.gram_costs(keys, times, context_tree.top_of_tree(*context_tree.added(context_tree.shortened(keys), times)))
+    got = np.zeros(len(texts))
+    for who, gram in context_tree.grams(data, offsets):
+        np.add.at(got, who, costs[np.searchsorted(keys, gram)])
+
+    def choices(text):
+        """(choice, the six bytes before it from the last one on, outcome) of a text and its end."""
+        padded = b"\0" * 6 + text.lower() + b"\0"
+        for i in range(6, len(padded)):
+            bits = f"{padded[i]:08b}"
+            yield from ((bits[:k], padded[i - 6 : i][::-1], int(bits[k])) for k in range(8))
+
+    seen = collections.defaultdict(lambda: [0, 0])
+    for text in texts[:5]:
+        for choice, before, outcome in choices(text):
+            for depth in range(7):
+                seen[choice, before[:depth]][outcome] += 1
+    below = collections.defaultdict(set)
+    for choice, before in list(seen):
+        if before:
+            below[choice, before[:-1]].add((choice, before))
+
+    def log(node, last):  # of everything seen at a node, in a tree of depth ``last``
+        zeros, ones = seen[node]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.log(math.pi) - math.lgamma(zeros + ones + 1)
+        return (own, own) if len(node[1]) == last else (own, np.logaddexp(own, sum(log(x, last)[1] for x in below[node])) - math.log(2))
+
+    def chance(choice, before):
+        done, left, deepest = 0.0, 1.0, 0.5
+        for depth in range(7):
+            node = choice, before[:depth]
+            if node not in seen:
+                break
+            own, both = log(node, 2 if depth < 2 else 6)
+            share = 0 if depth == 6 else math.exp(own - math.log(2) - both)
+            deepest = (seen[node][1] + 0.5) / (sum(seen[node]) + 1)
+            done, left = done + left * share * deepest, left * (1 - share)
+        return done + left * deepest
+
+    for text, score in zip(texts, got):
+        want = sum(math.log10(p if outcome else 1 - p) for choice, before, outcome in choices(text) for p in [chance(choice, before)])
+        assert abs(score - want) < 1e-6 * max(1, abs(want))
+
+
 def test_language_is_recognised_on_held_out_texts(spark, vocabulary):
     rng = random.Random(2)
     spoken = {"en": ["the", "house", "and", "river", "with"], "de": ["der", "und", "fluss", "haus", "nicht"]}
