@@ -57,6 +57,8 @@ def distinct_grams(data: np.ndarray, offsets: np.ndarray, learnt: np.ndarray) ->
         heads = np.flatnonzero(np.diff(gram, prepend=-1))
         keys.append(gram[heads] >> 1)
         times.append(np.diff(heads, append=len(gram)) * (gram[heads] & 1))
+        if len(keys) > 4:  # what texts have in common is held once
+            keys, times = ([x] for x in added(np.concatenate(keys), np.concatenate(times)))
     return added(np.concatenate(keys), np.concatenate(times))
 
 

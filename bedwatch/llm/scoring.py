@@ -25,11 +25,29 @@ from bedwatch.llm import context_tree
 from bedwatch.llm.storage import staged
 from bedwatch.llm.words import hashed_words, mix, text_buffers, text_chunks
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 16 << 20
 #: There is a share of words and grams for so much text.
 SHARE_BYTES = 16 << 20
 
 
+def _sent(table: pa.RecordBatch) -> bytes:
+    """A compressed copy of some columns."""
+    with (sink := pa.BufferOutputStream(), pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")))[1] as writer:
+        writer.write_batch(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, their second bytes together, and so on, which compresses well."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1).T
+    return _sent(pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x)) for x in planes], [str(k) for k in range(len(planes))]))
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    planes = [x.to_numpy() for x in pa.ipc.open_stream(data).read_all().columns]
+    return np.stack(planes, 1).view(kind).reshape(-1)
+
+
 def _deal_grams(keys: np.ndarray, times: np.ndarray, shares: int) -> Iterator[tuple[int, np.ndarray]]:
     """(share, places of its grams in ``keys``); the parts of the tree stay whole."""
     share = (mix((keys >> 8 * (context_tree.DEPTH + 1 - context_tree.TOP)).astype(np.uint64)) % np.uint64(shares)).astype(np.int64)
@@ -116,14 +134,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 words, before = hashed_words(data, offsets, first, last)
                 own = [x.slice(first, last - first) for x in batch.columns]
                 about = pa.RecordBatch.from_arrays([*own, pa.array(np.diff(before))], ["doc_id", "text", "held_out", "words"])
-                with (sink := pa.BufferOutputStream(), pa.ipc.new_stream(sink, about.schema))[1] as writer:
-                    writer.write_batch(about)
                 train = ~own[2].to_numpy(zero_copy_only=False)
                 keys, times = context_tree.distinct_grams(data[offsets[first] : offsets[last]], offsets[first : last + 1], train)
                 top = (x.tobytes() for x in context_tree.added(context_tree.shortened(keys), times))
-                rows = [(None, chunk, *[None] * 5, *top, sink.getvalue().to_pybytes())]
+                rows = [(None, chunk, *[None] * 5, *top, _sent(about))]
                 rows += [(k, chunk, *arrays, train.tobytes(), None, None, None) for k, *arrays in _deal_words(words, before, shares)]
-                rows += [(k, chunk, *[None] * 5, keys[at].tobytes(), times[at].astype("<u4").tobytes(), None) for k, at in _deal_grams(keys, times, shares)]
+                rows += [(k, chunk, *[None] * 5, _packed(np.diff(keys[at], prepend=0)), _packed(times[at].astype("<u4")), None) for k, at in _deal_grams(keys, times, shares)]
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
                 chunk += 1
 
@@ -139,12 +155,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
     top = docs.sparkSession.sparkContext.broadcast(_top_of_tree(chunks.select("grams", "seen")))
 
     def weigh_grams(share: pd.DataFrame) -> pd.DataFrame:
-        own = [np.frombuffer(x, "<i8") for x in share["grams"]]
+        own = [np.cumsum(_unpacked(x, "<i8")) for x in share["grams"]]
         keys, at = np.unique(np.concatenate(own), return_inverse=True)
-        times = np.bincount(at, np.concatenate([np.frombuffer(x, "<u4") for x in share["seen"]]), len(keys))
+        times = np.bincount(at, np.concatenate([_unpacked(x, "<u4") for x in share["seen"]]), len(keys))
         costs = context_tree.gram_costs(keys, times, top.value).astype("<f4")[at]
         parts = np.split(costs, np.cumsum([len(x) for x in own])[:-1])
-        return pd.DataFrame({"chunk": share["chunk"], "share": share["share"], "costs": [x.tobytes() for x in parts]})
+        return pd.DataFrame({"chunk": share["chunk"], "share": share["share"], "costs": [_packed(x) for x in parts]})
 
     by_gram = shared.where("grams IS NOT NULL").select("share", "chunk", "grams", "seen")
     costs = by_gram.groupBy("share").applyInPandas(weigh_grams, "chunk long, share long, costs binary")
@@ -162,7 +178,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         keys, times = context_tree.distinct_grams(data, offsets, ~held)
         costs, found = np.zeros(len(keys)), chunk[chunk["costs"].notna()].set_index("share")["costs"]
         for k, at in _deal_grams(keys, times, shares):
-            costs[at] = np.frombuffer(found[k], "<f4")
+            costs[at] = _unpacked(found[k], "<f4")
         score = np.zeros(len(ids))
         for who, gram in context_tree.grams(data, offsets):
             own, at = np.unique(gram, return_inverse=True)
