@@ -29,7 +29,7 @@ TOP = 2
 #: Lower-cases A to Z.
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 _NEXT = 255
 
 
@@ -57,7 +57,7 @@ def distinct_grams(data: np.ndarray, offsets: np.ndarray, learnt: np.ndarray) ->
         heads = np.flatnonzero(np.diff(gram, prepend=-1))
         keys.append(gram[heads] >> 1)
         times.append(np.diff(heads, append=len(gram)) * (gram[heads] & 1))
-        if len(keys) > 4:  # what texts have in common is held once
+        if sum(map(len, keys[1:])) > len(keys[0]) // 2 + 2 * _BLOCK:  # what texts have in common is held once
             keys, times = ([x] for x in added(np.concatenate(keys), np.concatenate(times)))
     return added(np.concatenate(keys), np.concatenate(times))
 
@@ -69,8 +69,10 @@ def shortened(keys: np.ndarray) -> np.ndarray:
 
 def added(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sum of each one's times."""
-    found, at = np.unique(keys, return_inverse=True)
-    return found, np.bincount(at, times, len(found)).astype(np.int64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    heads = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[heads], np.add.reduceat(times[order], heads).astype(np.int64) if len(heads) else np.zeros(0, np.int64)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:

@@ -25,8 +25,8 @@ from bedwatch.llm import context_tree
 from bedwatch.llm.storage import staged
 from bedwatch.llm.words import hashed_words, mix, text_buffers, text_chunks
 
-CHUNK_BYTES = 16 << 20
-#: There is a share of words and grams for so much text.
+CHUNK_BYTES = 8 << 20
+#: There is a share of grams for so much text, and one of words for twice as much.
 SHARE_BYTES = 16 << 20
 
 
@@ -89,15 +89,15 @@ def _deal_words(words: np.ndarray, before: np.ndarray, shares: int) -> Iterator[
     pair_cuts = np.searchsorted(share[word][pairs], np.arange(shares + 1))
     for k in np.flatnonzero(np.diff(cuts)).tolist():
         own, at = order[cuts[k] : cuts[k + 1]], pairs[pair_cuts[k] : pair_cuts[k + 1]]
-        yield k, *(x.tobytes() for x in (found[own], texts[own].astype("<u2"), text[at].astype("<u2"), times[at].astype("<u4")))
+        yield k, found[own].tobytes(), *(_packed(x) for x in (texts[own].astype("<u2"), text[at].astype("<u2"), times[at].astype("<u4")))
 
 
 def _weigh_words(share: pd.DataFrame) -> pd.DataFrame:
     """What one share's words add to each document, by chunk."""
     words = [np.frombuffer(x, "<u8") for x in share["words"]]
     code, found = pd.factorize(np.concatenate(words))
-    code = np.repeat(code, np.concatenate([np.frombuffer(x, "<u2") for x in share["texts"]]))
-    text, times = ([np.frombuffer(x, kind) for x in share[name]] for name, kind in (("text", "<u2"), ("times", "<u4")))
+    code = np.repeat(code, np.concatenate([_unpacked(x, "<u2") for x in share["texts"]]))
+    text, times = ([_unpacked(x, kind) for x in share[name]] for name, kind in (("text", "<u2"), ("times", "<u4")))
     learnt = np.concatenate([np.frombuffer(x, np.bool_)[t] for x, t in zip(share["train"], text)])
     count = np.bincount(code, np.concatenate(times) * learnt, len(found))
     gain, known = np.log10(count + 1)[code], (count > 0)[code]
@@ -138,7 +138,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 keys, times = context_tree.distinct_grams(data[offsets[first] : offsets[last]], offsets[first : last + 1], train)
                 top = (x.tobytes() for x in context_tree.added(context_tree.shortened(keys), times))
                 rows = [(None, chunk, *[None] * 5, *top, _sent(about))]
-                rows += [(k, chunk, *arrays, train.tobytes(), None, None, None) for k, *arrays in _deal_words(words, before, shares)]
+                rows += [(k, chunk, *arrays, train.tobytes(), None, None, None) for k, *arrays in _deal_words(words, before, 1 + shares // 2)]
                 rows += [(k, chunk, *[None] * 5, _packed(np.diff(keys[at], prepend=0)), _packed(times[at].astype("<u4")), None) for k, at in _deal_grams(keys, times, shares)]
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
                 chunk += 1
