@@ -28,11 +28,13 @@ from bedwatch.llm.words import hashed_words, mix, text_buffers, text_chunks
 CHUNK_BYTES = 8 << 20
 #: There is a share of grams for so much text, and one of words for twice as much.
 SHARE_BYTES = 16 << 20
+#: What is sent takes more room than the texts themselves, so it is worth some time to make it small.
+_SMALL = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
 
 
 def _sent(table: pa.RecordBatch) -> bytes:
     """A compressed copy of some columns."""
-    with (sink := pa.BufferOutputStream(), pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")))[1] as writer:
+    with (sink := pa.BufferOutputStream(), pa.ipc.new_stream(sink, table.schema, options=_SMALL))[1] as writer:
         writer.write_batch(table)
     return sink.getvalue().to_pybytes()
 
@@ -64,8 +66,8 @@ def _top_of_tree(tops: DataFrame) -> list[np.ndarray]:
         keys, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             for own, often in zip(*batch.columns):
-                own, often = (np.frombuffer(x.as_py(), "<i8") for x in (own, often))
-                keys, times = context_tree.added(np.concatenate((keys, own)), np.concatenate((times, often)))
+                own, often = (_unpacked(x.as_py(), "<i8") for x in (own, often))
+                keys, times = context_tree.added(np.concatenate((keys, np.cumsum(own))), np.concatenate((times, often)))
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], ["gram", "times"])
 
     found = tops.mapInArrow(add, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times")).toPandas()
@@ -136,8 +138,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 about = pa.RecordBatch.from_arrays([*own, pa.array(np.diff(before))], ["doc_id", "text", "held_out", "words"])
                 train = ~own[2].to_numpy(zero_copy_only=False)
                 keys, times = context_tree.distinct_grams(data[offsets[first] : offsets[last]], offsets[first : last + 1], train)
-                top = (x.tobytes() for x in context_tree.added(context_tree.shortened(keys), times))
-                rows = [(None, chunk, *[None] * 5, *top, _sent(about))]
+                top, often = context_tree.added(context_tree.shortened(keys), times)
+                rows = [(None, chunk, *[None] * 5, _packed(np.diff(top, prepend=0)), _packed(often), _sent(about))]
                 rows += [(k, chunk, *arrays, train.tobytes(), None, None, None) for k, *arrays in _deal_words(words, before, 1 + shares // 2)]
                 rows += [(k, chunk, *[None] * 5, _packed(np.diff(keys[at], prepend=0)), _packed(times[at].astype("<u4")), None) for k, at in _deal_grams(keys, times, shares)]
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
