@@ -26,14 +26,13 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number that may end in '.0'.
 WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0)?\z"
 
-# Week formats accepted in the capacity feed, as (pattern, year, month, day)
-# capture-group positions; a two-digit year means 20yy.
+# Week formats accepted in the capacity feed beside yyyy-M-d, with their replacements; a two-digit year means 20yy.
 _WEEK_FORMATS = [
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z", 3, 1, 2, True),  # M/d/yy
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", 3, 1, 2, False),  # M/d/yyyy
-    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z", 1, 2, 3, False),  # yyyy-M-d
-    (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z", 1, 2, 3, False),  # yyyy/M/d
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z", "20$3-$1-$2"),  # M/d/yy
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "$3-$1-$2"),  # M/d/yyyy
+    (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z", "$1-$2-$3"),  # yyyy/M/d
 ]
+_WEEK_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 POINT_PATTERN = r"^POINT ?\(([^ ()]+) ([^ ()]+)\)\z"
 
@@ -83,8 +82,7 @@ def finite_decimal(c: Column) -> Column:
     """Trimmed text as a double when it is a finite plain decimal, else NULL."""
     t = F.trim(c)
     d = t.try_cast("double")
-    ok = is_decimal_text(t) & d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
-    return F.when(ok, d)
+    return F.when(is_decimal_text(t) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def whole_number(c: Column) -> Column:
@@ -97,22 +95,12 @@ def whole_number(c: Column) -> Column:
 def parse_week(c: Column) -> Column:
     """Parse a week in M/d/yy (20yy), M/d/yyyy, yyyy-M-d or yyyy/M/d.
 
-    The text is matched against each shape, normalised to ``yyyy-MM-dd`` and
-    parsed strictly, so impossible dates such as 2/30/22 give NULL.
+    The text is brought to ``yyyy-M-d`` and cast, so impossible dates such as
+    2/30/22 give NULL.
     """
-    candidates = []
-    for pattern, y, m, d, two_digit in _WEEK_FORMATS:
-        year = F.regexp_extract(c, pattern, y)
-        if two_digit:
-            year = F.concat(F.lit("20"), year)
-        iso = F.concat_ws(
-            "-",
-            year,
-            F.lpad(F.regexp_extract(c, pattern, m), 2, "0"),
-            F.lpad(F.regexp_extract(c, pattern, d), 2, "0"),
-        )
-        candidates.append(F.when(c.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd")))
-    return F.coalesce(*candidates)
+    for pattern, replacement in _WEEK_FORMATS:
+        c = F.regexp_replace(c, pattern, replacement)
+    return F.when(c.rlike(_WEEK_PATTERN), c.try_cast("date"))
 
 
 def point_part(c: Column, index: int) -> Column:
@@ -137,9 +125,9 @@ def parse_flag(c: Column) -> Column:
 
 
 def reasons_array(*pairs: tuple[Column, str]) -> Column:
-    """Sorted distinct reason codes whose condition holds."""
-    flagged = [F.when(cond, F.lit(code)) for cond, code in pairs]
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*flagged))))
+    """Sorted reason codes whose condition holds; each code is given once."""
+    flagged = [F.when(cond, F.lit(code)) for cond, code in sorted(pairs, key=lambda pair: pair[1])]
+    return F.array_compact(F.array(*flagged))
 
 
 def file_date(file_name: Column) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from bedwatch import schemas as S
 from bedwatch.functions import text as T
 
+_TEXT_FIELDS = ["hospital_pk", "collection_week", "geocoded_hospital_address", "zip", "hospital_name", "address", "city", "fips_code"]
+
 
 def stage_capacity(feed: DataFrame, adult_occupied_source: str | None = None,
                    carry: tuple[str, ...] = ()) -> DataFrame:
@@ -23,55 +25,50 @@ def stage_capacity(feed: DataFrame, adult_occupied_source: str | None = None,
     ``adult_occupied``; by default the 7-day coverage column, as stored.
     ``carry`` names input columns passed through unchanged.
 
-    The work is split into three projections (missing-value text, parsed
-    values, reasons) so every intermediate value is computed once and
-    referenced by name; one flat projection would repeat the missing-value
-    test inside every parse and check.
+    The work is split into projections (missing-value text, parsed values,
+    reasons) so every intermediate value is computed once and referenced by
+    name. Rules that hold for many fields are applied to arrays: written out
+    per field, they make one generated method that the JVM refuses to compile.
     """
     sources = dict(S.MEASURE_SOURCES)
     if adult_occupied_source:
         sources["adult_occupied"] = adult_occupied_source
-    text_fields = ["hospital_pk", "collection_week", "geocoded_hospital_address", "zip",
-                   "hospital_name", "address", "city", "fips_code"]
-    measure_fields = {m: sources[m] for m in S.MEASURES}
 
     # 1. every field used: NULL when missing, else the raw text.
-    cleaned = [T.null_if(F.col(c), T.is_missing_capacity(F.col(c))).alias(c) for c in text_fields]
-    cleaned += [T.null_if(F.col(src), T.is_missing_capacity(F.col(src))).alias(f"_t_{m}")
-                for m, src in measure_fields.items()]
-    s1 = feed.select("line_no", "file_name", *cleaned, *carry)
-
-    # 2. parsed values.
-    point = F.col("geocoded_hospital_address")
-    lon, lon_bad = T.coordinate(T.point_part(point, 1), 180.0)
-    lat, lat_bad = T.coordinate(T.point_part(point, 2), 90.0)
+    def present(fields: list[str]) -> Column:
+        return F.transform(F.array(*fields), lambda c: T.null_if(c, T.is_missing_capacity(c)))
+
+    s1 = feed.select("line_no", "file_name", present(_TEXT_FIELDS).alias("_text"),
+                     present([sources[m] for m in S.MEASURES]).alias("_numbers"), *carry)
+
+    # 2. parsed values, and the two parts of the point.
+    text = {c: F.col("_text")[k] for k, c in enumerate(_TEXT_FIELDS)}
+    point = text["geocoded_hospital_address"]
     s2 = s1.select(
-        "line_no", "file_name", "hospital_pk", "hospital_name", "address", "city", "fips_code",
-        T.parse_week(F.col("collection_week")).alias("collection_week"),
-        T.whole_number(F.col("zip")).alias("zip"),
-        lon.alias("longitude"), lat.alias("latitude"),
-        (point.isNotNull() & lon_bad).alias("_lon_bad"),
-        (point.isNotNull() & lat_bad).alias("_lat_bad"),
-        F.col("zip").isNotNull().alias("_zip_present"),
-        *[T.finite_decimal(F.col(f"_t_{m}")).alias(m) for m in S.MEASURES],
-        *[F.col(f"_t_{m}").isNotNull().alias(f"_p_{m}") for m in S.MEASURES],
+        "line_no", "file_name", *(text[c].alias(c) for c in ("hospital_pk", "hospital_name", "address", "city", "fips_code")),
+        T.parse_week(text["collection_week"]).alias("collection_week"),
+        T.whole_number(text["zip"]).alias("zip"),
+        text["zip"].isNotNull().alias("_zip_present"),
+        point.isNotNull().alias("_point_present"),
+        T.point_part(point, 1).alias("_lon"), T.point_part(point, 2).alias("_lat"),
+        "_numbers", F.transform("_numbers", T.finite_decimal).alias("_values"),
         *carry,
     )
 
     # 3. reasons.
-    measure_bad = F.lit(False)
-    for m in S.MEASURES:
-        measure_bad = measure_bad | (F.col(f"_p_{m}") & F.col(m).isNull())
+    lon, lon_bad = T.coordinate(F.col("_lon"), 180.0)
+    lat, lat_bad = T.coordinate(F.col("_lat"), 90.0)
     reasons = T.reasons_array(
         (F.col("hospital_pk").isNull(), S.NULL_KEY),
         (F.col("collection_week").isNull(), S.BAD_WEEK),
-        (F.col("_lon_bad"), S.BAD_LONGITUDE),
-        (F.col("_lat_bad"), S.BAD_LATITUDE),
+        (F.col("_point_present") & lon_bad, S.BAD_LONGITUDE),
+        (F.col("_point_present") & lat_bad, S.BAD_LATITUDE),
         (F.col("_zip_present") & F.col("zip").isNull(), S.BAD_ZIP),
-        (measure_bad, S.BAD_MEASURE),
+        (F.size(F.array_compact("_numbers")) > F.size(F.array_compact("_values")), S.BAD_MEASURE),
     )
-    return s2.select(*[f.name for f in S.CAPACITY_STAGED_SCHEMA.fields if f.name != "reasons"],
-                     reasons.alias("reasons"), *carry)
+    values = {"longitude": lon, "latitude": lat} | {m: F.col("_values")[k] for k, m in enumerate(S.MEASURES)}
+    names = [f.name for f in S.CAPACITY_STAGED_SCHEMA.fields if f.name != "reasons"]
+    return s2.select(*(values.get(c, F.col(c)).alias(c) for c in names), reasons.alias("reasons"), *carry)
 
 
 def _quality_field(name: str) -> tuple[Column, Column]:
