@@ -119,8 +119,8 @@ def is_known() -> Column:
 def reject_set(classified: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line of a failing (unit, key), as received, with all reasons found there.
 
-    The failing groups are few beside the lines, and the lines are joined to them directly, so the text of good
-    lines can be left out before it is shuffled. A failing group may be large: adaptive execution splits it.
+    ``lines`` come from the feed itself (see ``stage_lines``), so the text is never stored a second time. They are joined
+    to the failing groups directly. A failing group may be large: adaptive execution splits it.
     """
     failing = group_reasons(classified, _GROUP).select(*(F.col(c).alias(f"f{c}") for c in _GROUP), "group_reasons")
     match = [F.col(c).eqNullSafe(F.col(f"f{c}")) for c in _GROUP]
@@ -130,19 +130,20 @@ def reject_set(classified: DataFrame, lines: DataFrame) -> DataFrame:
 def unit_results(status: DataFrame, classified: DataFrame) -> DataFrame:
     """Per unit: hospitals inserted and updated, facts inserted, rows rejected and broken lines among them."""
     groups = classified.groupBy(*_GROUP).agg(
-        F.min("file_name").alias("file_name"),
         F.count_if("accepted").alias("facts"),
         F.count("*").alias("lines"),
         F.max(F.size("reasons") > 0).alias("failed"),
-        (F.min("day") if "day" in classified.columns else F.lit(None).cast("date")).alias("day"),
     )
-    units = groups.groupBy(UNIT).agg(
-        F.min("file_name").alias("file_name"),
+    counts = groups.groupBy(UNIT).agg(
         F.sum("facts").alias("facts_inserted"),
         F.sum(F.when(F.col("failed"), F.col("lines")).otherwise(0)).alias("rows_rejected"),
         F.sum(F.when(F.col("_broken"), F.col("lines")).otherwise(0)).alias("broken_lines"),
-        F.min("day").cast("string").alias("day"),
     )
+    # Names are text: a smallest text is found by sorting, so it is taken from one row per file.
+    day = F.min("day") if "day" in classified.columns else F.min(F.lit(None).cast("date"))
+    files = classified.groupBy(UNIT, "file_name").agg(day.alias("day"))
+    names = files.groupBy(UNIT).agg(F.min("file_name").alias("file_name"), F.min("day").cast("string").alias("day"))
+    units = counts.join(names, UNIT)
     keys = status.groupBy(UNIT).agg(
         F.count_if("_insert").alias("hospitals_inserted"),
         F.count_if("_update").alias("hospitals_updated"),
@@ -161,7 +162,7 @@ def load_units(wh: Warehouse, name: str, feeds: list[tuple[Feed, DataFrame]]) ->
     then none of it is visible; a stopped attempt is never read.
     """
     seq, dim = wh.next_seq(), wh.hospital()
-    lines = [wh.stage(staged, f"{name}/{feed.name}-lines") for feed, staged in feeds]
+    lines = [wh.stage(staged.drop("raw"), f"{name}/{feed.name}-lines") for feed, staged in feeds]
     summaries = [wh.stage(feed.summarize(own.where(F.col(KEY).isNotNull())), f"{name}/{feed.name}-units") for (feed, _), own in zip(feeds, lines)]
     known = wh.stage(first_units(dim, summaries), f"{name}/hospitals")
     status = [unit_status(summary, known) for summary in summaries]
@@ -171,13 +172,13 @@ def load_units(wh: Warehouse, name: str, feeds: list[tuple[Feed, DataFrame]]) ->
     hospital = wh.write_hospital(merged, seq)
 
     loaded, ledger = [], []
-    for (feed, _), own, effects in zip(feeds, lines, status):
+    for (feed, received), own, effects in zip(feeds, lines, status):
         classified = wh.stage(feed.classify(wh, own, known), f"{name}/{feed.name}-classified")
         attempt, last_id = feed.append(wh, classified)
         results = unit_results(effects, classified)
         units = sorted((r.asDict() for r in results.collect()), key=lambda r: r[UNIT])  # one row per drop file
         load_ids = [r[UNIT] for r in units]
-        wh.write_rejects(reject_set(classified, own), feed.name, [r[UNIT] for r in units if not r["rows_rejected"]])
+        wh.write_rejects(reject_set(classified, received), feed.name, [r[UNIT] for r in units if not r["rows_rejected"]])
         if last_id is not None:
             last_id += sum(r["facts_inserted"] for r in units)
         ledger += [r | {"feed": feed.name, "attempt": attempt, "max_rating_id": last_id, "hospital_version": seq} for r in units]

@@ -229,5 +229,5 @@ class Warehouse:
         """Write an intermediate table and return it read back, cutting the
         lineage so later writes to the stored tables cannot change it."""
         path = self.path("work", name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from bedwatch import schemas as S
 from bedwatch.plans import capacity, loading
+from bedwatch.sources.warehouse import Warehouse
 
 COMPILED_UP_TO = 8000  # bytes: the JVM interprets longer methods
 
@@ -15,8 +16,23 @@ def _lines(spark, schema, **values):
     return spark.createDataFrame([tuple(row.get(c) for c in schema.fieldNames())], schema)
 
 
+def _empty_warehouse(spark, folder):
+    from bedwatch.sources.tables import create_tables
+
+    create_tables(spark, f"{folder}/base")
+    return Warehouse(spark, f"{folder}/warehouse", f"{folder}/base")
+
+
 def test_cleaning_code_can_be_compiled(spark, capsys):
     lines = _lines(spark, S.CAPACITY_FEED_SCHEMA, hospital_pk="010001")
     loading.stage_lines(capacity.feed(), lines, F.col("file_name")).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < COMPILED_UP_TO
+
+
+def test_text_as_received_is_stored_only_in_rejects(spark, scratch_dir):
+    wh = _empty_warehouse(spark, scratch_dir)
+    lines = _lines(spark, S.CAPACITY_FEED_SCHEMA, hospital_pk="010001", collection_week="1/7/22", zip="none", state="AL")
+    loaded = capacity.load_capacity(wh, lines, F.col("file_name"), "one")
+    assert "raw" not in spark.read.parquet(wh.path("work", "one", "capacity-lines")).columns
+    assert [(r["zip"], r["state"], r["reasons"]) for r in loaded.rejects.collect()] == [("none", "AL", [S.BAD_ZIP, S.UNKNOWN_HOSPITAL])]
