@@ -1 +1 @@
-"""Generic DataFrame steps: snapshots, changes, top-k, salted joins, quarantine, merges, numbering."""
+"""Generic DataFrame steps: snapshots, changes, top-k, joins to keys, quarantine, merges, numbering."""

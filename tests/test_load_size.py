@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from bedwatch import schemas as S
-from bedwatch.plans import capacity, loading
+from bedwatch.plans import capacity, loading, quality
 from bedwatch.sources.warehouse import Warehouse
 
 COMPILED_UP_TO = 8000  # bytes: the JVM interprets longer methods
@@ -36,3 +36,13 @@ def test_text_as_received_is_stored_only_in_rejects(spark, scratch_dir):
     loaded = capacity.load_capacity(wh, lines, F.col("file_name"), "one")
     assert "raw" not in spark.read.parquet(wh.path("work", "one", "capacity-lines")).columns
     assert [(r["zip"], r["state"], r["reasons"]) for r in loaded.rejects.collect()] == [("none", "AL", [S.BAD_ZIP, S.UNKNOWN_HOSPITAL])]
+
+
+def test_known_hospitals_are_joined_without_copies(spark, scratch_dir):
+    wh = _empty_warehouse(spark, scratch_dir)
+    known = spark.createDataFrame([("010001", True, None)], "hospital_pk string, stored boolean, entered struct<day date, unit string>")
+    for rules, lines in ((capacity.feed(), _lines(spark, S.CAPACITY_FEED_SCHEMA, hospital_pk="010001")),
+                         (quality.RULES, _lines(spark, S.QUALITY_FEED_SCHEMA, facility_id="010001", release="2022-01-07"))):
+        staged = loading.stage_lines(rules, lines, F.col("file_name")).drop("raw")
+        plan = rules.classify(wh, staged, known)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Generate" not in plan
