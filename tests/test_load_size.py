@@ -5,7 +5,9 @@ import re
 from pyspark.sql import functions as F
 
 from bedwatch import schemas as S
+from bedwatch.operators.sequence import line_positions, pick_lines
 from bedwatch.plans import capacity, loading, quality
+from bedwatch.plans.staging import stage_capacity
 from bedwatch.sources.warehouse import Warehouse
 
 COMPILED_UP_TO = 8000  # bytes: the JVM interprets longer methods
@@ -46,3 +48,25 @@ def test_known_hospitals_are_joined_without_copies(spark, scratch_dir):
         staged = loading.stage_lines(rules, lines, F.col("file_name")).drop("raw")
         plan = rules.classify(wh, staged, known)._jdf.queryExecution().optimizedPlan().toString()
         assert "Generate" not in plan
+
+
+def test_measures_are_parsed_by_compiled_code(spark):
+    lines = _lines(spark, S.CAPACITY_FEED_SCHEMA, hospital_pk="010001")
+    plan = stage_capacity(lines).select(*S.MEASURES)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan  # lambdas are interpreted
+
+
+def test_only_text_of_failing_lines_is_moved(spark):
+    lines = spark.createDataFrame([(f, n, f"{f}{n}") for f in "ab" for n in (0, 1, 7, 8, 9, 32768, 32769, 1 << 40)], "file_name string, line_no long, text string")
+    chosen = lines.where("(file_name = 'a' AND line_no IN (0, 8, 32768, 1099511627776)) OR (file_name = 'b' AND line_no IN (1, 9, 32769))")
+    picked = pick_lines(lines, chosen)
+    assert sorted(picked.collect()) == sorted(chosen.collect())
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("BroadcastHashJoin") < plan.index("Exchange") and "SortMergeJoin" not in plan
+
+
+def test_line_positions_sort_as_files_and_lines(spark):
+    rows = [("b", 3), ("a", 7), ("b", 1), ("a", 1 << 40), ("c", 0), ("a", 7)]
+    placed = line_positions(spark.createDataFrame(rows, "file_name string, line_no long"), "place").collect()
+    assert [(r["file_name"], r["line_no"]) for r in sorted(placed, key=lambda r: r["place"])] == sorted(rows)
+    assert len({r["place"] for r in placed}) == 5
