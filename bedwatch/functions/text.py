@@ -26,12 +26,6 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number that may end in '.0'.
 WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0)?\z"
 
-# Week formats accepted in the capacity feed beside yyyy-M-d, with their replacements; a two-digit year means 20yy.
-_WEEK_FORMATS = [
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z", "20$3-$1-$2"),  # M/d/yy
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "$3-$1-$2"),  # M/d/yyyy
-    (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z", "$1-$2-$3"),  # yyyy/M/d
-]
 _WEEK_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 POINT_PATTERN = r"^POINT ?\(([^ ()]+) ([^ ()]+)\)\z"
@@ -83,11 +77,22 @@ def null_if(c: Column, missing: Column) -> Column:
     return F.when(~missing, c)
 
 
+def decimal(c: Column) -> Column:
+    """Trimmed text as a double when it is a plain decimal, else NULL; infinite when it is too large.
+
+    Only text that is a decimal is cast: on other text a cast is slow, as it fails by an exception.
+    """
+    t = F.trim(c)
+    return F.when(is_decimal_text(t), t.try_cast("double"))
+
+
+def is_finite(d: Column) -> Column:
+    return F.abs(d) < F.lit(float("inf"))
+
+
 def finite_decimal(c: Column) -> Column:
     """Trimmed text as a double when it is a finite plain decimal, else NULL."""
-    t = F.trim(c)
-    d = t.try_cast("double")
-    return F.when(is_decimal_text(t) & (F.abs(d) < F.lit(float("inf"))), d)
+    return F.when(is_finite(decimal(c)), decimal(c))
 
 
 def whole_number(c: Column) -> Column:
@@ -101,23 +106,31 @@ def parse_week(c: Column) -> Column:
     """Parse a week in M/d/yy (20yy), M/d/yyyy, yyyy-M-d or yyyy/M/d.
 
     The text is brought to ``yyyy-M-d`` and cast, so impossible dates such as
-    2/30/22 give NULL.
+    2/30/22 give NULL. It is cut at its slashes, and one pattern checks the outcome.
     """
-    for pattern, replacement in _WEEK_FORMATS:
-        c = F.regexp_replace(c, pattern, replacement)
-    return F.when(c.rlike(_WEEK_PATTERN), c.try_cast("date"))
+    first, last = F.substring_index(c, "/", 1), F.substring_index(c, "/", -1)
+    middle = F.substring_index(F.substring_index(c, "/", 2), "/", -1)
+    three_parts = F.length(first) + F.length(middle) + F.length(last) + 2 == F.length(c)
+    year_last = F.concat_ws("-", last, first, middle)
+    dashed = (
+        F.when(~c.contains("/"), c)
+        .when(three_parts & (F.length(first) == 4), F.concat_ws("-", first, middle, last))
+        .when(three_parts & (F.length(last) == 4), year_last)
+        .when(three_parts & (F.length(last) == 2), F.concat(F.lit("20"), year_last))
+    )
+    return F.when(dashed.rlike(_WEEK_PATTERN), dashed.try_cast("date"))
 
 
 def point_part(c: Column, index: int) -> Column:
-    """The longitude (1) or latitude (2) text of a 'POINT (lon lat)' value."""
-    return F.when(c.rlike(POINT_PATTERN), F.regexp_extract(c, POINT_PATTERN, index))
+    """The longitude (1) or latitude (2) text of a 'POINT (lon lat)' value; empty for other text."""
+    return F.regexp_extract(c, POINT_PATTERN, index)
 
 
 def coordinate(part: Column, bound: float) -> tuple[Column, Column]:
     """(value, bad) for one coordinate text: 'NA' is NULL; otherwise it must
     be a plain decimal strictly inside (-bound, bound)."""
     d = F.when(is_decimal_text(part), part.try_cast("double"))
-    inside = d.isNotNull() & (d > F.lit(-bound)) & (d < F.lit(bound))
+    inside = F.coalesce(F.abs(d) < F.lit(bound), F.lit(False))
     is_na = part == F.lit("NA")
     bad = F.coalesce(~is_na & ~inside, F.lit(True))
     return F.when(inside, d), bad

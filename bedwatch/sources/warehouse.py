@@ -65,6 +65,10 @@ CSV_OPTIONS = {
 }
 
 
+# Spark reads compressed CSV files like plain ones. Repeated text is short even at the fastest level.
+CSV_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
+
 class Warehouse:
     """Stored hospital, hospital_beds and rating tables under one root."""
 
@@ -197,7 +201,7 @@ class Warehouse:
 
     # ------------------------------------------------------------ rejects
     def write_rejects(self, df: DataFrame, feed: str, empty_load_ids: list[str]) -> None:
-        """Reject sets of loads (column ``load_id``) as headered CSV, reasons
+        """Reject sets of loads (column ``load_id``) as headered CSV (gzip), reasons
         joined by ';', one folder per load, each replacing the previous one.
 
         ``empty_load_ids`` names the loads without rejects; they get a
@@ -205,7 +209,7 @@ class Warehouse:
         """
         text = df.select(*df.drop("reasons", tb.BROKEN_LINE).columns, F.array_join("reasons", ";").alias("reasons"), tb.BROKEN_LINE)
         path = self.path("rejects", feed)
-        writer = text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
+        writer = text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS, **CSV_COMPRESSION)
         writer.partitionBy("load_id").csv(path)
         if empty_load_ids:
             header = ",".join(text.drop("load_id").columns)

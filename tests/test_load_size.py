@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from bedwatch import schemas as S
+from bedwatch.functions.text import parse_week
 from bedwatch.operators.sequence import line_positions, pick_lines
 from bedwatch.plans import capacity, loading, quality
 from bedwatch.plans.staging import stage_capacity
@@ -70,3 +71,18 @@ def test_line_positions_sort_as_files_and_lines(spark):
     placed = line_positions(spark.createDataFrame(rows, "file_name string, line_no long"), "place").collect()
     assert [(r["file_name"], r["line_no"]) for r in sorted(placed, key=lambda r: r["place"])] == sorted(rows)
     assert len({r["place"] for r in placed}) == 5
+
+
+def test_weeks_are_checked_by_one_pattern(spark):
+    weeks = spark.createDataFrame([(w,) for w in ("1/7/22", "01/07/2022", "2022/1/7", "2022-1-7", "2/30/22", "1/7", "1/7/22/1", "1/7/022")], "week string")
+    parsed = weeks.select(parse_week(F.col("week")).cast("string").alias("day"))
+    assert [r["day"] for r in parsed.collect()] == ["2022-01-07"] * 4 + [None] * 4
+    assert "regexp_replace" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rejects_are_stored_compressed(spark, scratch_dir):
+    wh = _empty_warehouse(spark, scratch_dir)
+    lines = _lines(spark, S.CAPACITY_FEED_SCHEMA, hospital_pk="010001", collection_week="1/7/22", zip="no\n\"zip\"", address="")
+    rejects = capacity.load_capacity(wh, lines, F.col("file_name"), "one").rejects
+    assert all(f.endswith(".csv.gz") for f in rejects.inputFiles())
+    assert [(r["zip"], r["address"], r["city"]) for r in rejects.collect()] == [("no\n\"zip\"", "", None)]
