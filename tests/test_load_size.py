@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bedwatch import schemas as S
 from bedwatch.functions.text import parse_week
-from bedwatch.operators.sequence import line_positions, pick_lines
+from bedwatch.operators.sequence import line_positions, mark_positions, pick_lines
 from bedwatch.plans import capacity, loading, quality
 from bedwatch.plans.staging import stage_capacity
 from bedwatch.sources.warehouse import Warehouse
@@ -73,6 +73,31 @@ def test_line_positions_sort_as_files_and_lines(spark):
     assert len({r["place"] for r in placed}) == 5
 
 
+def test_marked_positions(spark):
+    lines = spark.createDataFrame([(n,) for n in (0, 7, 8, 32767, 32768, 1 << 40)], "place long")
+    marked = mark_positions(lines, lines.where("place IN (0, 8, 32768)"), "place", "chosen")
+    assert {r["place"]: r["chosen"] for r in marked.collect()} == {0: True, 7: False, 8: True, 32767: False, 32768: True, 1 << 40: False}
+
+
+def test_names_and_addresses_are_not_gathered_per_file(spark, scratch_dir):
+    wh = _empty_warehouse(spark, scratch_dir)
+    lines = _lines(spark, S.CAPACITY_FEED_SCHEMA, hospital_pk="010001", collection_week="1/7/22", hospital_name="North", city="Mobile")
+    hospital = capacity.load_capacity(wh, lines, F.col("file_name"), "one").hospital
+    kinds = dict(spark.read.parquet(wh.path("work", "one", "capacity-units")).dtypes)
+    assert {c for c, kind in kinds.items() if kind not in ("boolean", "bigint")} == {"hospital_pk", "load_id"}
+    assert [(r["hospital_name"], r["address"], r["city"]) for r in hospital.collect()] == [("North", None, "Mobile")]
+
+
+def test_the_earlier_file_takes_a_week_whatever_its_name(spark, scratch_dir):
+    wh = _empty_warehouse(spark, scratch_dir)
+    line = {"hospital_pk": "010001", "collection_week": "1/7/22"}
+    late = _lines(spark, S.CAPACITY_FEED_SCHEMA, file_name="a_2022-01-14.csv", total_icu_beds_7_day_avg="2", city="Mobile", **line)
+    early = _lines(spark, S.CAPACITY_FEED_SCHEMA, file_name="b_2022-01-07.csv", total_icu_beds_7_day_avg="1", city="Selma", **line)
+    loaded = capacity.load_capacity(wh, late.unionByName(early), F.col("file_name"), "two")
+    assert [r["icu_beds"] for r in loaded.facts.collect()] == [1.0]
+    assert [r["city"] for r in loaded.hospital.collect()] == ["Mobile"]
+
+
 def test_weeks_are_checked_by_one_pattern(spark):
     weeks = spark.createDataFrame([(w,) for w in ("1/7/22", "01/07/2022", "2022/1/7", "2022-1-7", "2/30/22", "1/7", "1/7/22/1", "1/7/022")], "week string")
     parsed = weeks.select(parse_week(F.col("week")).cast("string").alias("day"))
