@@ -35,14 +35,14 @@ def number_in_order(
     within = Window.partitionBy(*block_names).orderBy(*order)
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
-        tagged.join(offsets, block_names, "inner")
+        tagged.join(F.broadcast(offsets), block_names, "inner")  # one row per block
         .withColumn(out, (F.col("_off") + F.row_number().over(within) - 1 + start_col).cast("bigint"))
         .drop(*block_names, "_off")
     )
 
 
-def line_blocks(file_col: str = "file_name", line_col: str = "line_no", lines_per_block: int = 1 << 20) -> list[Column]:
-    """Block expressions for feed lines: the file and a range of line numbers."""
+def line_blocks(file_col: str = "file_name", line_col: str = "line_no", lines_per_block: int = 1 << 16) -> list[Column]:
+    """Block expressions for feed lines: the file and a range of line numbers, few enough to be sorted in little memory."""
     return [F.col(file_col), F.floor(F.col(line_col) / F.lit(lines_per_block))]
 
 

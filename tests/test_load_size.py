@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bedwatch import schemas as S
 from bedwatch.functions.text import parse_week
-from bedwatch.operators.sequence import line_positions, mark_positions, pick_lines
+from bedwatch.operators.sequence import line_blocks, line_positions, mark_positions, number_in_order, pick_lines
 from bedwatch.plans import capacity, loading, quality
 from bedwatch.plans.staging import stage_capacity
 from bedwatch.sources.warehouse import Warehouse
@@ -98,6 +98,14 @@ def test_the_earlier_file_takes_a_week_whatever_its_name(spark, scratch_dir):
     assert [r["city"] for r in loaded.hospital.collect()] == ["Mobile"]
 
 
+def test_numbering_sorts_few_lines_at_a_time(spark):
+    lines = spark.range(0, 1 << 18, 1, 4).selectExpr("'a' AS file_name", "id AS line_no")
+    numbered = number_in_order(lines, ["file_name", "line_no"], line_blocks(), out="id", start=5)
+    assert numbered.where("id != line_no + 5").isEmpty()
+    assert max(r["count"] for r in lines.groupBy(*line_blocks()).count().collect()) <= 1 << 16
+    assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
 def test_weeks_are_checked_by_one_pattern(spark):
     weeks = spark.createDataFrame([(w,) for w in ("1/7/22", "01/07/2022", "2022/1/7", "2022-1-7", "2/30/22", "1/7", "1/7/22/1", "1/7/022")], "week string")
     parsed = weeks.select(parse_week(F.col("week")).cast("string").alias("day"))
